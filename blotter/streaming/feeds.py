@@ -26,16 +26,22 @@ from blotter.operators import lookup_join
 from blotter.operators.joins import bounded_broadcast
 from blotter.plans.distances import MAX_STATIONS
 from blotter.plans.enrich import YEAR_PARTITION, type_dates
+from blotter.sources.store import is_file
 
 
 def report_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reports arriving as files under ``path``, read with the declared schema."""
+    """Reports arriving as files under the folder ``path``, read with the
+    declared schema.  When ``path`` names a single file, its folder is
+    watched for files of that name only."""
     r = spark.readStream.schema(schemas.REPORT_SCHEMA).format(fmt)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         r = r.option("header", "true")
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return r.option("pathGlobFilter", name).load(folder)
     return r.load(path)
 
 
