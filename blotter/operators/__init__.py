@@ -11,10 +11,10 @@ from blotter.operators.ranking import (
     top_n_overall,
     top_n_per_group,
 )
-from blotter.operators.profile import column_profile, distinct_count_with_null
+from blotter.operators.profile import approx_distinct, column_profile, distinct_count_with_null
 
 __all__ = [
     "union_by_name", "JOIN_STRATEGIES", "bounded_broadcast", "lookup_join",
     "extremes", "top_n_overall", "top_n_per_group",
-    "column_profile", "distinct_count_with_null",
+    "approx_distinct", "column_profile", "distinct_count_with_null",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,21 @@ def distinct_count_with_null(*cols) -> Column:
     return F.count_distinct(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
 
 
+def approx_distinct(*cols, lg_k: int = 18) -> Column:
+    """Estimated number of distinct non-null values (tuples: all parts
+    non-null) with a DataSketches HyperLogLog sketch of 2^lg_k buckets
+    (relative standard error about 1.04 / 2^(lg_k/2), 0.2% at 18).
+
+    Values are fed as 64-bit hashes, so every type is accepted and empty
+    text counts as a value.  The sketch is an object buffer merged across
+    tasks, so its cost does not depend on the size of the generated code."""
+    cs = [F.col(c) if isinstance(c, str) else c for c in cols]
+    present = reduce(lambda a, b: a & b, [c.isNotNull() for c in cs])
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(present, F.xxhash64(*cs)), lg_k))
+
+
 def column_profile(df: DataFrame, table_name: str, approx: bool = False,
-                   rsd: float = 0.005) -> DataFrame:
+                   lg_k: int = 18) -> DataFrame:
     """One row per column: table_name, column_name, data_type, row_count,
     null_count and a distinct count.
 
@@ -30,7 +45,7 @@ def column_profile(df: DataFrame, table_name: str, approx: bool = False,
     counts = [F.count(F.lit(1)).alias("__rows")]
     counts += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(names)]
     if approx:
-        counts += [F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}")
+        counts += [approx_distinct(F.col(f"`{c}`"), lg_k=lg_k).alias(f"d{i}")
                    for i, c in enumerate(names)]
     agg = df.agg(*counts)
     per_col = [F.struct(F.lit(i).alias("col_index"), F.lit(c).alias("column_name"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import top_n_overall, top_n_per_group
+from blotter.operators.profile import approx_distinct
 
 OFFENSE_SLOTS = ("offense_code_1", "offense_code_2", "offense_code_3", "offense_code_4")
 
@@ -62,13 +63,12 @@ def top_locations(reports: DataFrame, n: int = 10) -> DataFrame:
             .orderBy("location_rank", "location"))
 
 
-def approx_distinct_locations_per_area(reports: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per area: exact reports and HyperLogLog++ estimates of distinct block
-    addresses and distinct (lat, lon) pairs, in one pass."""
-    point = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(),
-                   F.struct("lat", "lon"))
+def approx_distinct_locations_per_area(reports: DataFrame, lg_k: int = 18) -> DataFrame:
+    """Per area: exact reports and HyperLogLog estimates of distinct block
+    addresses and distinct (lat, lon) pairs, in one pass; the sketches merge
+    across tasks, so a hot block costs nothing extra."""
     return (reports.groupBy("area")
             .agg(F.count(F.lit(1)).alias("report_count"),
-                 F.approx_count_distinct("location", rsd).alias("approx_locations"),
-                 F.approx_count_distinct(point, rsd).alias("approx_points"))
+                 approx_distinct("location", lg_k=lg_k).alias("approx_locations"),
+                 approx_distinct("lat", "lon", lg_k=lg_k).alias("approx_points"))
             .orderBy("area"))
