@@ -33,36 +33,42 @@ def column_profile(df: DataFrame, table_name: str, approx: bool = False,
     """One row per column: table_name, column_name, data_type, row_count,
     null_count and a distinct count.
 
-    Exact (default): every cell becomes a (column index, value) pair,
-    de-duplicated per task before one shuffle, then counted per column; a
-    null counts as a value.  This is one pass over the table however many
-    columns it has.  ``approx=True`` instead estimates distinct non-null
-    values with HyperLogLog++ in the same pass as the null counts (column
-    ``approx_distinct``), with relative standard deviation ``rsd``.
+    Exact (default): every cell becomes a (column index, value) pair; one
+    grouped count per pair, combined on each task before a single shuffle,
+    gives each column's distinct values (a null counting as one value), its
+    null count and the row count, in one pass however many columns there
+    are.  ``approx=True`` instead estimates distinct non-null values with
+    HyperLogLog sketches (column ``approx_distinct``; see
+    ``approx_distinct``), also in one pass and without shuffling values.
     """
     names = df.columns
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    counts = [F.count(F.lit(1)).alias("__rows")]
-    counts += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(names)]
+    spark = df.sparkSession
+    meta = spark.createDataFrame(
+        [(i, c, f.dataType.simpleString()) for i, (c, f) in enumerate(zip(names, df.schema.fields))],
+        "col_index int, column_name string, data_type string")
     if approx:
-        counts += [approx_distinct(F.col(f"`{c}`"), lg_k=lg_k).alias(f"d{i}")
-                   for i, c in enumerate(names)]
-    agg = df.agg(*counts)
-    per_col = [F.struct(F.lit(i).alias("col_index"), F.lit(c).alias("column_name"),
-                        F.lit(types[c]).alias("data_type"),
-                        F.col("__rows").alias("row_count"), F.col(f"n{i}").alias("null_count"),
-                        *( [F.col(f"d{i}").alias("approx_distinct")] if approx else []))
-               for i, c in enumerate(names)]
-    rows = agg.select(F.inline(F.array(*per_col)))
-    if not approx:
+        agg = df.agg(F.count(F.lit(1)).alias("__rows"),
+                     *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(names)],
+                     *[approx_distinct(F.col(f"`{c}`"), lg_k=lg_k).alias(f"d{i}")
+                       for i, c in enumerate(names)])
+        stats = agg.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("col_index"), F.col("__rows").alias("row_count"),
+                     F.col(f"n{i}").alias("null_count"), F.col(f"d{i}").alias("measure"))
+            for i in range(len(names))])))
+        measure = "approx_distinct"
+    else:
         cells = df.select(F.inline(F.array(*[
             F.struct(F.lit(i).alias("col_index"), F.col(f"`{c}`").cast("string").alias("v"))
             for i, c in enumerate(names)])))
-        distinct = (cells.distinct()
-                    .groupBy("col_index").agg(F.count(F.lit(1)).alias("distinct_count")))
-        rows = rows.join(distinct, "col_index", "left").withColumn(
-            "distinct_count", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long"))
-    measure = "approx_distinct" if approx else "distinct_count"
-    return rows.select(F.lit(table_name).alias("table_name"), "column_name", "data_type",
-                       F.col("row_count").cast("long"), F.col("null_count").cast("long"),
-                       F.col(measure).cast("long"))
+        per_value = cells.groupBy("col_index", "v").agg(F.count(F.lit(1)).alias("n"))
+        stats = per_value.groupBy("col_index").agg(
+            F.sum("n").alias("row_count"),
+            F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+            F.count(F.lit(1)).alias("measure"))
+        measure = "distinct_count"
+    # the column list is as long as the schema: a tiny side, joined on its index
+    return (meta.join(F.broadcast(stats) if approx else stats, "col_index", "left")
+            .select(F.lit(table_name).alias("table_name"), "column_name", "data_type",
+                    F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
+                    F.coalesce(F.col("null_count"), F.lit(0)).cast("long").alias("null_count"),
+                    F.coalesce(F.col("measure"), F.lit(0)).cast("long").alias(measure)))

@@ -19,10 +19,13 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
                .config("spark.driver.memory", "6g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # derived tables go to the session's shared folder; tests name one only when it is unset
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 
