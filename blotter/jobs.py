@@ -58,8 +58,8 @@ def enriched_table(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.read_enriched(spark, path)
 
 
-def _reports(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_inputs(spark, folder)
+def _reports(spark: SparkSession, folder: str, t=None) -> DataFrame:
+    t = t or read_inputs(spark, folder)
     return enrich.union_extracts(t.older, t.newer)
 
 
@@ -215,12 +215,12 @@ def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_station_distance(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
-    return distances.nearest_station_distance(_reports(spark, folder), t.stations)
+    return distances.nearest_station_distance(_reports(spark, folder, t), t.stations)
 
 
 def station_distance_by_area_offense_part(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
-    return distances.station_distance_by_area_offense_part(_reports(spark, folder), t.stations)
+    return distances.station_distance_by_area_offense_part(_reports(spark, folder, t), t.stations)
 
 
 # --- reports as delivered ---------------------------------------------------
@@ -298,12 +298,12 @@ def latest_report_per_incident(spark: SparkSession, folder: str) -> DataFrame:
 
 def geocode_fanout(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
-    return quality.geocode_fanout(_reports(spark, folder), t.geocodes)
+    return quality.geocode_fanout(_reports(spark, folder, t), t.geocodes)
 
 
 def income_fanout(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
-    return quality.income_fanout(_reports(spark, folder), t.geocodes, t.incomes)
+    return quality.income_fanout(_reports(spark, folder, t), t.geocodes, t.incomes)
 
 
 def income_text_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,7 +312,7 @@ def income_text_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_coordinates_by_area(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
-    return quality.unmatched_coordinates_by_area(_reports(spark, folder), t.geocodes)
+    return quality.unmatched_coordinates_by_area(_reports(spark, folder, t), t.geocodes)
 
 
 def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:

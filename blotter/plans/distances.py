@@ -3,16 +3,18 @@
 The responsible station of a report is the one whose precinct equals the
 report's area.  The stations table has one row per area (21 in total); it
 is broadcast only after a row-count check, and the nearest-station search
-embeds the checked station list in the plan, so every report is compared
-with each station inside one expression, without a join.
+ships the checked station list to a vectorized kernel, so every report is
+compared with each station inside one batch computation, without a join.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import haversine_km, is_firearm, is_located
+from blotter.functions import EARTH_RADIUS_KM, haversine_km, is_firearm, is_located
 from blotter.operators import bounded_broadcast
 from blotter.plans.enrich import year_column
 
@@ -103,23 +105,54 @@ def station_list(stations: DataFrame, max_rows: int = MAX_STATIONS) -> list:
     return [(r["precinct"], r["station_lat"], r["station_lon"]) for r in rows]
 
 
+def nearest_station_udf(stations_list, radius_km: float = EARTH_RADIUS_KM):
+    """A vectorized UDF (lat, lon) -> struct(nearest_precinct, nearest_km).
+
+    Each Arrow batch of reports becomes a reports x stations distance matrix
+    in numpy, reduced by argmin.  Stations are ordered by precinct, so an
+    exact tie goes to the smaller precinct.  The closure holds only the
+    checked station arrays and needs no import of this package on workers.
+    """
+    ordered = sorted(stations_list)
+    precincts = np.array([p for p, _, _ in ordered], dtype="int32")
+    s_lat = np.radians(np.array([la for _, la, _ in ordered], dtype="float64"))
+    s_lon = np.radians(np.array([lo for _, _, lo in ordered], dtype="float64"))
+
+    @F.pandas_udf("nearest_precinct int, nearest_km double")
+    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        p1 = np.radians(lat.to_numpy(dtype="float64"))[:, None]
+        l1 = np.radians(lon.to_numpy(dtype="float64"))[:, None]
+        a = (np.sin((s_lat - p1) / 2) ** 2
+             + np.cos(p1) * np.cos(s_lat) * np.sin((s_lon - l1) / 2) ** 2)
+        km = 2.0 * radius_km * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+        i = km.argmin(axis=1)
+        return pd.DataFrame({"nearest_precinct": precincts[i],
+                             "nearest_km": km[np.arange(len(i)), i]})
+
+    return nearest
+
+
 def nearest_station_distance(reports: DataFrame, stations: DataFrame) -> DataFrame:
     """For each located report: the nearest station (ties to the smaller
     precinct) and its distance, the distance to the own area's station
-    (null without one) and whether the own station is the nearest."""
+    (null without one) and whether the own station is the nearest.
+
+    The nearest search is an Arrow-batched numpy kernel over the checked
+    station list (see ``nearest_station_udf``); the own station's distance
+    is a JVM expression over a precinct -> coordinates map.  No report is
+    paired with stations through a join."""
     st = station_list(stations)
     if not st:
         raise ValueError("no stations")
-    located = reports.where(is_located("lat", "lon"))
-    cands = F.array(*[
-        F.struct(haversine_km("lat", "lon", F.lit(float(la)), F.lit(float(lo))).alias("km"),
-                 F.lit(p).cast("int").alias("precinct"))
-        for p, la, lo in st])
-    nearest = F.array_min(cands)
-    own = F.filter(cands, lambda s: s["precinct"] == F.col("area"))
-    return located.select(
+    located = reports.where(is_located("lat", "lon")).select("incident_id", "area", "lat", "lon")
+    own_lat = F.create_map(*[x for p, la, _ in st for x in (F.lit(p), F.lit(float(la)))])
+    own_lon = F.create_map(*[x for p, _, lo in st for x in (F.lit(p), F.lit(float(lo)))])
+    found = located.select(
         "incident_id", "area",
-        nearest["precinct"].alias("nearest_precinct"),
-        nearest["km"].alias("nearest_km"),
-        F.array_min(F.transform(own, lambda s: s["km"])).alias("own_km"),
-        F.coalesce(nearest["precinct"] == F.col("area"), F.lit(False)).alias("own_is_nearest"))
+        nearest_station_udf(st)("lat", "lon").alias("n"),
+        haversine_km("lat", "lon", own_lat[F.col("area")], own_lon[F.col("area")]).alias("own_km"))
+    return found.select(
+        "incident_id", "area", F.col("n.nearest_precinct").alias("nearest_precinct"),
+        F.col("n.nearest_km").alias("nearest_km"), "own_km",
+        F.coalesce(F.col("n.nearest_precinct") == F.col("area"), F.lit(False))
+        .alias("own_is_nearest"))
