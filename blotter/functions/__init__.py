@@ -6,6 +6,7 @@ from blotter.functions.numbers import parse_money, parse_whole_number, zip_as_in
 from blotter.functions.time_of_day import DAY_PARTS, day_part, hour_of
 from blotter.functions.labels import DESCENT_LABELS, descent_label
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
+from blotter.functions.rows import row_fingerprint
 from blotter.functions.predicates import (
     all_present,
     any_missing,
@@ -19,5 +20,5 @@ __all__ = [
     "DAY_PARTS", "day_part", "hour_of",
     "DESCENT_LABELS", "descent_label",
     "EARTH_RADIUS_KM", "haversine_km",
-    "all_present", "any_missing", "is_firearm", "is_located",
+    "all_present", "any_missing", "is_firearm", "is_located", "row_fingerprint",
 ]

@@ -20,6 +20,7 @@ from blotter.functions import (
     is_firearm,
     is_located,
     parse_report_date,
+    row_fingerprint,
     zip_as_int,
 )
 from blotter.operators import lookup_join
@@ -115,17 +116,12 @@ def firearm_distance_by_division(reports: DataFrame, stations: DataFrame, result
     return _complete(out, result_path, checkpoint)
 
 
-def row_fingerprint(df: DataFrame):
-    """SHA-256 of a row's full contents (nulls and empty text distinct), so
-    the de-duplication state holds 32 bytes per distinct row."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-
-
 def distinct_reports(reports: DataFrame, table_path: str, checkpoint: str):
     """Pass each distinct report row on once, across restarts, appending it
     to the table at ``table_path``."""
     cols = reports.columns
-    out = (reports.withColumn("__fp", row_fingerprint(reports))
+    # the de-duplication state keeps 32 bytes per distinct row
+    out = (reports.withColumn("__fp", row_fingerprint(*cols))
            .dropDuplicates(["__fp"]).select(*cols))
     writer = out.writeStream.format("parquet").outputMode("append").option("path", table_path)
     return run_until_caught_up(writer, checkpoint)

@@ -134,9 +134,13 @@ def test_join_strategies_agree_and_plans_match(spark, folder):
 
 def test_native_plans_have_no_python(spark, folder):
     for name in ["top_months_per_year", "street_day_parts", "firearm_distance_by_division",
-                 "descent_in_income_extremes", "nearest_station_distance"]:
+                 "descent_in_income_extremes", "top_locations", "table_profile"]:
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, name
+    # the nearest-station kernel is batched through Arrow, never row at a time
+    plan = jobs.nearest_station_distance(spark, folder)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 
 def test_quarantine_accounts_for_every_row(spark, folder):
