@@ -315,6 +315,11 @@ def unmatched_coordinates_by_area(spark: SparkSession, folder: str) -> DataFrame
     return quality.unmatched_coordinates_by_area(_reports(spark, folder, t), t.geocodes)
 
 
+def area_station_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_inputs(spark, folder)
+    return quality.area_station_consistency(_reports(spark, folder, t), t.stations)
+
+
 def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
     runs = join_study.study_joins(t.older, t.newer, t.geocodes, t.incomes, t.stations,
@@ -327,7 +332,7 @@ def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_paths(spark: SparkSession, folder: str, name: str):
     t = read_inputs(spark, folder)
     base = derived_table_path(spark, "streams",
-                              f"{name}-{_key(spark, t.paths, 'stream-v2')}")
+                              f"{name}-{_key(spark, t.paths, 'stream-v3')}")
     return t, f"{base}/result", f"{base}/checkpoint"
 
 

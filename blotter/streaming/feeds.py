@@ -133,11 +133,15 @@ def daily_counts_with_lateness_limit(reports: DataFrame, table_path: str, checkp
     occurrence time passes it by ``lateness``; its count is then appended
     and rows for it that arrive later are dropped.  Rows without a readable
     date have no day and are left out."""
-    ts = parse_report_date("date_occurred").cast("timestamp")
-    rows = reports.select(ts.alias("occurred_at")).where(F.col("occurred_at").isNotNull())
+    day = parse_report_date("date_occurred")
+    rows = (reports.select(day.alias("day"), day.cast("timestamp").alias("occurred_at"))
+            .where(F.col("day").isNotNull()))
+    # A day's midnight falls in exactly one one-day window, so the day is
+    # kept as a key beside the window; reading the day back from the window
+    # start would depend on the session time zone.
     counts = (rows.withWatermark("occurred_at", lateness)
-              .groupBy(F.window("occurred_at", "1 day").alias("w"))
+              .groupBy(F.window("occurred_at", "1 day"), "day")
               .agg(F.count(F.lit(1)).alias("report_count"))
-              .select(F.to_date(F.col("w.start")).alias("day"), "report_count"))
+              .select("day", "report_count"))
     writer = counts.writeStream.format("parquet").outputMode("append").option("path", table_path)
     return run_until_caught_up(writer, checkpoint)

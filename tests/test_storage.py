@@ -55,3 +55,20 @@ def test_drifted_csv_header_is_resolved_by_name(spark, scratch_dir):
 
 def test_path_exists(spark, scratch_dir):
     assert not path_exists(spark, os.path.join(scratch_dir, "nope"))
+
+
+def test_enriched_save_modes(spark, scratch_dir):
+    from blotter.plans import enrich
+    from blotter.sources import read_inputs
+    from tests.conftest import data_dir
+    t = read_inputs(spark, data_dir("sf0.001"))
+    e = enrich.enrich_incidents(t.older, t.newer, t.geocodes, t.incomes)
+    path = os.path.join(scratch_dir, "enriched")
+    enrich.save_enriched(e, path)
+    with pytest.raises(FileExistsError):
+        enrich.save_enriched(e, path)
+    enrich.save_enriched(e.limit(10), path, "overwrite")
+    back = enrich.read_enriched(spark, path)
+    assert back.count() == 10
+    assert back.columns[:31] == list(schemas.ENRICHED_COLUMNS)
+    assert e.count() >= t.older.count() + t.newer.count()

@@ -59,7 +59,9 @@ def test_distinct_reports_across_restarts(spark, scratch_dir, newer):
     assert got.exceptAll(reports.distinct()).count() == 0
 
 
-def test_lateness_limit_drops_rows_after_their_day_closed(spark, scratch_dir):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_lateness_limit_drops_rows_after_their_day_closed(spark, scratch_dir, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
     feed, out, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "out", "ckpt"))
     os.makedirs(feed)
     base = read_inputs(spark, data_dir("odd")).newer.limit(1).collect()[0].asDict()
@@ -83,3 +85,4 @@ def test_lateness_limit_drops_rows_after_their_day_closed(spark, scratch_dir):
     assert got["2021-02-27"] == 1
     assert got["2021-03-01"] == 1
     assert "2021-06-01" not in got
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
