@@ -90,8 +90,28 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+_READ_CACHE: dict = {}
+
+
 def read_inputs(spark: SparkSession, folder: str, fmt: str = "parquet") -> InputTables:
-    """Read the five tables stored as ``<folder>/<name>.<fmt>``."""
+    """Read the five tables stored as ``<folder>/<name>.<fmt>``.
+
+    The lazy DataFrames are reused within a session while the files' sizes
+    and modification times stay the same, so repeated jobs on one folder do
+    not resolve the same files again."""
+    from blotter.sources.store import fingerprint
+    paths = [table_path(folder, name, fmt) for name in schemas.INPUT_TABLES]
+    key = (id(spark), folder, fmt, fingerprint(spark, paths))
+    cached = _READ_CACHE.get(key)
+    if cached is not None:
+        return cached
+    tables = _read_inputs(spark, folder, fmt)
+    _READ_CACHE.clear()
+    _READ_CACHE[key] = tables
+    return tables
+
+
+def _read_inputs(spark: SparkSession, folder: str, fmt: str) -> InputTables:
     dfs = {}
     paths = []
     for name in schemas.INPUT_TABLES:
