@@ -259,7 +259,8 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.table_profile(_extracts(spark, folder), approx=True)
+    return quality.table_profile(_extracts(spark, folder), approx=True).select(
+        "table_name", "column_name", "row_count", "null_count", "approx_distinct")
 
 
 def enrichment_audit(spark: SparkSession, folder: str) -> DataFrame:
