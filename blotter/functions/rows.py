@@ -3,13 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MASK_BITS = 62
+
+
+def _null_masks(cols):
+    """One long per 62 columns, bit i set when column i is null."""
+    masks = []
+    for start in range(0, len(cols), _MASK_BITS):
+        chunk = cols[start:start + _MASK_BITS]
+        bits = [F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(chunk)]
+        mask = bits[0]
+        for b in bits[1:]:
+            mask = mask + b
+        masks.append(mask.cast("long"))
+    return masks
+
 
 def row_fingerprint(*cols: str) -> Column:
-    """SHA-256 of a row's full contents, as 32 bytes.
-
-    The JSON form names every field and leaves nulls out, so null, empty
-    text and a value moved to another column all give different text; two
-    rows share a fingerprint only when they are equal in every column
-    (barring a SHA-256 collision).  Grouping or de-duplicating on it moves
-    32 bytes per row through a shuffle instead of the whole row."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])), 256))
+    """A 128-bit fingerprint of a row's full contents: two xxHash64 chains
+    started differently, over the values and a null bitmask.
+
+    Equal rows always share it.  Spark's hash skips nulls, so the bitmask
+    tells a null from a value moved to another column; two different rows
+    share a fingerprint only on a 128-bit hash collision (for n distinct
+    rows, a chance of about n^2 / 2^129).  Grouping or de-duplicating on it
+    moves 16 bytes per row through a shuffle instead of the whole row, and
+    hashing is far cheaper than serialising rows."""
+    cs = [F.col(f"`{c}`") for c in cols]
+    parts = _null_masks(cs) + cs
+    return F.struct(F.xxhash64(*parts).alias("h1"),
+                    F.xxhash64(F.lit(-1), *parts).alias("h2"))

@@ -333,7 +333,7 @@ def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_paths(spark: SparkSession, folder: str, name: str):
     t = read_inputs(spark, folder)
     base = derived_table_path(spark, "streams",
-                              f"{name}-{_key(spark, t.paths, 'stream-v3')}")
+                              f"{name}-{_key(spark, t.paths, 'stream-v4')}")
     return t, f"{base}/result", f"{base}/checkpoint"
 
 

@@ -15,10 +15,11 @@ def distinct_count_with_null(*cols) -> Column:
     return F.count_distinct(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
 
 
-def approx_distinct(*cols, lg_k: int = 18) -> Column:
+def approx_distinct(*cols, lg_k: int = 17) -> Column:
     """Estimated number of distinct non-null values (tuples: all parts
     non-null) with a DataSketches HyperLogLog sketch of 2^lg_k buckets
-    (relative standard error about 1.04 / 2^(lg_k/2), 0.2% at 18).
+    (relative standard error about 1.04 / 2^(lg_k/2): 0.29% at 17, so the 2%
+    bounds the analyses promise sit beyond six standard errors).
 
     Values are fed as 64-bit hashes, so every type is accepted and empty
     text counts as a value.  The sketch is an object buffer merged across
@@ -29,7 +30,7 @@ def approx_distinct(*cols, lg_k: int = 18) -> Column:
 
 
 def column_profile(df: DataFrame, table_name: str, approx: bool = False,
-                   lg_k: int = 18) -> DataFrame:
+                   lg_k: int = 17) -> DataFrame:
     """One row per column: table_name, column_name, data_type, row_count,
     null_count and a distinct count.
 

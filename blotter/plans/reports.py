@@ -63,7 +63,7 @@ def top_locations(reports: DataFrame, n: int = 10) -> DataFrame:
             .orderBy("location_rank", "location"))
 
 
-def approx_distinct_locations_per_area(reports: DataFrame, lg_k: int = 18) -> DataFrame:
+def approx_distinct_locations_per_area(reports: DataFrame, lg_k: int = 17) -> DataFrame:
     """Per area: exact reports and HyperLogLog estimates of distinct block
     addresses and distinct (lat, lon) pairs, in one pass; the sketches merge
     across tasks, so a hot block costs nothing extra."""

@@ -120,7 +120,7 @@ def distinct_reports(reports: DataFrame, table_path: str, checkpoint: str):
     """Pass each distinct report row on once, across restarts, appending it
     to the table at ``table_path``."""
     cols = reports.columns
-    # the de-duplication state keeps 32 bytes per distinct row
+    # the de-duplication state keeps 16 bytes per distinct row
     out = (reports.withColumn("__fp", row_fingerprint(*cols))
            .dropDuplicates(["__fp"]).select(*cols))
     writer = out.writeStream.format("parquet").outputMode("append").option("path", table_path)

@@ -85,3 +85,13 @@ def test_distinct_count_keeps_null_as_a_value(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (1, None), (None, None)], "a int, b int")
     assert df.agg(distinct_count_with_null("a", "b")).first()[0] == 3
     assert df.agg(F.count_distinct("a", "b")).first()[0] == 1
+
+
+def test_row_fingerprint_separates_nulls_and_moved_values(spark):
+    from blotter.functions import row_fingerprint
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("", None, 1.0), (None, None, 1.0),
+            ("a", None, 1.0), ("a", "", 1.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    fps = [r[0] for r in df.select(row_fingerprint("x", "y", "z")).collect()]
+    assert fps[0] == fps[4]
+    assert len({fps[i] for i in (0, 1, 2, 3, 5)}) == 5
