@@ -163,3 +163,20 @@ def test_current_reports_upsert_is_idempotent(spark, folder):
     assert n == jobs._reports(spark, folder).select("incident_id").distinct().count()
     b = jobs.latest_report_per_incident(spark, folder)
     assert rows(a) == rows(b)
+
+
+def test_salted_enrichment_equals_broadcast_enrichment(spark, folder):
+    from blotter.operators.joins import hot_keys
+    from blotter.plans import enrich
+    t = read_inputs(spark, folder)
+    reports = enrich.type_dates(enrich.union_extracts(t.older, t.newer))
+    geo = t.geocodes.select("lat", "lon", "zip_code")
+    from blotter.operators import lookup_join
+    salted = lookup_join(reports, geo, ["lat", "lon"], max_broadcast_rows=1, salt_buckets=16)
+    plain = lookup_join(reports, geo, ["lat", "lon"])
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0
+    # the block holding the most reports is found as a hot key
+    top = reports.groupBy("lat", "lon").count().orderBy(F.desc("count")).first()
+    hot = [tuple(r) for r in hot_keys(reports, ["lat", "lon"]).collect()]
+    assert (top["lat"], top["lon"]) in hot
