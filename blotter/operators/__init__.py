@@ -8,6 +8,7 @@ from blotter.operators.joins import (
 )
 from blotter.operators.ranking import (
     extremes,
+    preview,
     top_n_overall,
     top_n_per_group,
 )
@@ -15,6 +16,6 @@ from blotter.operators.profile import approx_distinct, column_profile, distinct_
 
 __all__ = [
     "union_by_name", "JOIN_STRATEGIES", "bounded_broadcast", "lookup_join",
-    "extremes", "top_n_overall", "top_n_per_group",
+    "extremes", "preview", "top_n_overall", "top_n_per_group",
     "approx_distinct", "column_profile", "distinct_count_with_null",
 ]

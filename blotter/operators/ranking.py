@@ -60,3 +60,10 @@ def extremes(df: DataFrame, key: str, measure: str, k: int = 3) -> DataFrame:
                  F.max(F.when(F.col("extreme") == "top", 1).otherwise(0)).alias("__top"))
             .select(key, *cols,
                     F.when(F.col("__top") == 1, "top").otherwise("bottom").alias("extreme")))
+
+
+def preview(df: DataFrame, order_by, n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, as a table (a distributed
+    top-k: each task keeps its first ``n`` rows before they are merged)."""
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    return df.orderBy(*keys).limit(n)

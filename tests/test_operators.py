@@ -69,3 +69,13 @@ def test_lookup_join_expression_key(spark):
     got = sorted((r["id"], r["zip"], r["community"])
                  for r in lookup_join(facts, dim, [zip_as_int("zip")], ["income_zip"]).collect())
     assert got == [(1, "90001", "A"), (1, "90001", "B"), (2, "90001-1234", None), (3, None, None)]
+
+
+def test_null_predicates_and_preview(spark):
+    from blotter.functions import all_present, any_missing
+    from blotter.operators import preview
+    df = spark.createDataFrame([(1, 1.0), (2, None), (None, float("nan")), (4, 4.0)],
+                               "a int, b double")
+    assert sorted(r["a"] for r in df.where(all_present("a", "b")).collect()) == [1, 4]
+    assert df.where(any_missing("a", "b")).count() == 2
+    assert [r["a"] for r in preview(df.where(F.col("a").isNotNull()), "a", 2).collect()] == [1, 2]
