@@ -101,7 +101,7 @@ def read_inputs(spark: SparkSession, folder: str, fmt: str = "parquet") -> Input
     not resolve the same files again."""
     from blotter.sources.store import fingerprint
     paths = [table_path(folder, name, fmt) for name in schemas.INPUT_TABLES]
-    key = (id(spark), folder, fmt, fingerprint(spark, paths))
+    key = (spark.sparkContext.applicationId, id(spark), folder, fmt, fingerprint(spark, paths))
     cached = _READ_CACHE.get(key)
     if cached is not None:
         return cached
