@@ -316,6 +316,11 @@ def unmatched_coordinates_by_area(spark: SparkSession, folder: str) -> DataFrame
     return quality.unmatched_coordinates_by_area(_reports(spark, folder, t), t.geocodes)
 
 
+def enriched_rows_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_inputs(spark, folder)
+    return quality.enriched_rows_by_delivery(_extracts(spark, folder), t.geocodes, t.incomes)
+
+
 def area_station_consistency(spark: SparkSession, folder: str) -> DataFrame:
     t = read_inputs(spark, folder)
     return quality.area_station_consistency(_reports(spark, folder, t), t.stations)
