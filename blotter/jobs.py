@@ -9,6 +9,8 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ from blotter.sources.store import (
 # Bump when the enriched table's layout or rules change, so old copies are
 # not reused.
 ENRICHED_LAYOUT = "enriched-v1"
+# Bump when a stream's state or output layout changes.
+STREAM_LAYOUT = "stream-v4"
 
 
 def _key(spark: SparkSession, paths, tag: str) -> str:
@@ -336,9 +340,12 @@ def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming --------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, folder: str, name: str):
+    """Result and checkpoint folders of one stream over ``folder``.  They are
+    keyed by the feed's location, not its contents, so files arriving later
+    resume the same stream from its last committed batch."""
     t = read_inputs(spark, folder)
-    base = derived_table_path(spark, "streams",
-                              f"{name}-{_key(spark, t.paths, 'stream-v4')}")
+    where = hashlib.sha1(f"{folder.rstrip('/')}|{STREAM_LAYOUT}".encode()).hexdigest()[:16]
+    base = derived_table_path(spark, "streams", f"{name}-{where}")
     return t, f"{base}/result", f"{base}/checkpoint"
 
 
