@@ -72,3 +72,42 @@ def test_enriched_save_modes(spark, scratch_dir):
     assert back.count() == 10
     assert back.columns[:31] == list(schemas.ENRICHED_COLUMNS)
     assert e.count() >= t.older.count() + t.newer.count()
+
+
+def test_drifted_csv_delivery_enriches_like_parquet(spark, scratch_dir):
+    """The five tables delivered as CSV with the legacy headers (a trailing
+    space after AREA in the older extract, no victim age in the newer one)
+    enrich to the same rows as the Parquet delivery."""
+    import pandas as pd
+
+    from blotter.plans import enrich
+    from blotter.sources import read_inputs
+    from tests.conftest import data_dir
+
+    src = data_dir("sf0.001")
+    folder = os.path.join(scratch_dir, "csv-delivery")
+    os.makedirs(folder)
+    for name in schemas.INPUT_TABLES:
+        pdf = pd.read_parquet(os.path.join(src, f"{name}.parquet"), dtype_backend="numpy_nullable")
+        legacy = {ours: theirs for theirs, ours in schemas.LEGACY_HEADERS_BY_TABLE[name].items()}
+        pdf = pdf.rename(columns=legacy)
+        if name == schemas.OLDER_EXTRACT:
+            pdf = pdf.rename(columns={"AREA": "AREA "})
+        if name == schemas.NEWER_EXTRACT:
+            pdf = pdf.drop(columns=["Vict Age"])
+        pdf.to_csv(os.path.join(folder, f"{name}.csv"), index=False)
+
+    def rows(t, drop_newer_age):
+        newer = t.newer.withColumn("victim_age", F.lit(None).cast("int")) if drop_newer_age else t.newer
+        e = enrich.enrich_incidents(t.older, newer, t.geocodes, t.incomes)
+        # CSV cannot tell empty text from null; compare with both as null
+        e = e.select(*[F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).alias(f.name)
+                       if f.dataType.simpleString() == "string" else F.col(f.name)
+                       for f in e.schema.fields])
+        return e
+
+    from_csv = rows(read_inputs(spark, folder, fmt="csv"), False)
+    from_parquet = rows(read_inputs(spark, src), True)
+    assert from_csv.schema == from_parquet.schema
+    assert from_csv.count() == from_parquet.count()
+    assert from_csv.exceptAll(from_parquet).count() == 0
