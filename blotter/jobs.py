@@ -331,9 +331,23 @@ def area_station_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The four lookup joins under each join strategy, one signature row per
+    run.  The physical plan of every run is saved beside it, as a table of
+    (join_name, strategy, plan) under the shared folder."""
     t = read_inputs(spark, folder)
     runs = join_study.study_joins(t.older, t.newer, t.geocodes, t.incomes, t.stations,
                                   enriched_table(spark, folder))
+    plans_path = derived_table_path(spark, "join_plans",
+                                    _key(spark, t.paths, ENRICHED_LAYOUT + "-join-plans"))
+    if not path_exists(spark, plans_path):
+        plans = join_study.physical_plans(runs)
+        # sixteen plan texts, one per run
+        table = spark.createDataFrame([(j, s, text) for (j, s), text in plans.items()],
+                                      "join_name string, strategy string, plan string")
+        try:
+            save_table(table, plans_path, "error")
+        except FileExistsError:
+            pass
     return join_study.join_strategy_comparison(runs)
 
 

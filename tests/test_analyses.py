@@ -180,3 +180,14 @@ def test_salted_enrichment_equals_broadcast_enrichment(spark, folder):
     top = reports.groupBy("lat", "lon").count().orderBy(F.desc("count")).first()
     hot = [tuple(r) for r in hot_keys(reports, ["lat", "lon"]).collect()]
     assert (top["lat"], top["lon"]) in hot
+
+
+def test_join_study_keeps_its_plans(spark, folder):
+    from blotter.sources.store import derived_table_path
+    jobs.join_strategy_comparison(spark, folder)
+    t = read_inputs(spark, folder)
+    path = derived_table_path(spark, "join_plans", jobs._key(
+        spark, t.paths, jobs.ENRICHED_LAYOUT + "-join-plans"))
+    plans = spark.read.parquet(path).collect()
+    assert len(plans) == 16
+    assert all("Join" in r["plan"] or "CartesianProduct" in r["plan"] for r in plans)
