@@ -37,11 +37,11 @@ def _day_part_of_time(parts=DAY_PARTS, night=NIGHT):
 def street_day_parts_rdd(enriched: DataFrame, premise: str = "STREET") -> DataFrame:
     """Street rows per day part on the RDD interface: (day part, 1) pairs
     summed per key (combined on each partition before the shuffle), sorted
-    by count, largest first.  Only the two needed columns leave the JVM."""
+    by count, largest first.  The premise filter runs in the JVM, where it
+    reaches the Parquet scan, so only street rows' times cross to Python."""
     day_part_of = _day_part_of_time()
-    pairs = (enriched.select("premise_desc", "time_occurred").rdd
-             .filter(lambda r: r[0] == premise)
-             .map(lambda r: (day_part_of(r[1]), 1)))
+    pairs = (enriched.where(F.col("premise_desc") == premise).select("time_occurred").rdd
+             .map(lambda r: (day_part_of(r[0]), 1)))
     counts = pairs.reduceByKey(operator.add).sortBy(lambda kv: kv[1], ascending=False)
     return enriched.sparkSession.createDataFrame(counts, DAY_PART_SCHEMA)
 
