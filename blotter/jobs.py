@@ -96,60 +96,92 @@ def enriched_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 # --- when -------------------------------------------------------------------
 
 def top_months_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The three busiest months of each year, ties included; a null date is its own (null year,
+    null month) group.  Ordered by year (nulls first), then rank.  Columns: year, month,
+    incident_count, month_rank.
+    """
     return calendar.top_months_per_year(enriched_table(spark, folder))
 
 
 def top_months_per_year_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """``top_months_per_year`` stated in SQL over a named view of the enriched table; the rank cut-off is a
+    bound parameter.  Same plan, same rows.
+    """
     return calendar.top_months_per_year_sql(spark, enriched_table(spark, folder))
 
 
 def top_months_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The three busiest months of each (area, year), ties included."""
     return calendar.top_months_per_area(enriched_table(spark, folder))
 
 
 def area_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per (area, year of occurrence) and their share of the year's reports (the null year
+    is a group of its own).
+    """
     return calendar.area_year_counts(_reports(spark, folder))
 
 
 def firearm_reports_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Firearm reports (replica and starter guns included) with a readable occurrence date, per
+    (year, month), and how many are located.
+    """
     return calendar.firearm_reports_by_month(_reports(spark, folder))
 
 
 def reporting_delay_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year of report: count, mean and longest delay in days between occurrence and report,
+    reports later than 365 days and reports dated before their occurrence.  Rows with an
+    unreadable date are left out.
+    """
     return calendar.reporting_delay_by_year(_reports(spark, folder))
 
 
 def weapon_counts_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (area, year of occurrence): all reports, reports with any weapon, firearm reports."""
     return calendar.weapon_counts_by_area_year(_reports(spark, folder))
 
 
 # --- time of day ------------------------------------------------------------
 
 def street_day_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Street rows per day part, largest first."""
     return day_parts.street_day_parts(enriched_table(spark, folder))
 
 
 def street_day_parts_rdd(spark: SparkSession, folder: str) -> DataFrame:
+    """Street rows per day part on the RDD interface: (day part, 1) pairs summed per key (combined
+    on each partition before the shuffle), sorted by count, largest first.  The premise filter
+    runs in the JVM, where it reaches the Parquet scan, so only street rows' times cross to
+    Python.
+    """
     return python_forms.street_day_parts_rdd(enriched_table(spark, folder))
 
 
 def day_parts_by_premise(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (premise_desc, day_part) for every premise, nulls as groups."""
     return day_parts.day_parts_by_premise(enriched_table(spark, folder))
 
 
 def street_day_parts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Street rows per (year of occurrence, day part), nulls as groups."""
     return day_parts.street_day_parts_by_year(enriched_table(spark, folder))
 
 
 def street_day_parts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Street rows per (area, day part)."""
     return day_parts.street_day_parts_by_area(enriched_table(spark, folder))
 
 
 def street_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Street rows per hour (time_occurred div 100, out-of-range kept)."""
     return day_parts.street_hourly_counts(enriched_table(spark, folder))
 
 
 def street_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts through the street day-part analysis, as (stage, row_count): all, non_street,
+    street, bucketed, grouped.  One pass.
+    """
     return day_parts.street_filter_funnel(enriched_table(spark, folder))
 
 
@@ -157,32 +189,50 @@ def street_filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def income_extreme_zips(spark: SparkSession, folder: str, year: int = 2015,
                         k: int = 3) -> DataFrame:
+    """The ``k`` (default three) richest and poorest ZIPs of ``year`` (default 2015), distinct, richest first.  Columns:
+    zip_code, median_income.
+    """
     return income.income_extreme_zips(enriched_table(spark, folder), year, k)
 
 
 def descent_in_income_extremes(spark: SparkSession, folder: str, year: int = 2015,
                                k: int = 3) -> DataFrame:
+    """Victims of ``year`` by descent label within that year's extreme ZIPs; each row counts once
+    even when its ZIP is both richest and poorest.
+    """
     return income.descent_in_income_extremes(enriched_table(spark, folder), year, k)
 
 
 def descent_in_income_extremes_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """``descent_in_income_extremes`` for every year with a readable date."""
     return income.descent_in_income_extremes_by_year(enriched_table(spark, folder))
 
 
 def descent_counts_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Victims per (ZIP, descent label) over all years, with the ZIP's largest parsed income over
+    all its rows.
+    """
     return income.descent_counts_by_zip(enriched_table(spark, folder))
 
 
 def incidents_by_zip_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per ZIP (null ZIP as a group) with distinct communities and the largest parsed income,
+    richest first, unknown income last.
+    """
     return income.incidents_by_zip_income(enriched_table(spark, folder))
 
 
 def income_zip_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ZIP with a readable income, ranked richest first (ties to the smaller ZIP text), ranks
+    unique.  A ZIP has an income only through an income row, so the ranked list is never longer
+    than the income table.
+    """
     return income.income_zip_ranking(enriched_table(spark, folder))
 
 
 def firearm_share_in_income_extremes(spark: SparkSession, folder: str, year: int = 2015,
                                      k: int = 3) -> DataFrame:
+    """For each extreme ZIP of ``year``: its rows of that year and how many involve a firearm."""
     return income.firearm_share_in_income_extremes(enriched_table(spark, folder), year, k)
 
 
@@ -194,35 +244,51 @@ def _firearm_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def firearm_station_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dated, located firearm row of the enriched table with the great-circle distance
+    to its own area's station."""
     return _firearm_distances(spark, folder)
 
 
 def firearm_distance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: firearm rows and their mean distance to the responsible station."""
     return distances.firearm_distance_by_year(_firearm_distances(spark, folder))
 
 
 def firearm_distance_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station division: firearm rows and their mean distance, most rows first."""
     return distances.firearm_distance_by_division(_firearm_distances(spark, folder))
 
 
 def firearm_distance_by_year_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (year, division): firearm rows and their mean distance to the station."""
     return distances.firearm_distance_by_year_division(_firearm_distances(spark, folder))
 
 
 def firearm_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (division, whole-kilometre bin), the bin rounded down."""
     return distances.firearm_distance_histogram(_firearm_distances(spark, folder))
 
 
 def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per division: exact count and approximate median and 90th percentile of distance (Greenwald-
+    Khanna sketch, rank error about 1/accuracy).
+    """
     return distances.approx_distance_quantiles(_firearm_distances(spark, folder))
 
 
 def nearest_station_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """For each located report: the nearest station (ties to the smaller precinct) and its
+    distance, the distance to the own area's station (null without one) and whether the own
+    station is the nearest.
+    """
     t = read_inputs(spark, folder)
     return distances.nearest_station_distance(_reports(spark, folder, t), t.stations)
 
 
 def station_distance_by_area_offense_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and largest distance from located reports to their own station, per (area,
+    offense_part).
+    """
     t = read_inputs(spark, folder)
     return distances.station_distance_by_area_offense_part(_reports(spark, folder, t), t.stations)
 
@@ -230,32 +296,48 @@ def station_distance_by_area_offense_part(spark: SparkSession, folder: str) -> D
 # --- reports as delivered ---------------------------------------------------
 
 def top_offenses_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent main offense codes per area, ties included."""
     return reports.top_offenses_per_area(_reports(spark, folder))
 
 
 def status_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per (area, status as delivered) and the share of the area."""
     return reports.status_counts_by_area(_reports(spark, folder))
 
 
 def offense_codes_all_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries per (offense_code, slot) over the four offense slots; a code in two slots of one
+    report counts once in each.
+    """
     return reports.offense_codes_all_slots(_reports(spark, folder))
 
 
 def victim_age_by_descent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per descent code as written: reports, reports with a known age (above 0) and the mean known
+    age.
+    """
     return reports.victim_age_by_descent(_reports(spark, folder))
 
 
 def top_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten block addresses with the most reports, ties included, with the number of distinct
+    areas among them.  Ranked without a global window (see ``top_n_overall``).
+    """
     return reports.top_locations(_reports(spark, folder))
 
 
 def approx_distinct_locations_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area: exact reports and HyperLogLog estimates of distinct block addresses and distinct
+    (lat, lon) pairs, in one pass; the sketches merge across tasks, so a hot block costs nothing
+    extra.
+    """
     return reports.approx_distinct_locations_per_area(_reports(spark, folder))
 
 
 # --- data quality -----------------------------------------------------------
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every column of every table in ``tables`` (name -> df)."""
     t = read_inputs(spark, folder)
     tables = dict(t.by_name())
     tables["enriched"] = enrich_incidents(spark, folder)
@@ -263,16 +345,24 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every column of every table in ``tables`` (name -> df)."""
     return quality.table_profile(_extracts(spark, folder), approx=True).select(
         "table_name", "column_name", "row_count", "null_count", "approx_distinct")
 
 
 def enrichment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts through the ingest stages: each extract, their union, after the geocode lookup,
+    after the income lookup (the enriched rows), rows with and without ZIP and community, and
+    distinct coordinate pairs.
+    """
     t = read_inputs(spark, folder)
     return quality.enrichment_audit(t.older, t.newer, t.geocodes, enriched_table(spark, folder))
 
 
 def report_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract (name -> df): rows, distinct rows, ids on several rows, unreadable and missing
+    dates, inverted dates, zero and null coordinates.
+    """
     return quality.report_quality_audit(_extracts(spark, folder))
 
 
@@ -290,6 +380,9 @@ def bad_date_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows delivered two or more times within one extract, identical in every column (nulls
+    equal): table_name, incident_id, copies.
+    """
     return quality.duplicate_reports(_extracts(spark, folder))
 
 
@@ -302,30 +395,50 @@ def latest_report_per_incident(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geocode_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinate pairs listed two or more times in the geocode lookup, with their distinct ZIPs,
+    matching reports and the extra rows they add.
+    """
     t = read_inputs(spark, folder)
     return quality.geocode_fanout(_reports(spark, folder, t), t.geocodes)
 
 
 def income_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """ZIPs listed two or more times in the income lookup, the geocoded report rows carrying that
+    ZIP and the extra rows the repeats add.
+    """
     t = read_inputs(spark, folder)
     return quality.income_fanout(_reports(spark, folder, t), t.geocodes, t.incomes)
 
 
 def income_text_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Income rows unfit for a clean ZIP -> income mapping, one row per issue: null_income,
+    unreadable_income, repeated_zip.
+    """
     return quality.income_text_issues(read_inputs(spark, folder).incomes)
 
 
 def unmatched_coordinates_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area: located reports, those whose exact coordinates have no geocode row, and the
+    distinct unmatched pairs.
+    """
     t = read_inputs(spark, folder)
     return quality.unmatched_coordinates_by_area(_reports(spark, folder, t), t.geocodes)
 
 
 def enriched_rows_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extract: its report rows, the enriched rows it yields, and how many of those carry a
+    ZIP, a community and a readable income.  Each extract goes through the same lookups as the
+    ingest; with broadcast lookups that is a map-side pass with no shuffle.
+    """
     t = read_inputs(spark, folder)
     return quality.enriched_rows_by_delivery(_extracts(spark, folder), t.geocodes, t.incomes)
 
 
 def area_station_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area of the reports: rows, distinct area names written, the division of the area's
+    station (null without one) and how many rows name the area exactly as that division.
+    Mismatches point at a renamed area or a station table out of step with the extracts.
+    """
     t = read_inputs(spark, folder)
     return quality.area_station_consistency(_reports(spark, folder, t), t.stations)
 
@@ -368,24 +481,34 @@ def _newer_stream(spark: SparkSession, t) -> DataFrame:
 
 
 def streaming_enrich_new_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich arriving reports exactly as the batch ingest does and append them to the enriched
+    table at ``table_path`` (partitioned by year).
+    """
     t, out, ckpt = _stream_paths(spark, folder, "enrich_new_reports")
     streaming.enrich_new_reports(_newer_stream(spark, t), t.geocodes, t.incomes, out, ckpt)
     return spark.read.parquet(out).select(*schemas.ENRICHED_COLUMNS)
 
 
 def streaming_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per (year, month) of occurrence; late rows still count in their own month (no
+    watermark, nothing is dropped).
+    """
     t, out, ckpt = _stream_paths(spark, folder, "monthly_counts")
     streaming.monthly_counts(_newer_stream(spark, t), out, ckpt)
     return spark.read.parquet(out).orderBy(F.col("year").asc_nulls_first(), "month")
 
 
 def streaming_street_day_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Street reports per day part."""
     t, out, ckpt = _stream_paths(spark, folder, "street_day_parts")
     streaming.street_day_parts(_newer_stream(spark, t), out, ckpt)
     return spark.read.parquet(out).orderBy(F.desc("report_count"))
 
 
 def streaming_firearm_distance_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Per division: dated, located firearm reports and their mean distance to the own area's
+    station (3 decimals).
+    """
     t, out, ckpt = _stream_paths(spark, folder, "firearm_distance_by_division")
     streaming.firearm_distance_by_division(_newer_stream(spark, t), t.stations, out, ckpt)
     return spark.read.parquet(out).select("division", "report_count", "avg_distance_km") \
@@ -393,12 +516,19 @@ def streaming_firearm_distance_by_division(spark: SparkSession, folder: str) ->
 
 
 def streaming_distinct_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass each distinct report row on once, across restarts, appending it to the table at
+    ``table_path``.
+    """
     t, out, ckpt = _stream_paths(spark, folder, "distinct_reports")
     streaming.distinct_reports(_newer_stream(spark, t), out, ckpt)
     return spark.read.parquet(out).select(*schemas.REPORT_COLUMNS)
 
 
 def streaming_daily_counts_with_lateness_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per day of occurrence.  A day closes once the feed's latest occurrence time passes
+    it by ``lateness``; its count is then appended and rows for it that arrive later are
+    dropped.  Rows without a readable date have no day and are left out.
+    """
     t, out, ckpt = _stream_paths(spark, folder, "daily_counts")
     streaming.daily_counts_with_lateness_limit(_newer_stream(spark, t), out, ckpt)
     return spark.read.parquet(out).orderBy("day")

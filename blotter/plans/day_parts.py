@@ -42,12 +42,15 @@ def day_parts_by_premise(enriched: DataFrame) -> DataFrame:
 
 
 def street_day_parts_by_year(enriched: DataFrame, premise: str = STREET) -> DataFrame:
+    """Street rows per (year of occurrence, day part); null year and null
+    day part are groups of their own.  Summed over years: street_day_parts."""
     rows = with_day_part(street_rows(enriched, premise)) \
         .withColumn("year", F.year("date_occurred"))
     return _count(rows, "year", "day_part").orderBy(F.col("year").asc_nulls_first(), "day_part")
 
 
 def street_day_parts_by_area(enriched: DataFrame, premise: str = STREET) -> DataFrame:
+    """Street rows per (area, day part).  Summed over areas: street_day_parts."""
     rows = with_day_part(street_rows(enriched, premise))
     return _count(rows, "area", "day_part").orderBy("area", "day_part")
 

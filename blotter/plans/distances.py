@@ -53,15 +53,19 @@ def distance_summary(distances: DataFrame, *keys) -> DataFrame:
 
 
 def firearm_distance_by_year(distances: DataFrame) -> DataFrame:
+    """Per year: rows and mean distance, ordered by year."""
     return distance_summary(distances, "year").orderBy("year")
 
 
 def firearm_distance_by_division(distances: DataFrame) -> DataFrame:
+    """Per division: rows and mean distance, most rows first."""
     return distance_summary(distances, "division") \
         .orderBy(F.desc("incident_count"), "division")
 
 
 def firearm_distance_by_year_division(distances: DataFrame) -> DataFrame:
+    """Per (year, division): rows and mean distance; summed over divisions
+    the counts equal ``firearm_distance_by_year``."""
     return distance_summary(distances, "year", "division") \
         .select("year", "division", "avg_distance_km", "incident_count") \
         .orderBy("year", "division")
