@@ -41,7 +41,7 @@ from blotter.sources.store import (
 # not reused.
 ENRICHED_LAYOUT = "enriched-v1"
 # Bump when a stream's state or output layout changes.
-STREAM_LAYOUT = "stream-v4"
+STREAM_LAYOUT = "stream-v5"
 
 
 def _key(spark: SparkSession, paths, tag: str) -> str:

@@ -4,7 +4,9 @@ Every stream keeps its progress and state in a checkpoint folder, so a query
 stopped at any point resumes from its last committed batch with no row lost
 or counted twice.  Aggregates run in complete mode and each batch replaces
 the saved result (idempotent when a batch is replayed); row outputs append
-through the file sink, whose commit log makes appends exactly-once.
+through the file sink, whose commit log makes appends exactly-once, except
+the enrichment, which saves each micro-batch under its batch id so that its
+lookups can use the batch ingest's join strategies.
 """
 
 from __future__ import annotations
@@ -21,13 +23,11 @@ from blotter.functions import (
     is_located,
     parse_report_date,
     row_fingerprint,
-    zip_as_int,
 )
-from blotter.operators import lookup_join
 from blotter.operators.joins import bounded_broadcast
 from blotter.plans.distances import MAX_STATIONS
-from blotter.plans.enrich import YEAR_PARTITION, type_dates
-from blotter.sources.store import is_file
+from blotter.plans.enrich import YEAR_PARTITION, attach_income, attach_zip, type_dates
+from blotter.sources.store import is_file, path_exists, save_table
 
 
 def report_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -68,18 +68,29 @@ def _complete(df: DataFrame, result_path: str, checkpoint: str):
 
 def enrich_new_reports(reports: DataFrame, geocodes: DataFrame, incomes: DataFrame,
                        table_path: str, checkpoint: str):
-    """Enrich arriving reports exactly as the batch ingest does and append
-    them to the enriched table at ``table_path`` (partitioned by year)."""
-    typed = type_dates(reports)
-    geo = geocodes.select("lat", "lon", "zip_code")
-    with_zip = lookup_join(typed, geo, ["lat", "lon"], how="left")
-    inc = incomes.select("income_zip", "community", "median_income_text")
-    enriched = lookup_join(with_zip, inc, [zip_as_int("zip_code")], ["income_zip"], "left") \
-        .select(*schemas.ENRICHED_COLUMNS) \
-        .withColumn(YEAR_PARTITION, F.year("date_occurred"))
-    writer = (enriched.writeStream.format("parquet").outputMode("append")
-              .partitionBy(YEAR_PARTITION).option("path", table_path))
-    return run_until_caught_up(writer, checkpoint)
+    """Enrich arriving reports exactly as the batch ingest does and add them
+    to the enriched table at ``table_path``.
+
+    Each micro-batch is enriched as a static DataFrame, so the lookups get
+    the same size-checked broadcast, hot-key salting and adaptive execution
+    as the batch ingest.  A batch is saved as ``batch_id=<n>`` (partitioned
+    by year inside) with a save that never leaves partial folders; a batch
+    replayed after a stop finds its folder complete and is skipped, so no
+    row is lost or written twice."""
+    def write_batch(batch: DataFrame, batch_id: int):
+        path = f"{table_path.rstrip('/')}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, path):
+            return
+        typed = type_dates(batch)
+        enriched = attach_income(attach_zip(typed, geocodes), incomes) \
+            .select(*schemas.ENRICHED_COLUMNS) \
+            .withColumn(YEAR_PARTITION, F.year("date_occurred"))
+        try:
+            save_table(enriched, path, "error", partition_by=[YEAR_PARTITION])
+        except FileExistsError:
+            pass
+
+    return run_until_caught_up(reports.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def monthly_counts(reports: DataFrame, result_path: str, checkpoint: str):

@@ -86,3 +86,17 @@ def test_lateness_limit_drops_rows_after_their_day_closed(spark, scratch_dir, zo
     assert got["2021-03-01"] == 1
     assert "2021-06-01" not in got
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_enrich_stream_resumes_and_matches_batch_enrichment(spark, scratch_dir, newer):
+    from blotter.plans import enrich
+    feed, out, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "out", "ckpt"))
+    t = read_inputs(spark, data_dir("odd"))
+    for upto in (1, 3, 3):
+        deliver(feed, newer, 3, upto)
+        streaming.enrich_new_reports(streaming.report_stream(spark, feed), t.geocodes, t.incomes,
+                                     out, ckpt)
+    got = spark.read.parquet(out).select(*schemas.ENRICHED_COLUMNS)
+    want = enrich.enrich_incidents(t.newer.where(F.lit(False)), t.newer, t.geocodes, t.incomes)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
