@@ -41,7 +41,7 @@ from blotter.sources.store import (
 # not reused.
 ENRICHED_LAYOUT = "enriched-v1"
 # Bump when a stream's state or output layout changes.
-STREAM_LAYOUT = "stream-v5"
+STREAM_LAYOUT = "stream-v6"
 
 
 def _key(spark: SparkSession, paths, tag: str) -> str:
@@ -495,14 +495,14 @@ def streaming_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     t, out, ckpt = _stream_paths(spark, folder, "monthly_counts")
     streaming.monthly_counts(_newer_stream(spark, t), out, ckpt)
-    return spark.read.parquet(out).orderBy(F.col("year").asc_nulls_first(), "month")
+    return streaming.latest_result(spark, out).orderBy(F.col("year").asc_nulls_first(), "month")
 
 
 def streaming_street_day_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Street reports per day part."""
     t, out, ckpt = _stream_paths(spark, folder, "street_day_parts")
     streaming.street_day_parts(_newer_stream(spark, t), out, ckpt)
-    return spark.read.parquet(out).orderBy(F.desc("report_count"))
+    return streaming.latest_result(spark, out).orderBy(F.desc("report_count"))
 
 
 def streaming_firearm_distance_by_division(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,7 +511,7 @@ def streaming_firearm_distance_by_division(spark: SparkSession, folder: str) ->
     """
     t, out, ckpt = _stream_paths(spark, folder, "firearm_distance_by_division")
     streaming.firearm_distance_by_division(_newer_stream(spark, t), t.stations, out, ckpt)
-    return spark.read.parquet(out).select("division", "report_count", "avg_distance_km") \
+    return streaming.latest_result(spark, out).select("division", "report_count", "avg_distance_km") \
         .orderBy(F.desc("report_count"), "division")
 
 

@@ -5,6 +5,7 @@ from blotter.streaming.feeds import (
     distinct_reports,
     enrich_new_reports,
     firearm_distance_by_division,
+    latest_result,
     monthly_counts,
     report_stream,
     run_until_caught_up,
@@ -13,6 +14,6 @@ from blotter.streaming.feeds import (
 
 __all__ = [
     "daily_counts_with_lateness_limit", "distinct_reports", "enrich_new_reports",
-    "firearm_distance_by_division", "monthly_counts", "report_stream",
+    "firearm_distance_by_division", "latest_result", "monthly_counts", "report_stream",
     "run_until_caught_up", "street_day_parts",
 ]

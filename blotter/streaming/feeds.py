@@ -2,8 +2,9 @@
 
 Every stream keeps its progress and state in a checkpoint folder, so a query
 stopped at any point resumes from its last committed batch with no row lost
-or counted twice.  Aggregates run in complete mode and each batch replaces
-the saved result (idempotent when a batch is replayed); row outputs append
+or counted twice.  Aggregates run in complete mode and each batch's result
+is saved once under its batch id (``latest_result`` reads the newest; a
+replayed batch is skipped); row outputs append
 through the file sink, whose commit log makes appends exactly-once, except
 the enrichment, which saves each micro-batch under its batch id so that its
 lookups can use the batch ingest's join strategies.
@@ -27,7 +28,7 @@ from blotter.functions import (
 from blotter.operators.joins import bounded_broadcast
 from blotter.plans.distances import MAX_STATIONS
 from blotter.plans.enrich import YEAR_PARTITION, attach_income, attach_zip, type_dates
-from blotter.sources.store import is_file, path_exists, save_table
+from blotter.sources.store import is_file, list_subfolders, path_exists, save_table
 
 
 def report_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -55,17 +56,34 @@ def run_until_caught_up(writer, checkpoint: str):
     return q
 
 
-def _replace_result(path: str):
-    def write(batch: DataFrame, _batch_id: int):
-        batch.write.mode("overwrite").parquet(path)
+def _save_result(path: str):
+    """Save each batch's complete result once, as ``batch_id=<n>``; a batch
+    replayed after a stop finds its folder complete and is skipped."""
+    def write(batch: DataFrame, batch_id: int):
+        target = f"{path.rstrip('/')}/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, target):
+            return
+        try:
+            save_table(batch, target, "error")
+        except FileExistsError:
+            pass
     return write
 
 
 def _complete(df: DataFrame, result_path: str, checkpoint: str):
-    writer = df.writeStream.outputMode("complete").foreachBatch(_replace_result(result_path))
+    writer = df.writeStream.outputMode("complete").foreachBatch(_save_result(result_path))
     return run_until_caught_up(writer, checkpoint)
 
 
+def latest_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The newest complete result saved by an aggregating stream."""
+    batches = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, result_path)
+               if n.startswith("batch_id=") and n.split("=", 1)[1].isdigit()]
+    if not batches:
+        raise FileNotFoundError(f"no saved result under {result_path}")
+    return spark.read.parquet(f"{result_path.rstrip('/')}/batch_id={max(batches)}")
+
+
 def enrich_new_reports(reports: DataFrame, geocodes: DataFrame, incomes: DataFrame,
                        table_path: str, checkpoint: str):
     """Enrich arriving reports exactly as the batch ingest does and add them

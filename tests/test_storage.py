@@ -40,7 +40,7 @@ def test_csv_round_trip_keeps_values(spark, scratch_dir):
 
 
 def test_drifted_csv_header_is_resolved_by_name(spark, scratch_dir):
-    # an older-style delivery: legacy names, a trailing space, a missing column
+    # a made-up older-style delivery: legacy names, a trailing space, a missing column
     path = os.path.join(scratch_dir, "old.csv")
     with open(path, "w") as f:
         f.write("DR_NO,AREA ,DATE OCC,LAT,LON,Vict Age\n")

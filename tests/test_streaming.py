@@ -33,13 +33,13 @@ def test_monthly_counts_resume_without_double_counting(spark, scratch_dir, newer
     feed, out, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "out", "ckpt"))
     deliver(feed, newer, 3, 1)
     streaming.monthly_counts(streaming.report_stream(spark, feed), out, ckpt)
-    first = spark.read.parquet(out).agg(F.sum("report_count")).first()[0]
+    first = streaming.latest_result(spark, out).agg(F.sum("report_count")).first()[0]
     assert first == newer.num_rows // 3
     deliver(feed, newer, 3, 3)
     streaming.monthly_counts(streaming.report_stream(spark, feed), out, ckpt)
     streaming.monthly_counts(streaming.report_stream(spark, feed), out, ckpt)
     got = sorted((r["year"] or 0, r["month"] or 0, r["report_count"])
-                 for r in spark.read.parquet(out).collect())
+                 for r in streaming.latest_result(spark, out).collect())
     reports = read_inputs(spark, data_dir("odd")).newer
     want = sorted((r["year"] or 0, r["month"] or 0, r["incident_count"])
                   for r in calendar._monthly_counts(
@@ -64,6 +64,7 @@ def test_lateness_limit_drops_rows_after_their_day_closed(spark, scratch_dir, zo
     spark.conf.set("spark.sql.session.timeZone", zone)
     feed, out, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "out", "ckpt"))
     os.makedirs(feed)
+    # made-up deliveries for the test: one real report row with invented dates
     base = read_inputs(spark, data_dir("odd")).newer.limit(1).collect()[0].asDict()
 
     def write(name, dates):
