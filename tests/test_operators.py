@@ -79,3 +79,23 @@ def test_null_predicates_and_preview(spark):
     assert sorted(r["a"] for r in df.where(all_present("a", "b")).collect()) == [1, 4]
     assert df.where(any_missing("a", "b")).count() == 2
     assert [r["a"] for r in preview(df.where(F.col("a").isNotNull()), "a", 2).collect()] == [1, 2]
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from blotter.operators.joins import fits_broadcast
+    facts = spark.range(2000).select(F.col("id"), (F.col("id") % 50).alias("k"))
+    dim = spark.range(50).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    assert fits_broadcast(dim, 50) and not fits_broadcast(dim, 49)
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = lookup_join(facts, dim, ["k"], max_broadcast_rows=50)
+        large = lookup_join(facts, dim, ["k"], max_broadcast_rows=10)
+        assert "BroadcastExchange" in plan(small)
+        assert "BroadcastExchange" not in plan(large)
+        assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
