@@ -137,6 +137,12 @@ def reporting_delay_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.reporting_delay_by_year(_reports(spark, folder))
 
 
+def reporting_delay_by_offense(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main offense code: reports with readable dates and the approximate
+    median and 90th-percentile reporting delay in days, latest first."""
+    return calendar.reporting_delay_by_offense(_reports(spark, folder))
+
+
 def weapon_counts_by_area_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per (area, year of occurrence): all reports, reports with any weapon, firearm reports."""
     return calendar.weapon_counts_by_area_year(_reports(spark, folder))

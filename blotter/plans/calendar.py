@@ -109,3 +109,20 @@ def weapon_counts_by_area_year(reports: DataFrame) -> DataFrame:
                  F.count("weapon_code").alias("weapon_count"),
                  F.count_if(is_firearm("weapon_code")).alias("firearm_count"))
             .orderBy("area", F.col("year").asc_nulls_first()))
+
+
+def reporting_delay_by_offense(reports: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per main offense code: reports whose two dates both read, and the
+    approximate median and 90th percentile of the delay in days from
+    occurrence to report (rank error about 1/accuracy of the group).  The
+    sketch merges across tasks, so a code holding a large share of all
+    reports never gathers its delays in one task."""
+    rep, occ = parse_report_date("date_reported"), parse_report_date("date_occurred")
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return (reports.select("offense_code", F.datediff(rep, occ).alias("delay"))
+            .where(F.col("delay").isNotNull())
+            .groupBy("offense_code")
+            .agg(F.count(F.lit(1)).alias("report_count"), q.alias("q"))
+            .select("offense_code", "report_count", F.col("q")[0].alias("p50_delay_days"),
+                    F.col("q")[1].alias("p90_delay_days"))
+            .orderBy(F.desc("p90_delay_days"), "offense_code"))

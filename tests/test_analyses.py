@@ -191,3 +191,21 @@ def test_join_study_keeps_its_plans(spark, folder):
     plans = spark.read.parquet(path).collect()
     assert len(plans) == 16
     assert all("Join" in r["plan"] or "CartesianProduct" in r["plan"] for r in plans)
+
+
+def test_delay_quantiles_by_offense_rank_error(spark, folder):
+    got = {r["offense_code"]: r for r in jobs.reporting_delay_by_offense(spark, folder).collect()}
+    rep = jobs._reports(spark, folder).select(
+        "offense_code", F.datediff(F.try_to_date("date_reported", "M/d/yyyy hh:mm:ss a"),
+                                   F.try_to_date("date_occurred", "M/d/yyyy hh:mm:ss a")).alias("d")) \
+        .where(F.col("d").isNotNull()).toPandas()
+    for code, g in rep.groupby("offense_code", dropna=False):
+        v = sorted(g["d"].tolist())
+        n = len(v)
+        r = got[None if code != code else code]
+        assert r["report_count"] == n
+        for p, col in [(0.5, "p50_delay_days"), (0.9, "p90_delay_days")]:
+            x = r[col]
+            lo = sum(1 for y in v if y < x)
+            hi = sum(1 for y in v if y <= x)
+            assert lo - 0.01 * n <= p * n <= hi + 0.01 * n + 1
