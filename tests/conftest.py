@@ -12,7 +12,6 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (SparkSession.builder.master("local[4]")
                .appName("blotter-tests")
                .config("spark.ui.enabled", "false")
@@ -20,12 +19,10 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g")
+               # a fresh folder for saved tables, so no run sees those of another
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    # derived tables go to the session's shared folder; tests name one only when it is unset
-    if not (session.conf.get("spark.checkpoint.dir", None)
-            or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 
