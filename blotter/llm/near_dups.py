@@ -5,9 +5,9 @@ all bins of a signature, empty bins borrow from full ones picked by a fixed
 random order (optimal densification), and bands of the signature are bucket
 keys.  In a bucket every document is compared with one hub only, so pairs
 grow with the bucket, not with its square.  Links that a star can miss are
-found exactly: if two documents are similar, their distances to the hub
-differ by no more than the link distance, so only the documents far from the
-hub are compared with others, and only with those at a like distance.
+found exactly: documents that the stars leave unconnected with their hub are
+compared with the hub's others too, but only where the leading parts of both
+sets, in a common order, have a shingle in common and leave room for a link.
 
 Documents with equal sets are one class throughout; classes are joined into
 components over confirmed links.
@@ -110,25 +110,22 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(read, "id long, hashes array<long>")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the sizes of the intersection and union to pairs ``a``, ``b``."""
-    left = sets.select(F.col("id").alias("a"), F.col("hashes").alias("_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("hashes").alias("_b"))
-    both = F.size(F.array_intersect("_a", "_b")).cast("long")
-    return (pairs.join(left, "a").join(right, "b")
-            .withColumn("shared", both)
-            .withColumn("joint", F.size("_a") + F.size("_b") - F.col("shared"))
-            .drop("_a", "_b"))
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Join the sets to pairs ``a``, ``b`` as ``of_a`` and ``of_b`` and add
+    the sizes of their intersection and union."""
+    return (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+            .withColumn("shared", F.size(F.array_intersect("of_a", "of_b")).cast("long"))
+            .withColumn("joint", F.size("of_a") + F.size("of_b") - F.col("shared")))
 
 
-def connected_components(links: DataFrame, tables: WorkTables) -> DataFrame:
+def connected_components(links: DataFrame, tables: WorkTables, name: str = "links") -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of all ids in the
     links ``a``, ``b``.  Every round takes the least label among neighbours
     and then that label's own label, so rounds grow with the logarithm of a
     chain's length."""
-    edges = tables.save(links.select("a", "b").union(links.select("b", "a")).distinct(), "edges")
+    edges = tables.save(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{name}_edges")
     labels = tables.save(edges.groupBy(F.col("a").alias("id")).agg(
-        F.least("a", F.min("b")).alias("component")), "labels_0")
+        F.least("a", F.min("b")).alias("component")), f"{name}_0")
     step = 0
     while True:
         step += 1
@@ -139,12 +136,12 @@ def connected_components(links: DataFrame, tables: WorkTables) -> DataFrame:
             F.least("component", "_near").alias("_new"))
         jump = labels.select(F.col("id").alias("_new"), F.col("component").alias("_jump"))
         new = tables.save(lower.join(jump, "_new", "left").select(
-            "id", "_old", F.least("_new", "_jump").alias("component")), f"labels_{step}")
+            "id", "_old", F.least("_new", "_jump").alias("component")), f"{name}_{step}")
         changed = not new.where("component <> _old").isEmpty()
-        tables.drop(f"labels_{step - 1}")
+        tables.drop(f"{name}_{step - 1}")
         labels = new.select("id", "component")
         if not changed:
-            tables.drop("edges")
+            tables.drop(f"{name}_edges")
             return labels
 
 
@@ -162,11 +159,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     prints = tables.save(_fingerprints(docs, words), "fingerprints")
     classes = tables.save(
         prints.where("digest is not null and doc_id is not null").groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
-             F.first("bands").alias("bands")), "classes")
+        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "classes")
 
     # buckets that hold at least two classes
-    entries = classes.select("id", "n", F.explode("bands").alias("bucket"))
+    entries = classes.select("id", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     buckets = tables.save(entries.join(sizes, "bucket"), "buckets")
 
@@ -175,38 +171,51 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     hubs = buckets.join(typical, "id").groupBy("bucket").agg(
         F.max(F.struct("_typical", -F.col("id"))).alias("_best")).select(
         "bucket", (-F.col("_best")["col2"]).alias("hub"))
-    placed = tables.save(buckets.select("bucket", "id", "n").join(hubs, "bucket"), "placed")
+    placed = tables.save(buckets.select("bucket", "id").join(hubs, "bucket").drop("bucket").distinct(),
+                         "placed")
 
     wanted = placed.select(F.col("id").alias("doc_id")).distinct()
     sets = tables.save(_sets(docs.join(wanted, "doc_id", "left_semi")
                              .dropDuplicates(["doc_id"]), words), "sets")
     star = placed.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    stars = tables.save(_confirm(star.distinct(), sets), "stars")
     linked = F.col("shared") * 100 >= F.col("joint") * percent
+    # sets in an order of their own for each hub: what it lacks first, as that is rare.  Similar
+    # sets have their first common shingle among these leading ones of both
+    leading = F.slice(
+        F.concat(F.sort_array(F.array_except("of_a", "of_b")),
+                 F.sort_array(F.array_intersect("of_a", "of_b"))),
+        1, F.floor(F.size("of_a") * (100 - percent) / 100).cast("int") + 1)
+    stars = tables.save(_compare(star, sets).select(
+        "a", "b", F.size("of_a").alias("n"), linked.alias("linked"), leading.alias("leading")), "stars")
+    first = connected_components(stars.where("linked"), tables, "star")
+
+    # links beside the hub: whoever is not connected with the hub yet meets the others
+    spokes = (stars.join(first.toDF("a", "_own"), "a", "left").join(first.toDF("b", "_hub"), "b", "left")
+              .select(F.col("b").alias("hub"), "a", "n", F.coalesce("_own", "a").alias("own"),
+                      (F.coalesce("_own", "a") == F.coalesce("_hub", "b")).alias("joined"), "leading"))
+    spokes = tables.save(spokes, "spokes")
+    apart = spokes.where("not joined")
+    others = spokes.join(apart.select("hub").distinct(), "hub", "left_semi")
+    x, y = (t.select("hub", *[F.col(c).alias(f"{c}_{side}") for c in ("a", "n", "own", "joined")],
+                     F.posexplode("leading").alias(f"at_{side}", "shingle"))
+            for t, side in ((apart, "x"), (others, "y")))
+    # no more can be shared than what follows the first common shingle in either set
+    most = F.least(F.col("n_x") - F.col("at_x"), F.col("n_y") - F.col("at_y"))
+    rest = (x.join(y, ["hub", "shingle"])
+            .where((F.col("own_x") != F.col("own_y"))
+                   & (F.col("joined_y") | (F.col("a_x") < F.col("a_y")))
+                   & (most * (100 + percent) >= (F.col("n_x") + F.col("n_y")) * percent))
+            .select(F.col("a_x").alias("a"), F.col("a_y").alias("b"), "own_x", "own_y").distinct())
+    bridges = _compare(rest, sets).where(linked).select(
+        F.col("own_x").alias("a"), F.col("own_y").alias("b"))
+    second = connected_components(bridges, tables, "bridges").toDF("component", "_wider")
+    components = first.join(second, "component", "full").select(
+        F.coalesce("id", "component").alias("id"), F.coalesce("_wider", "component").alias("component"))
 
-    # links beside the hub
-    near = stars.select(F.col("a").alias("id"), F.col("b").alias("hub"),
-                        (F.col("shared") / F.col("joint")).alias("likeness"),
-                        linked.alias("linked"))
-    spokes = tables.save(placed.join(near, ["id", "hub"]), "spokes")
-    x = spokes.where("not linked").select("bucket", F.col("id").alias("a"), F.col("n").alias("_na"),
-                                          F.col("likeness").alias("_la"))
-    y = spokes.select("bucket", F.col("id").alias("b"), F.col("n").alias("_nb"),
-                      F.col("likeness").alias("_lb"), F.col("linked").alias("_linked"))
-    reach = 1 - percent / 100 + 1e-9
-    rest = (x.join(y, "bucket")
-            .where((F.col("_linked") | (F.col("a") < F.col("b"))) & (F.col("a") != F.col("b"))
-                   & (F.abs(F.col("_la") - F.col("_lb")) <= reach)
-                   & (F.least("_na", "_nb") * 100 >= F.greatest("_na", "_nb") * percent))
-            .select("a", "b").distinct())
-    links = tables.save(stars.where(linked).select("a", "b").union(
-        _confirm(rest, sets).where(linked).select("a", "b")), "links")
-
-    components = connected_components(links, tables)
     of_class = classes.select("digest", "id").join(components, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("_component"))
     result = prints.drop("bands").join(of_class, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")).alias("component_id"))
-    tables.drop("buckets", "placed", "sets", "stars", "spokes", "links")
+    tables.drop("buckets", "placed", "sets", "stars", "spokes")
     return result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
