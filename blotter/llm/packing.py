@@ -113,14 +113,15 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096,
-         seed: int = 11) -> DataFrame:
+         about: int | None = None, seed: int = 11) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length``.
 
     Pieces go to random groups of about ``group_size``; each is packed on its
     own, so memory is bounded whatever the table's size and a hot document or
-    source spreads over all groups.  Other columns are kept.
+    source spreads over all groups.  Other columns are kept.  ``about`` says
+    how many pieces there are, to save counting them.
     """
-    groups = max(1, round(pieces.count() / group_size))
+    groups = max(1, round((about or pieces.count()) / group_size))
     schema = T.StructType([f for f in pieces.schema if f.name not in ("sequence_id", "offset")]
                           + [T.StructField("sequence_id", T.LongType()),
                              T.StructField("offset", T.LongType())])

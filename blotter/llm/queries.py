@@ -28,8 +28,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
-    pieces = packing.tokenize(_table(spark, folder, "documents"))
-    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    docs = _table(spark, folder, "documents")
+    pieces = packing.tokenize(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    placed = packing.pack(pieces, about=docs.count())
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                          "sequence_id", "offset")
 
