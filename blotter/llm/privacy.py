@@ -117,10 +117,8 @@ def disclosing_words(docs: DataFrame, threshold: float = 0.6, min_contexts: int
 
 def _disclosure(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """Keep the pairs whose word discloses its value, one row per word."""
-    spark = texts.sparkSession
-    pairs = WorkTables(spark).save(pairs, "word_value_pairs")
-    if pairs.isEmpty():
-        return spark.createDataFrame([], "word string, disclosed double")
+    tables = WorkTables(texts.sparkSession)
+    pairs = tables.save(pairs, "pairs")
     total = texts.count()
     in_docs = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)\W+")))
                             .alias("word"))
@@ -128,11 +126,12 @@ def _disclosure(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFra
     # a value is at least as frequent as any word beside it
     of_value = pairs.groupBy("value").agg(F.max("n_both").alias("n_value"))
     bits = F.log2(F.lit(float(total)) * F.col("n_both") / (F.col("n_word") * F.col("n_value")))
-    return (pairs.join(of_value, "value").join(in_docs, "word")
+    words = (pairs.join(of_value, "value").join(in_docs, "word")
             .withColumn("disclosed", F.least(F.lit(1.0), bits / F.log2(
                 F.lit(float(total) + 1) / F.col("n_value"))))
             .where(F.col("disclosed") >= threshold)
             .groupBy("word").agg(F.max("disclosed").alias("disclosed")))
+    return tables.save(words, "words")
 
 
 def find_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, int, int]]:
