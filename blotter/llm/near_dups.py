@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ class _WordHashes(dict):
     """64-bit hashes of words; forgets all when it has grown large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -85,29 +85,34 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, set size, the set's digest (null when empty) and band keys."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                s = shingles(text, words, known)
-                rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(s))
-                            if len(s) else (0, None, None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"]).assign(
-                doc_id=batch["doc_id"].array)
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+            sizes, digests, bands = [], [], []
+            for text in batch["text"]:             # one text at a time keeps workers small
+                s = shingles(text.as_py(), words, known)
+                sizes.append(len(s))
+                digests.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
+                bands.append(band_keys(s) if len(s) else None)
+            yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()),
+                                   pa.array(digests, pa.binary()),
+                                   pa.array(bands, pa.list_(pa.int64()))],
+                                  names=["doc_id", "n_shingles", "digest", "bands"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         read, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sets themselves, by document."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "hashes": [
-                shingles(t, words, known).view(np.int64) for t in batch["text"]]})
+            sets = [shingles(t.as_py(), words, known).view(np.int64) for t in batch["text"]]
+            yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))],
+                                  names=["id", "hashes"])
 
-    return docs.select("doc_id", "text").mapInPandas(read, "id long, hashes array<long>")
+    return docs.select("doc_id", "text").mapInArrow(read, "id long, hashes array<long>")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
