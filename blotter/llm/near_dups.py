@@ -115,6 +115,20 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "id long, hashes array<long>")
 
 
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ids are in ``wanted`` and few others, found without
+    moving any text: hashes of the wanted ids are marked in 2 ** 26 bits (8 MB
+    at any data size), which every task gets."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26))
+    part, place = F.shiftright(bit, 15), bit.bitwiseAND(F.lit((1 << 15) - 1))
+    marks = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substr("_marks", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))),
+                  16, 10).cast("long")
+    marked = F.call_function("shiftright", byte, place.bitwiseAND(F.lit(7)).cast("int"))
+    return (docs.select("doc_id", "text", part.alias("_part")).join(F.broadcast(marks), "_part")
+            .where(marked.bitwiseAND(F.lit(1)) == 1).select("doc_id", "text"))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Join the sets to pairs ``a``, ``b`` as ``of_a`` and ``of_b`` and add
     the sizes of their intersection and union."""
@@ -158,7 +172,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     doc_id reachable) and ``kept`` (whether that is the document itself).
     Null and empty texts are linked with nothing.  A row without an id is
-    kept, with a null component; repeated ids share their row's result.
+    kept, with a null component.  An id names one text; rows that repeat it share
+    a result.
     """
     tables = WorkTables(docs.sparkSession)
     prints = tables.save(_fingerprints(docs, words), "fingerprints")
@@ -180,8 +195,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                          "placed")
 
     wanted = placed.select(F.col("id").alias("doc_id")).distinct()
-    sets = tables.save(_sets(docs.join(wanted, "doc_id", "left_semi")
-                             .dropDuplicates(["doc_id"]), words), "sets")
+    sets = tables.save(_sets(_likely(docs, wanted), words).join(
+        wanted.toDF("id"), "id", "left_semi").dropDuplicates(["id"]), "sets")
     star = placed.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     linked = F.col("shared") * 100 >= F.col("joint") * percent
     # sets in an order of their own for each hub: what it lacks first, as that is rare.  Similar
