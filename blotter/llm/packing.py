@@ -34,10 +34,8 @@ PIECES = T.StructType([
 ])
 
 
-@lru_cache(maxsize=2)
-def _encoders(definition: bytes):
-    """Two encoders with the same ids: a fast one, and the vocabulary's own
-    library for texts on which the fast one's pattern matcher gives up."""
+@lru_cache(maxsize=1)
+def _fast_encoder(definition: bytes) -> tiktoken.Encoding:
     spec = json.loads(definition)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -45,18 +43,24 @@ def _encoders(definition: bytes):
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in word): i
              for word, i in spec["model"]["vocab"].items() if word not in special}
-    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                              special_tokens=special)
-    return fast, Tokenizer.from_str(definition.decode())
+
+
+@lru_cache(maxsize=1)
+def _own_encoder(definition: bytes) -> Tokenizer:
+    return Tokenizer.from_str(definition.decode())
 
 
 def encode(definition: bytes, text: str | None) -> np.ndarray:
-    """Token ids of a text (null: none), as 32-bit unsigned integers."""
-    fast, own = _encoders(definition)
+    """Token ids of a text (null: none), as 32-bit unsigned integers.
+
+    Two libraries give the same ids.  The faster one is used, except for texts
+    on which its pattern matcher gives up, such as a million spaces."""
     try:
-        ids = fast.encode_to_numpy(text or "", allowed_special="all")
+        ids = _fast_encoder(definition).encode_to_numpy(text or "", allowed_special="all")
     except ValueError:
-        ids = own.encode(text, add_special_tokens=False).ids
+        ids = _own_encoder(definition).encode(text, add_special_tokens=False).ids
     return np.asarray(ids, dtype="<u4")
 
 

@@ -79,7 +79,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select(
         "doc_id", "lang", "source", "n_chars",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"))
     return sharding.hilbert_shards(
         docs, ["lang", "source", "n_chars"], shards=40, tie=["doc_id", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
