@@ -33,32 +33,47 @@ from blotter.sources import read_inputs
 from blotter.sources.store import (
     derived_table_path,
     fingerprint,
-    path_exists,
+    is_file,
     save_table,
+    table_ready,
 )
 
 # Bump when the enriched table's layout or rules change, so old copies are
 # not reused.
-ENRICHED_LAYOUT = "enriched-v1"
+ENRICHED_LAYOUT = "enriched-v2"
 # Bump when a stream's state or output layout changes.
-STREAM_LAYOUT = "stream-v6"
+STREAM_LAYOUT = "stream-v7"
+
+
+def _place(folder: str, tag: str) -> str:
+    """A key of the folder's location, whatever it holds."""
+    return hashlib.sha1(f"{folder.rstrip('/')}|{tag}".encode()).hexdigest()[:16]
 
 
 def _key(spark: SparkSession, paths, tag: str) -> str:
     return fingerprint(spark, paths, tag)
 
 
-def enriched_table(spark: SparkSession, folder: str) -> DataFrame:
+def _once(spark: SparkSession, path: str, mode: str, save) -> None:
+    """Run ``save(path, mode)`` unless ``mode`` is "reuse" and a complete table
+    is there, which another job may also have finished meanwhile."""
+    if mode != "reuse":
+        save(path, mode)
+    elif not table_ready(spark, path):
+        try:
+            save(path, "error")
+        except FileExistsError:
+            if not table_ready(spark, path):
+                raise
+
+
+def enriched_table(spark: SparkSession, folder: str, mode: str = "reuse") -> DataFrame:
     """The saved enriched table for the inputs in ``folder``, built and saved
     first if no complete copy exists yet."""
     t = read_inputs(spark, folder)
     path = derived_table_path(spark, "enriched", _key(spark, t.paths[:4], ENRICHED_LAYOUT))
-    if not path_exists(spark, path):
-        try:
-            enrich.save_enriched(enrich.enrich_incidents(t.older, t.newer, t.geocodes, t.incomes),
-                                 path, "error")
-        except FileExistsError:
-            pass
+    _once(spark, path, mode, lambda to, how: enrich.save_enriched(
+        enrich.enrich_incidents(t.older, t.newer, t.geocodes, t.incomes), to, how))
     return enrich.read_enriched(spark, path)
 
 
@@ -74,22 +89,21 @@ def _extracts(spark: SparkSession, folder: str) -> dict:
 
 # --- ingest -----------------------------------------------------------------
 
-def enrich_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_incidents(spark: SparkSession, folder: str, mode: str = "reuse") -> DataFrame:
     """Both extracts appended, dates typed, ZIP, community and income text
-    attached; the saved enriched table's 31 columns."""
-    return enriched_table(spark, folder).select(*schemas.ENRICHED_COLUMNS)
+    attached; the saved enriched table's 31 columns.  ``mode`` says what to do
+    when it is saved already: "reuse" it, fail with an "error" or "overwrite"."""
+    return enriched_table(spark, folder, mode).select(*schemas.ENRICHED_COLUMNS)
 
 
-def enriched_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched table exported as headered CSV and read back."""
+def enriched_csv_export(spark: SparkSession, folder: str, mode: str = "reuse") -> DataFrame:
+    """The enriched table exported as headered CSV and read back; ``mode`` as
+    in ``enrich_incidents``."""
     t = read_inputs(spark, folder)
     key = _key(spark, t.paths[:4], ENRICHED_LAYOUT + "-csv")
     path = derived_table_path(spark, "exports", f"enriched-csv-{key}")
-    if not path_exists(spark, path):
-        try:
-            export.export_enriched_csv(enriched_table(spark, folder), path, "error")
-        except FileExistsError:
-            pass
+    _once(spark, path, mode, lambda to, how: export.export_enriched_csv(
+        enriched_table(spark, folder), to, how))
     return export.reload_enriched_csv(spark, path)
 
 
@@ -343,7 +357,8 @@ def approx_distinct_locations_per_area(spark: SparkSession, folder: str) -> Data
 # --- data quality -----------------------------------------------------------
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile of every column of every table in ``tables`` (name -> df)."""
+    """Type, rows, nulls and distinct values of every column of the input tables
+    and the enriched table."""
     t = read_inputs(spark, folder)
     tables = dict(t.by_name())
     tables["enriched"] = enrich_incidents(spark, folder)
@@ -351,7 +366,7 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile of every column of every table in ``tables`` (name -> df)."""
+    """Rows, nulls and estimated distinct values of every column of both extracts."""
     return quality.table_profile(_extracts(spark, folder), approx=True).select(
         "table_name", "column_name", "row_count", "null_count", "approx_distinct")
 
@@ -377,11 +392,8 @@ def bad_date_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     rows are ``quality.clean_reports`` of each extract."""
     t = read_inputs(spark, folder)
     path = derived_table_path(spark, "quarantine", _key(spark, t.paths[:2], "bad-dates-v1"))
-    if not path_exists(spark, path):
-        try:
-            save_table(quality.bad_date_entries(_extracts(spark, folder)), path, "error")
-        except FileExistsError:
-            pass
+    _once(spark, path, "reuse", lambda to, how: save_table(
+        quality.bad_date_entries(_extracts(spark, folder)), to, how))
     return spark.read.parquet(path)
 
 
@@ -393,11 +405,11 @@ def duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_report_per_incident(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per incident id, upserted into a saved table."""
+    """One current row per incident id, upserted into the folder's saved table."""
     t = read_inputs(spark, folder)
-    key = _key(spark, t.paths[:2], "current-v1")
-    table = derived_table_path(spark, "current_reports", key[:8])
-    return current.upsert_current(spark, table, quality.report_versions(t.older, t.newer), key)
+    table = derived_table_path(spark, "current_reports", _place(folder, "current-v2"))
+    return current.upsert_current(spark, table, quality.report_versions(t.older, t.newer),
+                                  _key(spark, t.paths[:2], "current-v2"))
 
 
 def geocode_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,41 +470,39 @@ def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
                                   enriched_table(spark, folder))
     plans_path = derived_table_path(spark, "join_plans",
                                     _key(spark, t.paths, ENRICHED_LAYOUT + "-join-plans"))
-    if not path_exists(spark, plans_path):
-        plans = join_study.physical_plans(runs)
-        # sixteen plan texts, one per run
-        table = spark.createDataFrame([(j, s, text) for (j, s), text in plans.items()],
-                                      "join_name string, strategy string, plan string")
-        try:
-            save_table(table, plans_path, "error")
-        except FileExistsError:
-            pass
+    # sixteen plan texts, one per run
+    _once(spark, plans_path, "reuse", lambda to, how: save_table(spark.createDataFrame(
+        [(j, s, text) for (j, s), text in join_study.physical_plans(runs).items()],
+        "join_name string, strategy string, plan string"), to, how))
     return join_study.join_strategy_comparison(runs)
 
 
 # --- streaming --------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, folder: str, name: str):
-    """Result and checkpoint folders of one stream over ``folder``.  They are
-    keyed by the feed's location, not its contents, so files arriving later
-    resume the same stream from its last committed batch."""
+    """Result and checkpoint folders of one stream over ``folder``.  A feed
+    that is a folder is known by its location, so files arriving later resume
+    the stream from its last committed batch; a feed that is one file also by
+    that file's state, so a replaced file is read anew."""
     t = read_inputs(spark, folder)
-    where = hashlib.sha1(f"{folder.rstrip('/')}|{STREAM_LAYOUT}".encode()).hexdigest()[:16]
-    base = derived_table_path(spark, "streams", f"{name}-{where}")
+    feed = t.paths[1]
+    state = fingerprint(spark, [feed]) if is_file(spark, feed) else ""
+    base = derived_table_path(spark, "streams", f"{name}-{_place(folder, STREAM_LAYOUT + state)}")
     return t, f"{base}/result", f"{base}/checkpoint"
 
 
 def _newer_stream(spark: SparkSession, t) -> DataFrame:
-    return streaming.report_stream(spark, t.paths[1])
+    return streaming.report_stream(spark, t.paths[1], t.fmt)
 
 
 def streaming_enrich_new_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich arriving reports exactly as the batch ingest does and append them to the enriched
-    table at ``table_path`` (partitioned by year).
-    """
+    """The newer extract's enriched rows, appended as a stream to an enriched
+    table that holds the older extract."""
     t, out, ckpt = _stream_paths(spark, folder, "enrich_new_reports")
+    _once(spark, out, "reuse", lambda to, how: enrich.save_enriched(
+        enrich.enrich_incidents(t.older, t.newer.limit(0), t.geocodes, t.incomes), to, how))
     streaming.enrich_new_reports(_newer_stream(spark, t), t.geocodes, t.incomes, out, ckpt)
-    return spark.read.parquet(out).select(*schemas.ENRICHED_COLUMNS)
+    return enrich.read_enriched(spark, out, "feed-%").select(*schemas.ENRICHED_COLUMNS)
 
 
 def streaming_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -522,17 +532,16 @@ def streaming_firearm_distance_by_division(spark: SparkSession, folder: str) ->
 
 
 def streaming_distinct_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass each distinct report row on once, across restarts, appending it to the table at
-    ``table_path``.
-    """
+    """Each distinct report row of the newer extract once, across restarts."""
     t, out, ckpt = _stream_paths(spark, folder, "distinct_reports")
-    streaming.distinct_reports(_newer_stream(spark, t), out, ckpt)
+    beside = streaming.session_with_disk_state(spark)
+    streaming.distinct_reports(_newer_stream(beside, t), out, ckpt)
     return spark.read.parquet(out).select(*schemas.REPORT_COLUMNS)
 
 
 def streaming_daily_counts_with_lateness_limit(spark: SparkSession, folder: str) -> DataFrame:
     """Reports per day of occurrence.  A day closes once the feed's latest occurrence time passes
-    it by ``lateness``; its count is then appended and rows for it that arrive later are
+    it by 30 days; its count is then appended and rows for it that arrive later are
     dropped.  Rows without a readable date have no day and are left out.
     """
     t, out, ckpt = _stream_paths(spark, folder, "daily_counts")

@@ -1,8 +1,7 @@
 """Lookup joins: a large fact table joined to a dimension on equal keys.
 
 Strategy ``"auto"`` broadcasts the dimension only after checking that it
-holds at most ``max_broadcast_rows`` rows (a bounded ``limit().count()``, so
-the check itself stays cheap).  Beyond that bound the join shuffles both
+holds at most ``max_broadcast_rows`` rows (each task sends one count).  Beyond that bound the join shuffles both
 sides; with ``salt_buckets`` set, keys that are hot on the fact side (one
 block can hold a tenth of all reports or more) are spread over that many
 buckets and their dimension rows are copied to each bucket, so no single
@@ -12,6 +11,9 @@ to the dimension side only.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Reads no more than
-    ``max_rows + 1`` rows, whatever the table's size."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
@@ -37,15 +38,15 @@ def _as_col(c) -> Column:
 
 
 def hot_keys(facts: DataFrame, keys: list[str], fraction: float = 0.01,
-             min_share: float = 0.001, max_keys: int = 1000, seed: int = 17) -> DataFrame:
-    """Keys holding at least ``min_share`` of a sample of the fact rows.  At
-    most ``max_keys`` keys (bounded by construction, so safe to broadcast)."""
+             min_share: float = 0.001, seed: int = 17) -> DataFrame:
+    """Keys holding at least ``min_share`` of a sample of the fact rows: at
+    most ``1 / min_share`` keys, so safe to broadcast."""
     sample = facts.select(*keys).sample(fraction=fraction, seed=seed)
     per_key = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = sample.agg(F.count(F.lit(1))).scalar()
     return (per_key
             .where(F.col("_n") >= F.greatest(F.lit(2), total * F.lit(min_share)))
-            .orderBy(F.desc("_n")).limit(max_keys).select(*keys))
+            .select(*keys))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, left_on, right_on=None, how: str = "left",
@@ -88,8 +89,11 @@ def _salted_join(f: DataFrame, d: DataFrame, kl, kr, how, buckets: int) -> DataF
     hot_l = F.broadcast(hot.withColumn("__hot", F.lit(True)))
     hot_r = F.broadcast(hot.toDF(*kr).withColumn("__hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in f.columns])
+    # null keys match nothing, so their rows can go anywhere
+    no_key = reduce(or_, [F.col(k).isNull() for k in kl])
     fs = (f.join(hot_l, kl, "left")
-          .withColumn("__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(buckets)))
+          .withColumn("__salt", F.when(no_key, F.pmod(row_hash, F.lit(1 << 20)))
+                      .when(F.col("__hot"), F.pmod(row_hash, F.lit(buckets)))
                       .otherwise(F.lit(0)).cast("int"))
           .drop("__hot"))
     ds = (d.join(hot_r, kr, "left")

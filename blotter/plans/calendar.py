@@ -27,19 +27,17 @@ def top_months_per_year(enriched: DataFrame, n: int = 3) -> DataFrame:
 
 
 TOP_MONTHS_SQL = """
-SELECT year, month, incident_count, month_rank
-FROM (
-  SELECT year, month, incident_count,
-         RANK() OVER (PARTITION BY year ORDER BY incident_count DESC) AS month_rank
-  FROM (
-    SELECT year(date_occurred) AS year, month(date_occurred) AS month,
-           COUNT(*) AS incident_count
-    FROM {view}
-    GROUP BY year(date_occurred), month(date_occurred)
-  ) AS monthly
-) AS ranked
-WHERE month_rank <= :n
-ORDER BY year ASC NULLS FIRST, month_rank, month
+WITH months AS (
+  SELECT trunc(date_occurred, 'MM') AS first_day, count(*) AS incident_count
+  FROM {view}
+  GROUP BY ALL
+), busier AS (
+  SELECT year(first_day) AS year, month(first_day) AS month, incident_count,
+         rank() OVER within_year AS month_rank
+  FROM months
+  WINDOW within_year AS (PARTITION BY year(first_day) ORDER BY incident_count DESC)
+)
+SELECT * FROM busier WHERE month_rank <= :n ORDER BY year NULLS FIRST, month_rank, month
 """
 
 

@@ -2,9 +2,8 @@
 
 The responsible station of a report is the one whose precinct equals the
 report's area.  The stations table has one row per area (21 in total); it
-is broadcast only after a row-count check, and the nearest-station search
-ships the checked station list to a vectorized kernel, so every report is
-compared with each station inside one batch computation, without a join.
+is broadcast only after a row-count check.  The nearest-station search sends it
+to a vectorized kernel that compares whole batches of reports, without a join.
 """
 
 from __future__ import annotations
@@ -100,38 +99,40 @@ def station_distance_by_area_offense_part(reports: DataFrame, stations: DataFram
             .orderBy("area", F.col("offense_part").asc_nulls_first()))
 
 
-def station_list(stations: DataFrame, max_rows: int = MAX_STATIONS) -> list:
-    """The stations as (precinct, lat, lon) tuples, refusing more than
-    ``max_rows`` so the list embedded in a plan stays small."""
-    rows = stations.select("precinct", "station_lat", "station_lon").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} stations; use a spatial join instead")
-    return [(r["precinct"], r["station_lat"], r["station_lon"]) for r in rows]
+def nearest_station_udf(stations: pd.DataFrame, chunk: int = 256,
+                        radius_km: float = EARTH_RADIUS_KM):
+    """A vectorized UDF (lat, lon, area) -> struct(nearest_precinct, nearest_km,
+    own_km) over ``precinct``, ``station_lat`` and ``station_lon``.
 
+    A batch of reports meets the stations in chunks and keeps the least
+    distance so far, so memory does not grow with the stations.  Stations are
+    taken by precinct: an exact tie goes to the smaller one.  The own
+    station's distance is read from the same numbers."""
+    ordered = stations.sort_values("precinct")
+    precincts = ordered["precinct"].to_numpy(dtype="int64")
+    s_lat = np.radians(ordered["station_lat"].to_numpy(dtype="float64"))
+    s_lon = np.radians(ordered["station_lon"].to_numpy(dtype="float64"))
 
-def nearest_station_udf(stations_list, radius_km: float = EARTH_RADIUS_KM):
-    """A vectorized UDF (lat, lon) -> struct(nearest_precinct, nearest_km).
-
-    Each Arrow batch of reports becomes a reports x stations distance matrix
-    in numpy, reduced by argmin.  Stations are ordered by precinct, so an
-    exact tie goes to the smaller precinct.  The closure holds only the
-    checked station arrays and needs no import of this package on workers.
-    """
-    ordered = sorted(stations_list)
-    precincts = np.array([p for p, _, _ in ordered], dtype="int32")
-    s_lat = np.radians(np.array([la for _, la, _ in ordered], dtype="float64"))
-    s_lon = np.radians(np.array([lo for _, _, lo in ordered], dtype="float64"))
-
-    @F.pandas_udf("nearest_precinct int, nearest_km double")
-    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("nearest_precinct int, nearest_km double, own_km double")
+    def nearest(lat: pd.Series, lon: pd.Series, area: pd.Series) -> pd.DataFrame:
         p1 = np.radians(lat.to_numpy(dtype="float64"))[:, None]
         l1 = np.radians(lon.to_numpy(dtype="float64"))[:, None]
-        a = (np.sin((s_lat - p1) / 2) ** 2
-             + np.cos(p1) * np.cos(s_lat) * np.sin((s_lon - l1) / 2) ** 2)
-        km = 2.0 * radius_km * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
-        i = km.argmin(axis=1)
-        return pd.DataFrame({"nearest_precinct": precincts[i],
-                             "nearest_km": km[np.arange(len(i)), i]})
+        own_area = area.fillna(-1).to_numpy(dtype="int64")[:, None]
+        best, own = np.full(len(lat), np.inf), np.full(len(lat), np.inf)
+        which = np.zeros(len(lat), dtype="int64")
+        for at in range(0, len(precincts), chunk):
+            part = slice(at, at + chunk)
+            a = (np.sin((s_lat[part] - p1) / 2) ** 2
+                 + np.cos(p1) * np.cos(s_lat[part]) * np.sin((s_lon[part] - l1) / 2) ** 2)
+            km = 2.0 * radius_km * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+            least = km.min(axis=1)
+            which = np.where(least < best, precincts[part][km.argmin(axis=1)], which)
+            best = np.minimum(best, least)
+            own = np.minimum(own, np.where(precincts[part] == own_area, km, np.inf).min(axis=1))
+        known = pd.Series(which, dtype="Int32").where(np.isfinite(best))
+        return pd.DataFrame({"nearest_precinct": known,
+                             "nearest_km": np.where(np.isfinite(best), best, np.nan),
+                             "own_km": np.where(np.isfinite(own), own, np.nan)})
 
     return nearest
 
@@ -141,22 +142,12 @@ def nearest_station_distance(reports: DataFrame, stations: DataFrame) -> DataFra
     precinct) and its distance, the distance to the own area's station
     (null without one) and whether the own station is the nearest.
 
-    The nearest search is an Arrow-batched numpy kernel over the checked
-    station list (see ``nearest_station_udf``); the own station's distance
-    is a JVM expression over a precinct -> coordinates map.  No report is
-    paired with stations through a join."""
-    st = station_list(stations)
-    if not st:
-        raise ValueError("no stations")
-    located = reports.where(is_located("lat", "lon")).select("incident_id", "area", "lat", "lon")
-    own_lat = F.create_map(*[x for p, la, _ in st for x in (F.lit(p), F.lit(float(la)))])
-    own_lon = F.create_map(*[x for p, _, lo in st for x in (F.lit(p), F.lit(float(lo)))])
-    found = located.select(
-        "incident_id", "area",
-        nearest_station_udf(st)("lat", "lon").alias("n"),
-        haversine_km("lat", "lon", own_lat[F.col("area")], own_lon[F.col("area")]).alias("own_km"))
+    The stations, one row per area, go to every worker; no report is paired
+    with stations through a join."""
+    known = stations.select("precinct", "station_lat", "station_lon").toPandas()
+    found = reports.where(is_located("lat", "lon")).select(
+        "incident_id", "area", nearest_station_udf(known)("lat", "lon", "area").alias("n"))
     return found.select(
-        "incident_id", "area", F.col("n.nearest_precinct").alias("nearest_precinct"),
-        F.col("n.nearest_km").alias("nearest_km"), "own_km",
+        "incident_id", "area", "n.nearest_precinct", "n.nearest_km", "n.own_km",
         F.coalesce(F.col("n.nearest_precinct") == F.col("area"), F.lit(False))
         .alias("own_is_nearest"))

@@ -15,13 +15,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter import schemas
 from blotter.functions import parse_report_date, zip_as_int
 from blotter.operators import lookup_join, union_by_name
-from blotter.sources.store import save_table
+from blotter.sources.store import save_once, save_table
 
 YEAR_PARTITION = "occurred_year"
+DELIVERY_PARTITION = "delivery"
 
 
 def union_extracts(*extracts: DataFrame) -> DataFrame:
@@ -58,16 +60,36 @@ def enrich_incidents(older: DataFrame, newer: DataFrame, geocodes: DataFrame,
     return enriched.select(*schemas.ENRICHED_COLUMNS)
 
 
-def save_enriched(enriched: DataFrame, path: str, mode: str = "error") -> str:
-    """Save as Parquet partitioned by year of occurrence.  ``mode="error"``
-    fails when the table exists; ``"overwrite"`` replaces it."""
-    out = enriched.withColumn(YEAR_PARTITION, F.year("date_occurred"))
-    return save_table(out, path, mode, "parquet", partition_by=[YEAR_PARTITION])
+def with_year(enriched: DataFrame) -> DataFrame:
+    """Add the year partition and gather each year's rows in few tasks, large
+    years in several, so that a save writes few files a year."""
+    return (enriched.withColumn(YEAR_PARTITION, F.year("date_occurred"))
+            .hint("rebalance", YEAR_PARTITION))
 
 
-def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    """The saved enriched table, its 31 columns plus the year partition."""
-    return spark.read.parquet(path)
+def save_enriched(enriched: DataFrame, path: str, mode: str = "error") -> str:
+    """Save as Parquet partitioned by delivery and year of occurrence; later
+    deliveries add folders of their own (``append_enriched``).
+    ``mode="error"`` fails when the table exists; ``"overwrite"`` replaces it
+    with all its deliveries."""
+    out = with_year(enriched).withColumn(DELIVERY_PARTITION, F.lit("batch"))
+    return save_table(out, path, mode, partition_by=[DELIVERY_PARTITION, YEAR_PARTITION])
+
+
+def append_enriched(enriched: DataFrame, path: str, delivery: str) -> str:
+    """Add a delivery to the saved table once; repeating it changes nothing."""
+    return save_once(with_year(enriched), f"{path.rstrip('/')}/{DELIVERY_PARTITION}={delivery}",
+                     partition_by=[YEAR_PARTITION])
+
+
+def read_enriched(spark: SparkSession, path: str, deliveries: str = "%") -> DataFrame:
+    """The saved enriched table, its 31 columns plus the year partition.
+    ``deliveries`` is a LIKE pattern of the deliveries to read."""
+    schema = T.StructType([*schemas.ENRICHED_SCHEMA.fields,
+                           T.StructField(DELIVERY_PARTITION, T.StringType()),
+                           T.StructField(YEAR_PARTITION, T.IntegerType())])
+    return (spark.read.schema(schema).parquet(path)
+            .where(F.col(DELIVERY_PARTITION).like(deliveries)).drop(DELIVERY_PARTITION))
 
 
 def in_year(enriched: DataFrame, year: int) -> DataFrame:

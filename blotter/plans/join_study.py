@@ -77,6 +77,6 @@ def physical_plans(runs: dict, mode: str = "formatted") -> dict:
     for key, df in runs.items():
         buf = io.StringIO()
         with contextlib.redirect_stdout(buf):
-            df.explain(mode)
+            _signature(df, *key).explain(mode)
         plans[key] = buf.getvalue()
     return plans

@@ -65,56 +65,60 @@ def fingerprint(spark: SparkSession, paths, *extra) -> str:
     return h.hexdigest()[:16]
 
 
+def table_ready(spark: SparkSession, path: str) -> bool:
+    """Whether a completely written table lies at ``path``."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def save_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parquet",
                partition_by=None, **options) -> str:
     """Save ``df`` as a folder of part files.
 
-    ``mode="error"`` fails when ``path`` exists.  The data is written to a
-    new staging folder beside ``path`` and renamed into place when complete.
-    ``mode="overwrite"`` replaces the folder (Spark's overwrite: the old files
-    go, nothing is appended); rerunning after a stop leaves one complete copy.
+    The data is first written to a staging folder beside ``path``, so a job
+    stopped while writing changes nothing there.  ``mode="error"`` fails when
+    ``path`` exists.  ``mode="overwrite"`` then puts the new table in the old
+    one's place; the old one stays beside it as ``.<name>.replaced-<id>``
+    until its owner deletes it.
     """
+    if mode not in ("error", "overwrite"):
+        raise ValueError(f"unknown save mode {mode!r}; use 'error' or 'overwrite'")
     spark = df.sparkSession
-    if mode in ("error", "errorifexists"):
-        if path_exists(spark, path):
-            raise FileExistsError(f"table already exists: {path}")
-        parent, name = _split(path)
-        staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
-        w = df.write.format(fmt).mode("errorifexists").options(**options)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.save(staging)
-        fs, target = _fs(spark, path)
-        _, src = _fs(spark, staging)
-        fs.mkdirs(target.getParent())
-        if not fs.rename(src, target):
-            fs.delete(src, True)
-            raise FileExistsError(f"table already exists: {path}")
-        return path
-    if mode == "overwrite":
-        w = df.write.format(fmt).mode("overwrite").options(**options)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.save(path)
-        return path
-    raise ValueError(f"unknown save mode {mode!r}; use 'error' or 'overwrite'")
+    if mode == "error" and path_exists(spark, path):
+        raise FileExistsError(f"table already exists: {path}")
+    parent, name = _split(path)
+    run = uuid.uuid4().hex
+    staging = f"{parent}/.{name}.staging-{run}"
+    w = df.write.format(fmt).mode("errorifexists").options(**options)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(staging)
+    fs, target = _fs(spark, path)
+    _, new = _fs(spark, staging)
+    if mode == "overwrite" and fs.exists(target):
+        fs.rename(target, _fs(spark, f"{parent}/.{name}.replaced-{run}")[1])
+    # a folder renamed onto an existing one lands inside it: another writer was first
+    moved = not fs.exists(target) and fs.rename(new, target)
+    _, inside = _fs(spark, f"{path.rstrip('/')}/.{name}.staging-{run}")
+    if not moved or fs.exists(inside):
+        fs.delete(inside if moved else new, True)
+        raise FileExistsError(f"table already exists: {path}")
+    return path
 
 
 def derived_table_path(spark: SparkSession, kind: str, key: str) -> str:
     return f"{shared_dir(spark)}/{APP_FOLDER}/{kind}/{key}"
 
 
-def save_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
-    """Save ``df`` at ``path`` unless a complete copy is already there.  Two
-    concurrent writers both finish; the first rename wins and the other's
-    staging folder is removed, so exactly one copy remains."""
+def save_once(df: DataFrame, path: str, partition_by=None) -> str:
+    """Save ``df`` at ``path`` unless a complete copy is already there.  Of two
+    concurrent writers the first to finish wins."""
     spark = df.sparkSession
-    if path_exists(spark, path):
-        return path
-    try:
-        save_table(df, path, "error", fmt, partition_by)
-    except FileExistsError:
-        pass
+    if not table_ready(spark, path):
+        try:
+            save_table(df, path, "error", partition_by=partition_by)
+        except FileExistsError:
+            if not table_ready(spark, path):
+                raise
     return path
 
 

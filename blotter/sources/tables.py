@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter import schemas
+from blotter.sources.store import fingerprint, path_exists
 
 
 def trim_column_names(df: DataFrame) -> DataFrame:
@@ -72,6 +73,7 @@ class InputTables:
     incomes: DataFrame
     stations: DataFrame
     paths: tuple
+    fmt: str = "parquet"
 
     def extract(self, name: str) -> DataFrame:
         return {schemas.OLDER_EXTRACT: self.older, schemas.NEWER_EXTRACT: self.newer}[name]
@@ -93,13 +95,22 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
 _READ_CACHE: dict = {}
 
 
-def read_inputs(spark: SparkSession, folder: str, fmt: str = "parquet") -> InputTables:
-    """Read the five tables stored as ``<folder>/<name>.<fmt>``.
+def delivery_format(spark: SparkSession, folder: str) -> str:
+    """``csv`` when the older extract lies in ``folder`` as CSV only."""
+    first = schemas.INPUT_TABLES[0]
+    only_csv = (not path_exists(spark, table_path(folder, first))
+                and path_exists(spark, table_path(folder, first, "csv")))
+    return "csv" if only_csv else "parquet"
+
+
+def read_inputs(spark: SparkSession, folder: str, fmt: str | None = None) -> InputTables:
+    """Read the five tables stored as ``<folder>/<name>.<fmt>``; without
+    ``fmt``, Parquet or else CSV, whichever the folder holds.
 
     The lazy DataFrames are reused within a session while the files' sizes
     and modification times stay the same, so repeated jobs on one folder do
     not resolve the same files again."""
-    from blotter.sources.store import fingerprint
+    fmt = fmt or delivery_format(spark, folder)
     paths = [table_path(folder, name, fmt) for name in schemas.INPUT_TABLES]
     key = (spark.sparkContext.applicationId, id(spark), folder, fmt, fingerprint(spark, paths))
     cached = _READ_CACHE.get(key)
@@ -126,4 +137,5 @@ def _read_inputs(spark: SparkSession, folder: str, fmt: str) -> InputTables:
         incomes=dfs[schemas.INCOMES],
         stations=dfs[schemas.STATIONS],
         paths=tuple(paths),
+        fmt=fmt,
     )

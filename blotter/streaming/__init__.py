@@ -9,11 +9,12 @@ from blotter.streaming.feeds import (
     monthly_counts,
     report_stream,
     run_until_caught_up,
+    session_with_disk_state,
     street_day_parts,
 )
 
 __all__ = [
     "daily_counts_with_lateness_limit", "distinct_reports", "enrich_new_reports",
     "firearm_distance_by_division", "latest_result", "monthly_counts", "report_stream",
-    "run_until_caught_up", "street_day_parts",
+    "run_until_caught_up", "session_with_disk_state", "street_day_parts",
 ]

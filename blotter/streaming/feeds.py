@@ -27,8 +27,11 @@ from blotter.functions import (
 )
 from blotter.operators.joins import bounded_broadcast
 from blotter.plans.distances import MAX_STATIONS
-from blotter.plans.enrich import YEAR_PARTITION, attach_income, attach_zip, type_dates
-from blotter.sources.store import is_file, list_subfolders, path_exists, save_table
+from blotter.plans.enrich import append_enriched, attach_income, attach_zip, type_dates
+from blotter.sources.store import is_file, list_subfolders, save_once
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def report_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -60,13 +63,7 @@ def _save_result(path: str):
     """Save each batch's complete result once, as ``batch_id=<n>``; a batch
     replayed after a stop finds its folder complete and is skipped."""
     def write(batch: DataFrame, batch_id: int):
-        target = f"{path.rstrip('/')}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, target):
-            return
-        try:
-            save_table(batch, target, "error")
-        except FileExistsError:
-            pass
+        save_once(batch, f"{path.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
@@ -85,28 +82,18 @@ def latest_result(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def enrich_new_reports(reports: DataFrame, geocodes: DataFrame, incomes: DataFrame,
-                       table_path: str, checkpoint: str):
-    """Enrich arriving reports exactly as the batch ingest does and add them
-    to the enriched table at ``table_path``.
+                       table_path: str, checkpoint: str, feed: str = "feed"):
+    """Enrich arriving reports exactly as the batch ingest does and append
+    them to the saved enriched table at ``table_path``.
 
     Each micro-batch is enriched as a static DataFrame, so the lookups get
     the same size-checked broadcast, hot-key salting and adaptive execution
-    as the batch ingest.  A batch is saved as ``batch_id=<n>`` (partitioned
-    by year inside) with a save that never leaves partial folders; a batch
-    replayed after a stop finds its folder complete and is skipped, so no
+    as the batch ingest.  It becomes the table's delivery ``<feed>-<n>``,
+    saved once and whole, so a batch replayed after a stop is skipped and no
     row is lost or written twice."""
     def write_batch(batch: DataFrame, batch_id: int):
-        path = f"{table_path.rstrip('/')}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, path):
-            return
-        typed = type_dates(batch)
-        enriched = attach_income(attach_zip(typed, geocodes), incomes) \
-            .select(*schemas.ENRICHED_COLUMNS) \
-            .withColumn(YEAR_PARTITION, F.year("date_occurred"))
-        try:
-            save_table(enriched, path, "error", partition_by=[YEAR_PARTITION])
-        except FileExistsError:
-            pass
+        enriched = attach_income(attach_zip(type_dates(batch), geocodes), incomes)
+        append_enriched(enriched.select(*schemas.ENRICHED_COLUMNS), table_path, f"{feed}-{batch_id}")
 
     return run_until_caught_up(reports.writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -145,11 +132,22 @@ def firearm_distance_by_division(reports: DataFrame, stations: DataFrame, result
     return _complete(out, result_path, checkpoint)
 
 
+def session_with_disk_state(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` whose streams keep their state in RocksDB."""
+    beside = spark.newSession()
+    beside.conf.set(STATE_STORE, ROCKSDB)
+    return beside
+
+
 def distinct_reports(reports: DataFrame, table_path: str, checkpoint: str):
     """Pass each distinct report row on once, across restarts, appending it
-    to the table at ``table_path``."""
+    to the table at ``table_path``.
+
+    The state holds 16 bytes per distinct row for good, so the session must
+    keep streaming state on disk (see ``session_with_disk_state``)."""
+    if reports.sparkSession.conf.get(STATE_STORE) != ROCKSDB:
+        raise RuntimeError(f"set {STATE_STORE} to {ROCKSDB}: this stream's state outgrows memory")
     cols = reports.columns
-    # the de-duplication state keeps 16 bytes per distinct row
     out = (reports.withColumn("__fp", row_fingerprint(*cols))
            .dropDuplicates(["__fp"]).select(*cols))
     writer = out.writeStream.format("parquet").outputMode("append").option("path", table_path)

@@ -1,11 +1,13 @@
 """Laws between analyses, approximate results against exact ones, and the
 plans the join strategies produce."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from blotter import jobs
-from blotter.plans import join_study, python_forms
+from blotter.plans import current, distances, join_study, python_forms, quality
 from blotter.plans.day_parts import with_day_part
 from blotter.sources import read_inputs
 from tests.conftest import data_dir
@@ -67,7 +69,7 @@ def test_audit_laws(spark, folder):
 
 def test_nearest_is_never_farther_than_own(spark, folder):
     df = jobs.nearest_station_distance(spark, folder)
-    bad = df.where(F.col("own_km").isNotNull() & (F.col("nearest_km") > F.col("own_km") + 1e-9))
+    bad = df.where(F.col("own_km").isNotNull() & (F.col("nearest_km") > F.col("own_km")))
     assert bad.count() == 0
     assert df.count() == jobs._reports(spark, folder).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("lat") != 0)
@@ -209,3 +211,47 @@ def test_delay_quantiles_by_offense_rank_error(spark, folder):
             lo = sum(1 for y in v if y < x)
             hi = sum(1 for y in v if y <= x)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n + 1
+
+
+def test_nearest_among_many_made_up_stations(spark):
+    """More stations than fit one chunk, on a fine made-up grid."""
+    stations = spark.range(12_000).select(
+        F.col("id").cast("int").alias("precinct"),
+        (33 + F.col("id") % 120 / 50).alias("station_lat"),
+        (-119 + F.floor(F.col("id") / 120) / 50).alias("station_lon"))
+    reports = stations.where("precinct % 97 = 0").select(
+        F.col("precinct").cast("long").alias("incident_id"), (F.col("precinct") + 1).alias("area"),
+        (F.col("station_lat") + 0.001).alias("lat"), F.col("station_lon").alias("lon"))
+    got = distances.nearest_station_distance(reports, stations).collect()
+    assert len(got) == 124
+    assert all(r["nearest_precinct"] == r["incident_id"] and r["nearest_km"] < r["own_km"] for r in got)
+    none = distances.nearest_station_distance(reports, stations.limit(0)).first()
+    assert (none["nearest_precinct"], none["nearest_km"], none["own_km"]) == (None, None, None)
+
+
+def test_a_new_delivery_replaces_saved_reports(spark, scratch_dir):
+    # made-up reports; the second delivery lowers a status and leaves one id out
+    columns = ("incident_id long, status string, status_desc string, area int, date_reported string")
+    none = spark.createDataFrame([], columns)
+
+    def deliver(rows, key):
+        versions = quality.report_versions(none, spark.createDataFrame(
+            [(i, s, "", 1, None) for i, s in rows], columns))
+        got = current.upsert_current(spark, f"{scratch_dir}/current", versions, key)
+        return sorted((r["incident_id"], r["status"]) for r in got.collect())
+
+    assert deliver([(1, "IC"), (1, "AA"), (2, "IC")], "a") == [(1, "IC"), (2, "IC")]
+    for _ in range(2):
+        assert deliver([(1, "AO"), (3, "IC")], "b") == [(1, "AO"), (3, "IC")]
+    assert sorted(n for n in os.listdir(f"{scratch_dir}/current")) == ["v=000001-a", "v=000002-b"]
+    assert current.read_current(spark, f"{scratch_dir}/current").count() == 3
+
+
+def test_audits_read_each_extract_once(spark, folder):
+    def scans(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    t = read_inputs(spark, folder)
+    assert scans(quality.bad_date_entries({"a": t.older, "b": t.newer})) == 2
+    saved = jobs.enriched_table(spark, folder)
+    assert scans(quality.enrichment_audit(t.older, t.newer, t.geocodes, saved)) == 4

@@ -49,7 +49,8 @@ def test_union_by_name_fills_missing(spark):
 
 def test_salted_join_equals_plain_join(spark):
     # one hot key holds most of the fact rows; the lookup repeats a key
-    facts = spark.createDataFrame([(i, 1.0 if i % 3 else float(i % 7), 2.0) for i in range(3000)],
+    facts = spark.createDataFrame([(i, 1.0 if i % 3 else float(i % 7), 2.0) for i in range(3000)]
+                                  + [(i, None, 2.0) for i in range(3000, 4000)],
                                   "id long, lat double, lon double")
     dim = spark.createDataFrame([(1.0, 2.0, "z1"), (1.0, 2.0, "z1b"), (3.0, 2.0, "z3"),
                                  (None, 2.0, "zn")], "lat double, lon double, zip string")
@@ -57,7 +58,7 @@ def test_salted_join_equals_plain_join(spark):
     salted = lookup_join(facts, dim, ["lat", "lon"], max_broadcast_rows=1, salt_buckets=8)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
     lats = [1.0 if i % 3 else float(i % 7) for i in range(3000)]
-    assert plain.count() == sum(2 if x == 1.0 else 1 for x in lats)
+    assert plain.count() == 1000 + sum(2 if x == 1.0 else 1 for x in lats)
     assert [tuple(r) for r in hot_keys(facts.select(F.col("lat").alias("k")), ["k"],
                                        fraction=1.0, min_share=0.2).collect()] == [(1.0,)]
 

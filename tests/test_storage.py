@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from blotter import schemas
+from blotter import jobs, schemas
 from blotter.sources import read_csv_table, read_table, save_table, write_csv_table
-from blotter.sources.store import path_exists
+from blotter.sources.store import path_exists, table_ready
 
 
 def test_save_modes(spark, scratch_dir):
@@ -111,3 +111,15 @@ def test_drifted_csv_delivery_enriches_like_parquet(spark, scratch_dir):
     assert from_csv.schema == from_parquet.schema
     assert from_csv.count() == from_parquet.count()
     assert from_csv.exceptAll(from_parquet).count() == 0
+
+    assert jobs.enrich_incidents(spark, folder).count() == from_csv.count()
+
+
+def test_a_stopped_overwrite_leaves_the_old_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    save_table(spark.range(7), path)
+    fails = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stop")))
+                                    .otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        save_table(fails, path, "overwrite")
+    assert spark.read.parquet(path).count() == 7 and table_ready(spark, path)

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from blotter import schemas, streaming
-from blotter.plans import calendar
+from blotter import jobs, schemas, streaming
+from blotter.plans import calendar, enrich
 from blotter.sources import read_inputs
 from tests.conftest import data_dir
 
@@ -52,6 +52,9 @@ def test_distinct_reports_across_restarts(spark, scratch_dir, newer):
     feed, out, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "out", "ckpt"))
     for upto in (1, 2, 4):
         deliver(feed, newer, 4, upto)
+        beside = streaming.session_with_disk_state(spark)
+        streaming.distinct_reports(streaming.report_stream(beside, feed), out, ckpt)
+    with pytest.raises(RuntimeError, match="RocksDB"):
         streaming.distinct_reports(streaming.report_stream(spark, feed), out, ckpt)
     got = spark.read.parquet(out)
     reports = read_inputs(spark, data_dir("odd")).newer
@@ -89,15 +92,29 @@ def test_lateness_limit_drops_rows_after_their_day_closed(spark, scratch_dir, zo
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_enrich_stream_resumes_and_matches_batch_enrichment(spark, scratch_dir, newer):
-    from blotter.plans import enrich
-    feed, out, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "out", "ckpt"))
+def test_stream_appends_to_the_saved_enriched_table(spark, scratch_dir, newer):
+    """The older extract saved by batch and the newer one streamed into the
+    same table, with a stop midway, make the batch ingest's table."""
+    feed, table, ckpt = (os.path.join(scratch_dir, p) for p in ("feed", "table", "ckpt"))
     t = read_inputs(spark, data_dir("odd"))
+    enrich.save_enriched(
+        enrich.enrich_incidents(t.older, t.newer.limit(0), t.geocodes, t.incomes), table)
     for upto in (1, 3, 3):
         deliver(feed, newer, 3, upto)
         streaming.enrich_new_reports(streaming.report_stream(spark, feed), t.geocodes, t.incomes,
-                                     out, ckpt)
-    got = spark.read.parquet(out).select(*schemas.ENRICHED_COLUMNS)
-    want = enrich.enrich_incidents(t.newer.where(F.lit(False)), t.newer, t.geocodes, t.incomes)
+                                     table, ckpt)
+    got = enrich.read_enriched(spark, table).select(*schemas.ENRICHED_COLUMNS)
+    want = enrich.enrich_incidents(t.older, t.newer, t.geocodes, t.incomes)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_replaced_feed_file_is_read_anew(spark, scratch_dir, newer):
+    for name in schemas.INPUT_TABLES:
+        pq.write_table(pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet")),
+                       os.path.join(scratch_dir, f"{name}.parquet"))
+    path = os.path.join(scratch_dir, f"{schemas.NEWER_EXTRACT}.parquet")
+    for rows in (100, newer.num_rows):
+        pq.write_table(newer.slice(0, rows), path)
+        counted = jobs.streaming_monthly_counts(spark, scratch_dir).agg(F.sum("report_count"))
+        assert counted.first()[0] == rows
