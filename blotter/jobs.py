@@ -27,6 +27,7 @@ from blotter.plans import (
     python_forms,
     quality,
     reports,
+    staffing,
 )
 from blotter import streaming
 from blotter.sources import read_inputs
@@ -354,6 +355,22 @@ def approx_distinct_locations_per_area(spark: SparkSession, folder: str) -> Data
     return reports.approx_distinct_locations_per_area(_reports(spark, folder))
 
 
+def firearm_share_by_income_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Firearm share of the enriched rows per year and income decile of their ZIP codes."""
+    return income.firearm_share_by_income_band(enriched_table(spark, folder))
+
+
+def area_period_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents of the last four weeks and the year to date against the periods before, per area
+    and offense, with totals."""
+    return staffing.area_period_report(_reports(spark, folder))
+
+
+def area_report_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly reports per area, forecast for the last complete year, to compare, and the next."""
+    return staffing.area_report_forecast(_reports(spark, folder))
+
+
 # --- data quality -----------------------------------------------------------
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,14 +39,14 @@ def _as_col(c) -> Column:
 
 def hot_keys(facts: DataFrame, keys: list[str], fraction: float = 0.01,
              min_share: float = 0.001, seed: int = 17) -> DataFrame:
-    """Keys holding at least ``min_share`` of a sample of the fact rows: at
+    """Keys without nulls holding at least ``min_share`` of a sample of the fact rows: at
     most ``1 / min_share`` keys, so safe to broadcast."""
     sample = facts.select(*keys).sample(fraction=fraction, seed=seed)
     per_key = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = sample.agg(F.count(F.lit(1))).scalar()
     return (per_key
             .where(F.col("_n") >= F.greatest(F.lit(2), total * F.lit(min_share)))
-            .select(*keys))
+            .dropna(subset=keys).select(*keys))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, left_on, right_on=None, how: str = "left",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import jobs
-from blotter.plans import current, distances, join_study, python_forms, quality
+from blotter.plans import current, distances, join_study, python_forms, quality, staffing
 from blotter.plans.day_parts import with_day_part
 from blotter.sources import read_inputs
 from tests.conftest import data_dir
@@ -255,3 +255,23 @@ def test_audits_read_each_extract_once(spark, folder):
     assert scans(quality.bad_date_entries({"a": t.older, "b": t.newer})) == 2
     saved = jobs.enriched_table(spark, folder)
     assert scans(quality.enrichment_audit(t.older, t.newer, t.geocodes, saved)) == 4
+
+
+def test_forecast_beats_last_year(spark):
+    """Held-out months are closer to the forecast than to the year before."""
+    for name in ("sf0.001", "odd", "sf0.01"):
+        rows = jobs.area_report_forecast(spark, data_dir(name)).collect()
+        per_area = {}
+        for r in rows:
+            per_area.setdefault(r["area"], []).append(r)
+        assert all(len(v) == 24 and sum(r["actual_count"] is None for r in v) == 12
+                   for v in per_area.values())
+        t = read_inputs(spark, data_dir(name))
+        counts = {(r["area"], r["month"]): r["n"] for r in staffing.monthly_area_counts(
+            t.older.unionByName(t.newer)).collect()}
+        held = [r for r in rows if r["actual_count"] is not None]
+        ours = sum((r["forecast_count"] - r["actual_count"]) ** 2 for r in held)
+        naive = sum((counts[r["area"], r["month"].replace(year=r["month"].year - 1)]
+                     - r["actual_count"]) ** 2 for r in held)
+        print(name, ours, naive)
+        assert ours < naive
