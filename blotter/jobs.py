@@ -24,20 +24,23 @@ from blotter.plans import (
     export,
     income,
     join_study,
+    places,
     python_forms,
     quality,
     reports,
     staffing,
 )
 from blotter import streaming
-from blotter.sources import read_inputs
+from blotter.sources import read_inputs, read_table
 from blotter.sources.store import (
     derived_table_path,
     fingerprint,
     is_file,
+    path_exists,
     save_table,
     table_ready,
 )
+from blotter.sources.tables import delivery_format, table_path
 
 # Bump when the enriched table's layout or rules change, so old copies are
 # not reused.
@@ -108,6 +111,23 @@ def enriched_csv_export(spark: SparkSession, folder: str, mode: str = "reuse") -
     return export.reload_enriched_csv(spark, path)
 
 
+def refresh_enriched_table(spark: SparkSession, delivery: str, path: str, mode: str = "error") -> DataFrame:
+    """Ingest a delivery (a folder of tables, Parquet or CSV) and save its
+    enriched rows at ``path``: "error" fails if a table is there, "overwrite"
+    replaces it.  An extract that the delivery lacks adds no rows."""
+    fmt = delivery_format(spark, delivery)
+
+    def table(name: str) -> DataFrame:
+        at = table_path(delivery, name, fmt)
+        if name == schemas.NEWER_EXTRACT and not path_exists(spark, at):
+            return spark.createDataFrame([], schemas.SCHEMAS[name])
+        return read_table(spark, at, schemas.SCHEMAS[name], fmt, schemas.LEGACY_HEADERS_BY_TABLE[name])
+
+    enriched = enrich.enrich_incidents(*map(table, schemas.INPUT_TABLES[:4]))
+    enrich.save_enriched(enriched, path, mode)
+    return enrich.read_enriched(spark, path).select(*schemas.ENRICHED_COLUMNS)
+
+
 # --- when -------------------------------------------------------------------
 
 def top_months_per_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,6 +391,24 @@ def area_report_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return staffing.area_report_forecast(_reports(spark, folder))
 
 
+# --- places -----------------------------------------------------------------
+
+def crime_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of block locations around which reports are dense."""
+    return places.crime_hotspots(_reports(spark, folder))
+
+
+def near_repeat_burglaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Burglary pairs close in space and time against the number expected by chance."""
+    return places.near_repeat_burglaries(_reports(spark, folder))
+
+
+def zip_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP of the nearest geocoded block for each reported block without a plain one."""
+    t = read_inputs(spark, folder)
+    return places.zip_repair(_reports(spark, folder, t), t.geocodes)
+
+
 # --- data quality -----------------------------------------------------------
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     it to ``schema``.  CSV is read with a header and every column as text, so
     drifted headers are resolved by name and bad values become null."""
     if fmt == "csv":
-        opts = {"header": "true", "inferSchema": "false", "mode": "PERMISSIVE"}
+        opts = {"header": "true", "inferSchema": "false", "mode": "PERMISSIVE", "escape": '"'}
         opts.update(options)
         raw = spark.read.options(**opts).csv(path)
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import decontaminate, near_dups, packing, privacy, quality
-from blotter.llm.work_tables import WorkTables
+from blotter.sources.work_tables import WorkTables
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
