@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,21 +79,26 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 1
     with open(path, "rb") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                ids = np.append(encode(definition.value, text), np.uint32(end_id)).astype("<u4")
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):   # one text at a time
+                ids = np.append(encode(definition.value, text.as_py()), np.uint32(end_id)).astype("<u4")
                 for at in range(0, len(ids), max_length):
                     piece = ids[at:at + max_length]
-                    rows.append((doc_id, at, len(piece), len(ids), piece.tobytes()))
-                if len(rows) >= 4096:
-                    yield pd.DataFrame(rows, columns=PIECES.names)
+                    rows.append((doc_id.as_py(), at, len(piece), len(ids), piece.tobytes()))
+                if len(rows) >= 2048:
+                    yield _pieces(rows)
                     rows = []
-            yield pd.DataFrame(rows, columns=PIECES.names)
+            yield _pieces(rows)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+
+
+def _pieces(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 4 + [pa.binary()]
+    return pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                           names=PIECES.names)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
