@@ -151,12 +151,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     tables = WorkTables(docs.sparkSession)
     prints = tables.save(_fingerprints(docs, words), "fingerprints")
-    classes = tables.save(
-        prints.where("digest is not null and doc_id is not null").groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "classes")
+    alike = prints.where("digest is not null and doc_id is not null").groupBy("digest")
 
     # buckets that hold at least two classes
-    entries = classes.select("id", F.explode("bands").alias("bucket"))
+    entries = alike.agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")).select(
+        "id", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     buckets = tables.save(entries.join(sizes, "bucket"), "buckets")
 
@@ -187,7 +186,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spokes = (stars.join(first.toDF("a", "_own"), "a", "left").join(first.toDF("b", "_hub"), "b", "left")
               .select(F.col("b").alias("hub"), "a", "n", F.coalesce("_own", "a").alias("own"),
                       (F.coalesce("_own", "a") == F.coalesce("_hub", "b")).alias("joined"), "leading"))
-    spokes = tables.save(spokes, "spokes")
     apart = spokes.where("not joined")
     others = spokes.join(apart.select("hub").distinct(), "hub", "left_semi")
     x, y = (t.select("hub", *[F.col(c).alias(f"{c}_{side}") for c in ("a", "n", "own", "joined")],
@@ -206,10 +204,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     components = first.join(second, "component", "full").select(
         F.coalesce("id", "component").alias("id"), F.coalesce("_wider", "component").alias("component"))
 
-    of_class = classes.select("digest", "id").join(components, "id", "left").select(
+    of_class = alike.agg(F.min("doc_id").alias("id")).join(components, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("_component"))
     result = prints.drop("bands").join(of_class, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")).alias("component_id"))
-    tables.drop("buckets", "placed", "sets", "stars", "spokes")
+    tables.drop("buckets", "placed", "sets", "stars")
     return result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
