@@ -13,7 +13,8 @@ def connected_components(links: DataFrame, tables: WorkTables, name: str = "link
     links ``a``, ``b``.  Every round takes the least label among neighbours
     and then that label's own label, so rounds grow with the logarithm of a
     chain's length."""
-    edges = tables.save(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{name}_edges")
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = tables.save(links.select(F.inline(both_ways)).distinct(), f"{name}_edges")
     labels = tables.save(edges.groupBy(F.col("a").alias("id")).agg(
         F.least("a", F.min("b")).alias("component")), f"{name}_0")
     step = 0
