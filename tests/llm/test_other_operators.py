@@ -47,6 +47,7 @@ def test_attachments_leave_placeholders_references_and_token_counts(spark):
 
 # --- main text of pages
 
+# a made-up page with everything around its article that pages tend to have
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>
 <header><a href="/">Home</a></header><nav><ul><li><a href=x>One</a><li><a href=y>Two</a></ul></nav>
 <div class="cookie-notice">We use cookies on this site to count visits.</div>
