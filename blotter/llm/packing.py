@@ -140,5 +140,4 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096,
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), capacity)
         return group.assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)[schema.names]
 
-    dealt = pieces.withColumn("_group", (F.rand(seed) * groups).cast("long"))
-    return dealt.groupBy("_group").applyInPandas(fit, schema)
+    return pieces.groupBy((F.rand(seed) * groups).cast("long")).applyInPandas(fit, schema)

@@ -72,7 +72,8 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, tie: lis
     Row counts of shards differ by one at most.  ``dimensions`` name numeric
     or text columns; null comes first.  Rows at the same place on the curve
     are ordered by ``tie``, so a hot value or group spreads over shards.  All
-    other columns are kept; an empty table stays empty.
+    other columns are kept, except earlier ones named ``shard`` or ``slot``; an
+    empty table stays empty.
     """
     numbers = _as_numbers(docs, dimensions)
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
@@ -85,23 +86,35 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, tie: lis
                  for i, x in enumerate(columns)]
         return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
 
+    # the row travels as one column, so its names cannot clash with those used here;
     # a saved table fixes which rows each sorted part holds before they are counted
     tables = WorkTables(docs.sparkSession)
-    order = ["_place", *[F.col(f"`{c}`") for c in tie]]
-    ranged = (docs.withColumn("_place", place(*numbers)).repartitionByRange(*order)
-              .sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    order = ["place", *[F.col(f"doc.`{c}`") for c in tie]]
+    ranged = (docs.select(F.struct("*").alias("doc"), place(*numbers).alias("place"))
+              .repartitionByRange(*order).sortWithinPartitions(*order)
+              .select("doc", F.spark_partition_id().alias("part"),
+                      F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("row")))
     ranged = tables.save(ranged, "along_the_curve")
-    sizes = ranged.groupBy("_part").count().orderBy("_part").collect()
+    sizes = ranged.groupBy("part").count().orderBy("part").collect()
     total = sum(n for _, n in sizes)
     before = np.concatenate(([0], np.cumsum([n for _, n in sizes]))).astype(int).tolist()
     starts = docs.sparkSession.createDataFrame(
-        [(part, start) for (part, _), start in zip(sizes, before)], "_part int, _before long")
-    rank = F.col("_before") + F.col("_row")
-    shard = F.expr(f"(_before + _row) * {shards} div {max(1, total)}")
+        [(part, start) for (part, _), start in zip(sizes, before)], "part int, before long")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (ranged.join(F.broadcast(starts), "_part")
-            .withColumn("shard", shard.cast("int"))
-            .withColumn("slot", rank - first)
-            .drop("_part", "_before", "_row", "_place"))
+    return (ranged.join(F.broadcast(starts), "part")
+            .select(F.col("doc").dropFields("shard", "slot").alias("doc"),
+                    (F.col("before") + F.col("row")).alias("rank"))
+            .withColumn("shard", F.expr(f"rank * {shards} div {max(1, total)}").cast("int"))
+            .select("doc.*", "shard", (F.col("rank") - first).alias("slot")))
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write shards as Parquet folders ``shard=<n>`` below ``path``, which must
+    not exist.
+
+    Every file holds one run of the curve, so its column statistics span a
+    small range of each dimension and readers skip it by any of them.  A large
+    shard is spread over several tasks and files.  An empty table has no folders.
+    """
+    (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+     .write.partitionBy("shard").parquet(path))

@@ -139,6 +139,31 @@ def test_shards_have_equal_counts_and_narrow_ranges(spark):
     assert len({r.shard for r in few}) == 3 and {r.slot for r in few} == {0}
 
 
+def test_shards_keep_columns_whose_names_clash(spark):
+    names = ["doc", "place", "part", "row", "before", "rank", "shard", "slot"]
+    df = spark.range(50).select("id", *[F.lit("mine").alias(n) for n in names])
+    out = sharding.hilbert_shards(df, ["id"], 5, ["id"])
+    assert out.columns == ["id", *names]
+    assert {tuple(r) for r in out.select(*names[:-2]).collect()} == {("mine",) * 6}
+    assert sorted(map(tuple, out.select("shard", "slot").collect())) == [
+        (shard, slot) for shard in range(5) for slot in range(10)]
+
+
+def test_written_files_hold_runs_of_the_curve(spark, scratch_dir):
+    df = spark.range(4000).select("id", (F.xxhash64("id") % 1000).alias("x"),
+                                  (F.crc32(F.col("id").cast("string")) % 1000).alias("y"))
+    sharded = sharding.hilbert_shards(df, ["x", "y"], 16, ["id"])
+    sharding.write_shards(sharded, f"{scratch_dir}/shards")
+    back = spark.read.parquet(f"{scratch_dir}/shards")
+    assert sorted(map(tuple, back.select(*sharded.columns).collect())) == sorted(map(tuple, sharded.collect()))
+    files = back.groupBy(F.input_file_name()).agg(
+        F.count_distinct("shard").alias("shards"), (F.max("x") - F.min("x")).alias("x"),
+        (F.max("y") - F.min("y")).alias("y")).collect()
+    assert {f.shards for f in files} == {1}
+    # x spans 2,000 values and y 1,000; a file covers about a quarter of each
+    assert np.median([f.x for f in files]) < 1000 and np.median([f.y for f in files]) < 500
+
+
 # --- fixity
 
 def test_audit_finds_exactly_the_damage(spark):

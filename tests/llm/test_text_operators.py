@@ -80,6 +80,14 @@ def test_packing_keeps_every_token_once(spark):
         assert at <= 256
 
 
+def test_packing_keeps_columns_whose_names_clash(spark):
+    pieces = spark.range(30).select((F.col("id") + 1).alias("length"), F.lit("mine").alias("_group"),
+                                    F.lit("mine").alias("key"), F.lit("mine").alias("offset"))
+    rows = packing.pack(pieces, 64, group_size=10).collect()
+    assert len(rows) == 30 and {(r["_group"], r.key) for r in rows} == {("mine", "mine")}
+    assert {type(r.offset) for r in rows} == {int}
+
+
 def test_first_fit_decreasing_is_first_fit():
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 101, 300)
