@@ -28,9 +28,12 @@ def area_period_report(reports: DataFrame) -> DataFrame:
         "year_to_date": year == last.year,
         "last_year_to_date": (year == last.year - 1) & within_year,
     }
-    counts = dated.where(year >= last.year - 1).cube("area", "offense_code").agg(
-        *[F.count_distinct(F.when(hit, F.col("incident_id"))).alias(name)
-          for name, hit in periods.items()])
+    # an incident counts once however many rows it has: first one row per incident and group
+    group, incident = ["area", "offense_code"], "incident_id"
+    seen = dated.where((year >= last.year - 1) & F.col(incident).isNotNull()).groupingSets(
+        [[*group, incident], ["area", incident], ["offense_code", incident], [incident]],
+        *group, incident).agg(*[F.bool_or(hit).alias(name) for name, hit in periods.items()])
+    counts = seen.groupBy(*group).agg(*[F.count_if(name).alias(name) for name in periods])
     now, before = F.col("year_to_date"), F.col("last_year_to_date")
     return (counts.where(F.greatest(*periods) > 0)
             .withColumn("ytd_change_pct", F.when(before > 0, 100.0 * (now - before) / before))
