@@ -12,7 +12,8 @@ are removed, the others replaced with a general term.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +31,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"\w+")
 
+#: So many hashes stand for the text around a value.
+CONTEXT_SIZE = 64
+
 SPANS = "kinds array<string>, starts array<long>, ends array<long>"
 
 
@@ -73,19 +77,40 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _evidence(text: str, spans: list, reach: int) -> list[tuple[str, str, str, str]]:
-    """(value, word, two of the word's neighbours) for words near a protected
-    value.  The value is no neighbour; beside it, the next word but one is."""
-    out = {}
+def _evidence(text: str, spans: list, reach: int) -> list[tuple[str, list[str], list[int]]]:
+    """(value, words near it, context) for each protected value of a text.  The
+    context stands for all word pairs within some lines of the value's first
+    place: their least hashes, which are all of them in a short text."""
+    near: dict[str, set[str]] = {}
+    contexts: dict[str, list[int]] = {}
     for kind, start, end in spans:
         value = f"{kind}:{text[start:end].lower()}"
-        left = _WORD.findall(text[max(0, start - 40 * reach):start].lower())[:-reach - 1:-1]
-        right = _WORD.findall(text[end:end + 40 * reach].lower())[:reach]
-        for words in (left, right):                # both from the value outwards
-            for i, word in enumerate(words):
-                near = words[i + 1:i + 2] + (words[i - 1:i] or words[i + 2:i + 3]) + ["", ""]
-                out.setdefault((value, word), near[:2])
-    return [(value, word, *near) for (value, word), near in out.items()]
+        left = _WORD.findall(text[max(0, start - 40 * reach):start].lower())
+        right = _WORD.findall(text[end:end + 40 * reach].lower())
+        near.setdefault(value, set()).update(left[-reach:], right[:reach])
+        if value not in contexts:
+            around = left + right
+            runs = set(map(" ".join, zip(around, around[1:]))) or around
+            hashes = {crc32(run.encode("utf-8", "replace")) for run in runs}
+            contexts[value] = sorted(hashes)[:CONTEXT_SIZE]
+    return [(value, list(words), contexts[value]) for value, words in near.items()]
+
+
+def independent(contexts: Iterable[Iterable[int]], enough: int) -> list[list[int]]:
+    """Up to ``enough`` contexts of which no two share half of their word pairs.
+    Copies of one text, even with changed details, count as one context."""
+    found: list[set[int]] = []
+    for context in contexts:
+        new = set(context)
+        for old in found:
+            joint = sorted(new | old)[:CONTEXT_SIZE]
+            if 2 * sum(h in new and h in old for h in joint) >= len(joint):
+                break
+        else:
+            found.append(new)
+            if len(found) == enough:
+                break
+    return [sorted(c) for c in found]
 
 
 def disclosing_words(docs: DataFrame, threshold: float = 0.6, min_contexts: int = 3,
@@ -93,32 +118,34 @@ def disclosing_words(docs: DataFrame, threshold: float = 0.6, min_contexts: int
     """Words that disclose a protected value: ``word``, ``disclosed`` (the
     largest share of a value's information that it gives away, up to 1).
 
-    Counts are over all documents.  On both sides a word needs at least
-    ``min_contexts`` different neighbours, and one for every two documents:
-    in copies of one text, even with changed details, a word keeps one of its
-    neighbours, so copies are no evidence.  Texts without protected values, null or empty, add to
-    the counts only.
+    Counts are over all documents.  A word must stand beside the value in at
+    least ``min_contexts`` texts that differ around it, so copies of one text
+    are no evidence, while a full name or another fixed phrase is.  More such
+    texts or copies never take evidence away.  Texts without protected values,
+    null or empty, add to the counts only.
     """
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [r for t in batch["text"] if t for s in [base_spans(t)] if s
                     for r in _evidence(t, s, reach)]
-            yield pd.DataFrame(rows, columns=["value", "word", "one", "other"])
+            yield pd.DataFrame(rows, columns=["value", "words", "context"])
 
+    tables = WorkTables(docs.sparkSession)
     texts = docs.select("text")
-    seen = (texts.mapInPandas(gather, "value string, word string, one string, other string")
-            .groupBy("value", "word").agg(F.count(F.lit(1)).alias("n_both"),
-                                          F.count_distinct("one").alias("n_one"),
-                                          F.count_distinct("other").alias("n_other")))
-    contexts = F.least("n_one", "n_other")
-    pairs = seen.where((contexts >= min_contexts) & (contexts * 2 > F.col("n_both")))
-    return _disclosure(texts, pairs, threshold)
+    seen = tables.save(texts.mapInPandas(
+        gather, "value string, words array<string>, context array<long>"), "seen")
+    beside = seen.select("value", F.explode("words").alias("word"), "context")
+    pairs = tables.save(beside.groupBy("value", "word").agg(F.count(F.lit(1)).alias("n_both"))
+                        .where(F.col("n_both") >= min_contexts), "pairs")
+    likely = tables.save(_disclosure(texts, pairs, threshold), "likely")
+    proven = _in_different_texts(beside.join(likely, ["value", "word"]), min_contexts)
+    words = tables.save(proven.groupBy("word").agg(F.max("disclosed").alias("disclosed")), "words")
+    tables.drop("seen", "pairs", "likely")
+    return words
 
 
 def _disclosure(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Keep the pairs whose word discloses its value, one row per word."""
-    tables = WorkTables(texts.sparkSession)
-    pairs = tables.save(pairs, "pairs")
+    """The pairs whose word discloses its value, with the share."""
     total = texts.count()
     in_docs = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)\W+")))
                             .alias("word"))
@@ -126,12 +153,31 @@ def _disclosure(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFra
     # a value is at least as frequent as any word beside it
     of_value = pairs.groupBy("value").agg(F.max("n_both").alias("n_value"))
     bits = F.log2(F.lit(float(total)) * F.col("n_both") / (F.col("n_word") * F.col("n_value")))
-    words = (pairs.join(of_value, "value").join(in_docs, "word")
+    return (pairs.join(of_value, "value").join(in_docs, "word")
             .withColumn("disclosed", F.least(F.lit(1.0), bits / F.log2(
                 F.lit(float(total) + 1) / F.col("n_value"))))
-            .where(F.col("disclosed") >= threshold)
-            .groupBy("word").agg(F.max("disclosed").alias("disclosed")))
-    return tables.save(words, "words")
+            .where(F.col("disclosed") >= threshold).select("value", "word", "disclosed"))
+
+
+def _in_different_texts(found: DataFrame, min_contexts: int) -> DataFrame:
+    """The pairs with enough independent contexts.  Each batch passes on no
+    more contexts of a pair than are needed, so a frequent value stays small."""
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(*pair, independent(contexts, min_contexts)) for pair, contexts in
+                    batch.groupby(["value", "word", "disclosed"])["context"]]
+            yield pd.DataFrame(rows, columns=["value", "word", "disclosed", "contexts"])
+
+    @F.pandas_udf("int")
+    def count(contexts: pd.Series) -> pd.Series:
+        return contexts.map(lambda some: len(independent(some, min_contexts))).astype("int32")
+
+    return (found.select("value", "word", "disclosed", "context")
+            .mapInPandas(thin, "value string, word string, disclosed double, "
+                               "contexts array<array<long>>")
+            .groupBy("value", "word", "disclosed")
+            .agg(F.flatten(F.collect_list("contexts")).alias("contexts"))
+            .where(count("contexts") >= min_contexts))
 
 
 def find_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, int, int]]:

@@ -258,3 +258,13 @@ def test_words_that_disclose_a_value_are_found_and_removed(spark):
         else:
             assert "@" not in r.t and "Zanzibar" not in r.t and "<email>" in r.t
     assert privacy.disclosing_words(docs.limit(0)).count() == 0
+
+
+def test_full_names_and_fixed_phrases_disclose_an_address(spark):
+    rng = random.Random(11)
+    # a made-up person and signature
+    texts = [prose(rng, 60, 300) for _ in range(200)]
+    texts += [f"{prose(rng, 30, 300)} by Jonna Smithers js@firm.example Acmea Corpo {prose(rng, 30, 300)}"
+              for _ in range(8)]
+    words = privacy.disclosing_words(make_docs(spark, texts))
+    assert {r.word for r in words.collect()} == {"by", "jonna", "smithers", "acmea", "corpo"}
