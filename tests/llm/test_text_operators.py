@@ -268,3 +268,14 @@ def test_full_names_and_fixed_phrases_disclose_an_address(spark):
               for _ in range(8)]
     words = privacy.disclosing_words(make_docs(spark, texts))
     assert {r.word for r in words.collect()} == {"by", "jonna", "smithers", "acmea", "corpo"}
+
+
+def test_more_documents_and_copies_never_hide_a_disclosing_word(spark):
+    rng = random.Random(12)
+    other = [prose(rng, 12, 100) for _ in range(2000)]
+    # a made-up address
+    beside = [f"{prose(rng, 6, 100)} Zanzibar {prose(rng, 2, 100)} js@firm.example {prose(rng, 6, 100)}"
+              for _ in range(600)]
+    for some in (beside[:8], beside[:8] + beside[:1] * 20, beside):
+        words = privacy.disclosing_words(make_docs(spark, other + some))
+        assert [r.word for r in words.collect()] == ["zanzibar"]
