@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from zlib import crc32
 
 import pandas as pd
@@ -223,10 +224,23 @@ def sanitise_text(text: str | None, words: dict[str, float], remove_from: float)
 
 def _as_dict(words: DataFrame, max_words: int) -> dict[str, float]:
     if words.count() > max_words:
-        raise ValueError(f"over {max_words} disclosing words; raise the threshold or max_words")
+        raise ValueError(f"over {max_words} disclosing words do not fit a column expression; "
+                         "with_personal_spans and with_sanitised_text take any number")
     return {word: share for word, share in words.select("word", "disclosed").toLocalIterator()}
 
 
+def _spans_frame(texts: pd.Series, known: Iterable[dict[str, float]]) -> pd.DataFrame:
+    found = [find_spans(t, words) for t, words in zip(texts, known)]
+    return pd.DataFrame({name: [[s[i] for s in one] for one in found]
+                         for i, name in enumerate(("kinds", "starts", "ends"))})
+
+
+def _clean_series(texts: pd.Series, known: Iterable[dict[str, float]],
+                  remove_from: float) -> pd.Series:
+    return pd.Series([sanitise_text(t, words, remove_from) for t, words in zip(texts, known)],
+                     dtype=object)
+
+
 def personal_spans(words: DataFrame, text, max_words: int = 1_000_000):
     """Column: a text column's personal spans as a struct of ``kinds`` and
     character ``starts`` and ``ends`` (exclusive).  ``words`` comes from
@@ -235,9 +249,7 @@ def personal_spans(words: DataFrame, text, max_words: int = 1_000_000):
 
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.DataFrame:
-        found = [find_spans(t, known.value) for t in texts]
-        return pd.DataFrame({name: [[s[i] for s in one] for one in found]
-                             for i, name in enumerate(("kinds", "starts", "ends"))})
+        return _spans_frame(texts, repeat(known.value))
 
     return spans(text)
 
@@ -248,6 +260,56 @@ def sanitised(words: DataFrame, text, remove_from: float = 0.9, max_words: int =
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([sanitise_text(t, known.value, remove_from) for t in texts], dtype=object)
+        return _clean_series(texts, repeat(known.value), remove_from)
 
     return clean(text)
+
+
+def with_personal_spans(docs: DataFrame, words: DataFrame, name: str = "spans",
+                        max_words: int = 1_000_000) -> DataFrame:
+    """``docs`` with the ``personal_spans`` of their ``text`` as column
+    ``name``.  Up to ``max_words`` disclosing words are sent to all workers;
+    of more, each text gets those that it holds, by a join."""
+    if words.count() <= max_words:
+        return docs.withColumn(name, personal_spans(words, F.col("text"), max_words))
+
+    @F.pandas_udf(SPANS)
+    def spans(texts: pd.Series, held: pd.Series, shares: pd.Series) -> pd.DataFrame:
+        return _spans_frame(texts, _dicts(held, shares))
+
+    return _with_held_words(docs, words, name, spans)
+
+
+def with_sanitised_text(docs: DataFrame, words: DataFrame, remove_from: float = 0.9,
+                        max_words: int = 1_000_000) -> DataFrame:
+    """``docs`` with their ``text`` ``sanitised``; ``max_words`` as in
+    ``with_personal_spans``."""
+    if words.count() <= max_words:
+        return docs.withColumn("text", sanitised(words, F.col("text"), remove_from, max_words))
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series, held: pd.Series, shares: pd.Series) -> pd.Series:
+        return _clean_series(texts, _dicts(held, shares), remove_from)
+
+    return _with_held_words(docs, words, "text", clean)
+
+
+def _dicts(held: pd.Series, shares: pd.Series) -> Iterator[dict[str, float]]:
+    return ({} if h is None else dict(zip(h, s)) for h, s in zip(held, shares))
+
+
+def _with_held_words(docs: DataFrame, words: DataFrame, name: str, function) -> DataFrame:
+    """Column ``name`` from a function of each text, the disclosing words in it
+    and their shares.  Equal texts are looked up once, by their digest."""
+    @F.pandas_udf("array<string>")
+    def distinct_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: list({w.lower() for w in _WORD.findall(t or "")}))
+
+    digest = F.sha2("text", 256).alias("digest")
+    held = (docs.select(digest, F.explode(distinct_words("text")).alias("word"))
+            .join(words.select("word", "disclosed"), "word")
+            .groupBy("digest").agg(F.collect_set(F.struct("word", "disclosed")).alias("held")))
+    rows = docs.select(F.struct("*").alias("row"), digest).join(held, "digest", "left").select(
+        "row", function("row.text", "held.word", "held.disclosed").alias("new"))
+    return rows.select(*[F.col("new").alias(c) if c == name else F.col("row")[c].alias(c)
+                         for c in dict.fromkeys([*docs.columns, name])])

@@ -90,7 +90,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document, by kind and position."""
     docs = _table(spark, folder, "documents")
     words = privacy.disclosing_words(docs)
-    found = docs.select("doc_id", privacy.personal_spans(words, F.col("text")).alias("s"))
+    found = privacy.with_personal_spans(docs.select("doc_id", "text"), words, "s")
     listed = found.select("doc_id", F.arrays_zip("s.kinds", "s.starts", "s.ends").alias("s"))
 
     def joined(spans):

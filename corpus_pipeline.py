@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced in their texts."""
-    clean = privacy.sanitised(privacy.disclosing_words(docs), F.col("text"))
-    return docs.withColumn("text", clean).withColumn(
+    clean = privacy.with_sanitised_text(docs, privacy.disclosing_words(docs))
+    return clean.withColumn(
         "n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long")))
 
 

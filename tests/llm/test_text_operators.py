@@ -279,3 +279,17 @@ def test_more_documents_and_copies_never_hide_a_disclosing_word(spark):
     for some in (beside[:8], beside[:8] + beside[:1] * 20, beside):
         words = privacy.disclosing_words(make_docs(spark, other + some))
         assert [r.word for r in words.collect()] == ["zanzibar"]
+
+
+def test_any_number_of_disclosing_words_can_be_looked_up(spark):
+    # made-up words and address
+    texts = ["Ann met BOB at a@b.example", "Bob", "Bob", "carl and ann", "nobody", "", None]
+    words = spark.createDataFrame([("ann", 1.0), ("bob", 0.7), ("carl", 0.95)],
+                                  "word string, disclosed double")
+    docs = make_docs(spark, texts).withColumn("held", F.lit("mine"))
+    for function in (privacy.with_personal_spans, privacy.with_sanitised_text):
+        few, many = (function(docs, words, max_words=n) for n in (3, 2))
+        assert few.columns == many.columns
+        assert few.orderBy("doc_id").collect() == many.orderBy("doc_id").collect()
+    assert [r.text for r in many.orderBy("doc_id").collect()] == [
+        " met <name> at <email>", "<name>", "<name>", " and ", "nobody", "", None]
