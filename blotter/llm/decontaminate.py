@@ -1,13 +1,16 @@
 """Finding benchmark items inside documents.
 
-Item texts are cut into windows of consecutive words.  All windows form one
-Aho-Corasick automaton, which reads each document once and reports every
-occurrence; word positions lead back to offsets in the original text.
+A document shares a passage with an item when a window of consecutive words
+is the same.  Runs of half a window form an Aho-Corasick automaton, which
+reports every occurrence in a document; the words around it tell whether a
+whole window matches.  Word positions lead back to offsets in the original text.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from tempfile import TemporaryFile
 
 import ahocorasick
 import numpy as np
@@ -29,20 +32,27 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def build_automaton(items: list[tuple[int, str | None]], window: int) -> ahocorasick.Automaton:
-    """An automaton over the items' windows; a shorter item is one window.
-    Each pattern knows its number of words and the items that hold it."""
-    owners: dict[bytes, set[int]] = {}
-    lengths: dict[bytes, int] = {}
+    """An automaton over runs of half a window, laid end to end in each item,
+    so that every window holds a whole one.  Each run knows its number of
+    words and where it stands: the words before it (nearest first) and after
+    it that a window can reach, how many must match in all, and the items.  A
+    shorter item is one run."""
+    places: dict[bytes, dict[tuple, set[int]]] = {}
     for item_id, text in items:
         words = words_of(text)
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[i:i + window]
-            key = b" " + b" ".join(part) + b" "
-            owners.setdefault(key, set()).add(item_id)
-            lengths[key] = len(part)
+        if not words:
+            continue
+        need = min(window, len(words))
+        size = (window + 1) // 2 if need == window else need
+        for i in range(0, len(words) - size + 1, size):
+            before = tuple(words[max(0, i - need + size):i][::-1])
+            after = tuple(words[i + size:i + need])
+            key = b" " + b" ".join(words[i:i + size]) + b" "
+            places.setdefault(key, {}).setdefault((before, after, need), set()).add(item_id)
     automaton = ahocorasick.Automaton()
-    for key, ids in owners.items():
-        automaton.add_word(key.decode("latin-1"), (lengths[key], tuple(ids)))
+    for key, where in places.items():
+        automaton.add_word(key.decode("latin-1"), (
+            key.count(b" ") - 1, [(*place, tuple(ids)) for place, ids in where.items()]))
     automaton.make_automaton()
     return automaton
 
@@ -58,29 +68,63 @@ def _char_spans(text: str, hit: np.ndarray) -> tuple[list[int], list[int]]:
     return chars[starts[run[::2]]].tolist(), chars[ends[run[1::2] - 1]].tolist()
 
 
-def scan(automata: list, text: str | None) -> tuple:
-    """One document against the automata: words, hit words, items and spans."""
+def _alike(words: list[bytes], at: int, step: int, others: tuple) -> int:
+    """How many words from ``at`` on, in steps of 1 or -1, equal the others."""
+    n = 0
+    while n < len(others) and 0 <= at < len(words) and words[at] == others[n]:
+        n += 1
+        at += step
+    return n
+
+
+def scan(automaton: ahocorasick.Automaton, text: str | None) -> tuple[set, set]:
+    """The items in a text and the runs of hit words (first, end)."""
     words = words_of(text)
-    if not words:
-        return 0, 0, [], [], []
-    joined = (b" " + b" ".join(words) + b" ").decode("latin-1")
-    hit, items, ends = None, set(), None
-    for automaton in automata:
-        if not len(automaton):
-            continue
-        for at, (length, owners) in automaton.iter(joined):
-            if hit is None:
-                hit = np.zeros(len(words), dtype=bool)
-                ends = np.cumsum([len(w) + 1 for w in words])   # where the space after a word lies
-            last = int(np.searchsorted(ends, at))
-            hit[last - length + 1:last + 1] = True
-            items.update(owners)
-    if hit is None:
-        return len(words), 0, [], [], []
-    return len(words), int(hit.sum()), sorted(items), *_char_spans(text, hit)
-
-
-def benchmark_hits(items: DataFrame, text, window: int = 10, block_bytes: int = 32 << 20):
+    items: set[int] = set()
+    runs: set[tuple[int, int]] = set()
+    if not words or not len(automaton):
+        return items, runs
+    joined, ends = (b" " + b" ".join(words) + b" ").decode("latin-1"), None
+    for at, (size, places) in automaton.iter(joined):
+        if ends is None:
+            ends = np.cumsum([len(w) + 1 for w in words])   # where the space after a word lies
+        end = int(np.searchsorted(ends, at)) + 1
+        for before, after, need, ids in places:
+            first = end - size - _alike(words, end - size - 1, -1, before)
+            last = end + _alike(words, end, 1, after)
+            if last - first >= need:
+                runs.add((first, last))
+                items.update(ids)
+    return items, runs
+
+
+def _result(text: str | None, items: set, runs: set) -> tuple:
+    """A row of ``HITS``."""
+    n = len(words_of(text))
+    if not runs:
+        return n, 0, [], [], []
+    hit = np.zeros(n, dtype=bool)
+    for first, end in runs:
+        hit[first:end] = True
+    return n, int(hit.sum()), sorted(items), *_char_spans(text, hit)
+
+
+def _passages(items: DataFrame, window: int, most: int = 50_000) -> DataFrame:
+    """The items with long ones cut into passages that share all but one word
+    of a window, so that no window is lost."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for item_id, text in zip(batch["item_id"], batch["text"]):
+                words = words_of(text)
+                rows += [(item_id, b" ".join(words[i:i + most + window - 1]).decode("utf-8"))
+                         for i in range(0, max(1, len(words) - window + 1), most)]
+            yield pd.DataFrame(rows, columns=["item_id", "text"])
+
+    return items.mapInPandas(cut, "item_id long, text string").where("text <> ''").distinct()
+
+
+def benchmark_hits(items: DataFrame, text, window: int = 10, block_bytes: int = 4 << 20):
     """Column: what a text column shares with the benchmark ``items``
     (``item_id``, ``text``), as a struct of ``n_words``, ``n_hit`` (words in
     any window), ``item_ids``, and the hit spans' character ``starts`` and
@@ -88,12 +132,14 @@ def benchmark_hits(items: DataFrame, text, window: int = 10, block_bytes: int =
 
     A null or empty text has no words; items without words or id match
     nothing; repeated items count once.  Items are sent to the workers in
-    blocks of about ``block_bytes`` of text, one automaton in memory at a
-    time when there are several, so any number of items can be searched.
+    blocks of about ``block_bytes`` of text, whose automaton takes some 75
+    times that.  With several blocks a task keeps its texts in a temporary
+    file and reads them once for each, one automaton in memory at a time, so
+    any number of items can be searched.
     """
     spark = items.sparkSession
-    known = items.select(F.col("item_id").cast("long"), F.col("text")).where(
-        "item_id is not null and text is not null")
+    known = _passages(items.select(F.col("item_id").cast("long"), F.col("text")).where(
+        "item_id is not null and text is not null"), window)
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(total // block_bytes) + 1
     blocks = [spark.sparkContext.broadcast([tuple(r) for r in known.where(
@@ -103,39 +149,39 @@ def benchmark_hits(items: DataFrame, text, window: int = 10, block_bytes: int =
     @F.pandas_udf(HITS)
     def hits(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         columns = ["n_words", "n_hit", "item_ids", "starts", "ends"]
-        only = [build_automaton(blocks[0].value, window)] if n == 1 else None
-        for texts in batches:
-            if only:
-                rows = [scan(only, t) for t in texts]
-            else:
-                rows = _scan_blocks(blocks, texts, window)
-            yield pd.DataFrame(rows, columns=columns)
+        if n == 1:
+            automaton = build_automaton(blocks[0].value, window)
+            for texts in batches:
+                yield pd.DataFrame([_result(t, *scan(automaton, t)) for t in texts], columns=columns)
+        else:
+            for rows in _scan_blocks(blocks, batches, window):
+                yield pd.DataFrame(rows, columns=columns)
 
     return hits(text)
 
 
-def _scan_blocks(blocks: list, texts: pd.Series, window: int) -> list[tuple]:
-    """The same result from several automata, each built in turn."""
-    found: list = [None] * len(texts)
-    for block in blocks:
-        automaton = [build_automaton(block.value, window)]
-        for i, text in enumerate(texts):
-            n, _, items, starts, ends = scan(automaton, text)
-            before = found[i] or (n, set(), set())
-            found[i] = (n, before[1] | set(items), before[2] | set(zip(starts, ends)))
-    return [_joined(text, *f) for text, f in zip(texts, found)]
-
-
-def _joined(text: str | None, n: int, items: set, spans: set) -> tuple:
-    if not spans:
-        return n, 0, [], [], []
-    inside = np.zeros(len(text) + 1, dtype=np.int64)
-    for start, end in spans:
-        inside[start] += 1
-        inside[end] -= 1
-    inside = np.cumsum(inside) > 0
-    raw = np.frombuffer(text.encode("utf-8", "replace").translate(_NORMAL), dtype=np.uint8)
-    first = np.flatnonzero(np.diff(np.concatenate(([0], (raw != 32).astype(np.int8)))) == 1)
-    lead = (np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8) & 0xC0) != 0x80
-    hit = inside[np.cumsum(lead)[first] - 1]
-    return n, int(hit.sum()), sorted(items), *_char_spans(text, hit)
+def _scan_blocks(blocks: list, batches: Iterator[pd.Series], window: int) -> Iterator[list[tuple]]:
+    """The same result from several automata, each built once."""
+    with TemporaryFile() as kept:
+        sizes = []
+        for texts in batches:
+            pickle.dump(list(texts), kept)
+            sizes.append(len(texts))
+
+        def again() -> Iterator[list]:
+            kept.seek(0)
+            return (pickle.load(kept) for _ in sizes)
+
+        found: dict[tuple[int, int], tuple[set, set]] = {}      # of texts with hits only
+        for block in blocks:
+            automaton = build_automaton(block.value, window)
+            for b, texts in enumerate(again()):
+                for i, text in enumerate(texts):
+                    items, runs = scan(automaton, text)
+                    if runs:
+                        before = found.setdefault((b, i), (set(), set()))
+                        before[0].update(items)
+                        before[1].update(runs)
+            del automaton                          # before the next one is built
+        for b, texts in enumerate(again()):
+            yield [_result(t, *found.get((b, i), ((), ()))) for i, t in enumerate(texts)]

@@ -206,6 +206,20 @@ def test_benchmark_hits_match_brute_force(spark, block_bytes):
     assert make_docs(spark, texts).where(none["n_hit"] > 0).count() == 0
 
 
+def test_automaton_stays_small_and_long_items_are_found_whole(spark):
+    rng = random.Random(13)
+    item = prose(rng, 60_000, 50_000)
+    automaton = decontaminate.build_automaton([(1, item)], 10)
+    assert automaton.get_stats()["total_size"] < 60 * len(item)
+    words = item.split()
+    texts = [" ".join(words[i:i + n]) for i, n in ((49_995, 10), (49_991, 10), (50_003, 9), (3, 700))]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for block_bytes in (1 << 20, 100_000):
+        hits = decontaminate.benchmark_hits(bench, F.col("text"), block_bytes=block_bytes)
+        rows = make_docs(spark, texts).select("doc_id", hits["n_hit"].alias("n")).orderBy("doc_id")
+        assert [r.n for r in rows.collect()] == [10, 10, 0, 700]
+
+
 # --- privacy
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
