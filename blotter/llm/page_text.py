@@ -39,6 +39,10 @@ DROPPED_NAMES = frozenset(
     "consent gdpr notice popup modal newsletter subscribe signup share sharing social related "
     "comment comments disqus respond login search searchbox pagination pager widget "
     "contentinfo complementary".split())
+#: Those of them whose blocks can hold more text than the article itself.
+TALK_NAMES = frozenset("comment comments disqus respond related".split())
+#: What follows these in a name tells about the layout, not about the block.
+LAYOUT_WORDS = frozenset("no has with without".split())
 #: Elements that hold whole articles rather than one paragraph of them.
 CONTAINERS = frozenset("article main section div td body html".split())
 CLOSES_P = frozenset(
@@ -48,25 +52,62 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _is_dropped(tag: str, attributes: str) -> bool:
+def _drop_rule(tag: str, attributes: str) -> str:
+    """Whether an element is dropped: "always", "part" (unless it wraps the
+    page), "talk" (unless it holds <main>) or not at all (empty)."""
     if tag in DROPPED:
-        return True
+        return "part" if tag == "form" else "always"
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return ""
+    rule = ""
     for m in _NAMES.finditer(attributes):
         names = (m[2] or m[3] or m[4] or "").lower().split()
         if "header" in names or "site-header" in names:
-            return True
-        if any(part in DROPPED_NAMES for name in names for part in re.split(r"[-_]+", name)):
-            return True
-    return False
+            rule = "part"
+        for name in names:
+            for part in re.split(r"[-_]+", name):
+                if part in LAYOUT_WORDS:
+                    break
+                if part in TALK_NAMES:
+                    return "talk"
+                if part in DROPPED_NAMES:
+                    rule = "part"
+    return rule
+
+
+def _settle_dropped(elements: list, sequence: list) -> list:
+    """The elements with their rules decided.  One that holds <main>, a form
+    around an <article>, or one with most of the page's words outside links
+    wraps the page and stays."""
+    n = len(elements)
+    holds = [{tag} & {"article", "main"} for tag, _, _ in elements]
+    for i in range(n - 1, 0, -1):                  # parents come before their children
+        if holds[i]:
+            holds[elements[i][1]] = holds[elements[i][1]] | holds[i]
+    rules, counted = [""] * n, [True] * n
+    for i, (tag, parent, rule) in enumerate(elements):
+        if rule in ("part", "talk") and ("main" in holds[i] or tag == "form" and holds[i]):
+            rule = ""
+        rules[i] = rule
+        counted[i] = (parent < 0 or counted[parent]) and tag != "a" and rule in ("", "part")
+    words = [0] * n
+    for element, text, _ in sequence:
+        if text is not None and counted[element]:
+            words[element] += len(text.split())
+    for i in range(n - 1, 0, -1):
+        words[elements[i][1]] += words[i]
+    settled: list = []
+    for i, (tag, parent, _) in enumerate(elements):
+        dropped = bool(rules[i]) and not (rules[i] == "part" and 2 * words[i] > words[0])
+        settled.append((tag, parent, dropped or parent >= 0 and settled[parent][2]))
+    return settled
 
 
 def read_page(html: str) -> tuple[list, list]:
     """The page's elements as (tag, parent, dropped) and its sequence of
     (element, text, block): a text with its block's number, or a tag as None.
     """
-    elements = [("html", -1, False)]
+    elements = [("html", -1, "")]
     sequence: list = []
     stack, block, at = [0], 0, 0
 
@@ -93,7 +134,7 @@ def read_page(html: str) -> tuple[list, list]:
             if tag in CLOSES_P or tag in SIBLINGS:
                 _close_implied(elements, stack, tag)
             parent = stack[-1]
-            elements.append((tag, parent, elements[parent][2] or _is_dropped(tag, m[3])))
+            elements.append((tag, parent, _drop_rule(tag, m[3])))
             sequence.append((len(elements) - 1, None, block))
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b", re.I).search(html, at)
@@ -103,7 +144,7 @@ def read_page(html: str) -> tuple[list, list]:
                 stack.append(len(elements) - 1)
         m = _TOKEN.search(html, at)
     add_text(at, len(html))
-    return elements, sequence
+    return _settle_dropped(elements, sequence), sequence
 
 
 def _close_implied(elements: list, stack: list, tag: str) -> None:

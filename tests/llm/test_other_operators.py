@@ -72,6 +72,19 @@ def test_main_text_with_learned_and_default_weights(spark):
         assert [got[i] for i in (3, 4, 5, 6, 9, 10)] == ["", "", "", "just text", "deep", "deep"]
 
 
+def test_wrappers_around_the_whole_page_are_not_dropped():
+    plain = PAGE.format(open='div class="text"', close="div")
+    for page in (plain, PAGE.format(open="article", close="article")):
+        for wrapper in ('div class="content no-sidebar"', 'div class="has-sidebar"', "form id=aspnetForm",
+                        'div class="layout-with-banner"', 'div class="sidebar-left"'):
+            wrapped = page.replace("<body>", f"<body><{wrapper}>").replace(
+                "</body>", f"</{wrapper.split()[0]}></body>").replace(
+                "<form><input>Send us mail</form>", "")
+            assert page_text.main_text(wrapped, {}) == TEXT, wrapper
+    talk = f"<p>Short text of the page.</p><div class=comments><p>{'I liked it. ' * 50}</p></div>"
+    assert page_text.main_text(talk, {}) == "Short text of the page."
+
+
 # --- nearest neighbours
 
 def test_neighbours_reach_the_brute_force_result(spark):
