@@ -101,6 +101,14 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
                            names=PIECES.names)
 
 
+def about_pieces(docs: DataFrame, max_length: int = 2048) -> int:
+    """About how many pieces ``tokenize`` makes of the documents, without
+    reading their tokens: one each, and one for every ``max_length`` tokens of
+    four bytes."""
+    n, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    return n + (size or 0) // (4 * max_length)
+
+
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset in it of every length, longest first into the
     first bin with room."""

@@ -30,7 +30,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     docs = _table(spark, folder, "documents")
     pieces = packing.tokenize(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = packing.pack(pieces, about=docs.count())
+    placed = packing.pack(pieces, about=packing.about_pieces(docs))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                          "sequence_id", "offset")
 

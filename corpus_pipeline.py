@@ -51,7 +51,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048."""
-    return packing.pack(packing.tokenize(docs), about=docs.count())
+    return packing.pack(packing.tokenize(docs), about=packing.about_pieces(docs))
 
 
 STAGES = [

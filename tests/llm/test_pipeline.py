@@ -84,6 +84,15 @@ def test_personal_data_is_replaced_and_every_document_stays(spark, folder, stage
                     (3, None, None, "mine"), (4, "", 0, "mine")}
 
 
+def test_long_documents_are_packed_in_several_groups(spark, folder, stages):
+    rng = random.Random(14)
+    text = " ".join(rng.choices(QUESTION.split(), k=250_000))
+    docs = spark.range(80, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    rows = stages["packing"](spark, docs, folder)
+    groups = rows.groupBy(F.shiftright("sequence_id", 32)).count().collect()
+    assert len(groups) > 1 and max(r["count"] for r in groups) < 2 * 4096
+
+
 def test_whole_pipeline(spark, folder):
     rng = random.Random(10)
     first = corpus()[0][1]
