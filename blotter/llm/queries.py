@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import chat, decontaminate, near_dups, neighbours, packing, page_text, privacy
-from blotter.llm import quality, sharding
+from blotter.llm import chat, decontaminate, fill_middle, lines, near_dups, neighbours, packing
+from blotter.llm import page_text, privacy, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +112,19 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     text = page_text.article_text(page_text.learn_weights(pages), F.col("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged around a middle of whole lines, with digests
+    of the example and of the text restored from it."""
+    made = fill_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many others repeat."""
+    kept = lines.without_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
