@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import chat, decontaminate, fill_middle, lines, near_dups, neighbours, packing
-from blotter.llm import page_text, privacy, quality, sharding
+from blotter.llm import page_text, phrases, privacy, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -128,3 +128,8 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many others repeat."""
     kept = lines.without_repeated_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that stand together most above chance."""
+    return phrases.collocations(_table(spark, folder, "documents"))
