@@ -21,7 +21,10 @@ _SPACE = " \t\n\x0b\x0c\r"
 
 def line_key(line: Column) -> Column:
     """A line without outer white space and with A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(_SPACE)), string.ascii_uppercase, string.ascii_lowercase)
+    bare = F.btrim(line, F.lit(_SPACE))
+    # lower() is faster than translate(), but changes letters beyond A-Z too
+    return F.when(F.length(bare) == F.octet_length(bare), F.lower(bare)).otherwise(
+        F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def without_repeated_lines(docs: DataFrame, min_documents: int = 5, min_chars: int = 40) -> DataFrame:
@@ -37,7 +40,8 @@ def without_repeated_lines(docs: DataFrame, min_documents: int = 5, min_chars: i
     # an id may come with several texts, so positions belong to both
     version = F.xxhash64("text").alias("version")
     lines = (texts.where("doc_id is not null").select("doc_id", version, F.posexplode(F.split("text", "\n")))
-             .withColumn("key", line_key(F.col("col"))).where(F.length("key") >= min_chars)
+             .where(F.length(F.btrim("col", F.lit(_SPACE))) >= min_chars)
+             .withColumn("key", line_key(F.col("col")))
              .select("doc_id", "version", "pos", F.xxhash64("key").alias("h1"),
                      F.xxhash64(F.lit(-1), "key").alias("h2")))
 
