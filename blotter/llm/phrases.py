@@ -1,22 +1,21 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-A phrase can only be frequent if the phrases in it are.  So candidates grow word
-by word: each pass over the texts reports, per portion of text, the phrases
-that lie within candidates of the pass before, and leaves out what is too rare
-in every portion to matter.  One more pass counts the candidates exactly: they
-form a double-array trie, numpy moves the states of all text positions a word
-on at a time, and the tasks' counts of accepting states are summed.
+One pass over the texts counts words and keeps the texts as numbers.  A phrase
+can only be frequent if the phrases in it are, so candidates grow word by word:
+each pass over the numbers reports, per portion, the phrases that lie within
+candidates of the pass before, and leaves out what is too rare in every portion
+to matter.  One more pass counts the candidates exactly: they form a
+double-array trie, numpy moves the states of all text positions a word on at a
+time, and the tasks' counts of accepting states are summed.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,22 +23,16 @@ from pyspark.sql import functions as F
 from blotter.sources.work_tables import WorkTables
 
 LONGEST = 5
-#: Texts are hashed in blocks and reported in portions of about this many bytes.
-BLOCK, PORTION = 2 << 20, 24 << 20
+#: Texts are kept in blocks and reported in portions of about this many words.
+BLOCK, PORTION = 200_000, 4_000_000
 #: Candidates are remembered in a map of 2 ** 26 bits: 8 MB at any data size.
 _BITS = 26
 #: Phrases in one trie, which every worker holds.
-TRIE_PHRASES = 1_000_000
-
-_SPACE, _BREAK = b" \t", b".,;:!?\n\x0b\x0c\r"
-_PIECE_END = re.compile(b"[.,;:!?\n-\r]")
-_KIND = np.zeros(256, dtype=np.uint8)
-_KIND[list(_SPACE)], _KIND[list(_BREAK)] = 1, 2
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_RANDOM = np.random.default_rng(12)
-_LETTERS = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-_POWER = np.uint64(0x9E3779B97F4A7C15)
+TRIE_PHRASES = 500_000
+
+#: A-Z in lower case, and a full stop for all that ends a piece of text.
+_LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r",
+                           b"abcdefghijklmnopqrstuvwxyz.........")
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 
 
@@ -49,130 +42,131 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@dataclass
-class Words:
-    """The words of some texts in order."""
-
-    bytes: np.ndarray       # all words, in lower case, without what separates them
-    lengths: np.ndarray
-    hashes: np.ndarray      # of language and word
-    joined: np.ndarray      # whether the next word follows in the same piece
-    langs: np.ndarray       # index of each word's language
-
-    def strings(self, at: np.ndarray, k: int) -> pa.Array:
-        """The phrases of ``k`` words that start at the words ``at``."""
-        offsets = np.concatenate(([0], np.cumsum(self.lengths))).astype(np.int32)
-        words = pa.StringArray.from_buffers(
-            len(self.lengths), pa.py_buffer(offsets), pa.py_buffer(self.bytes))
-        return pc.binary_join_element_wise(*[words.take(pa.array(at + i)) for i in range(k)], " ")
-
-
-def split_words(text: bytes, lang_of_byte, seeds: np.ndarray) -> Words:
-    """Words of one block of text.  ``lang_of_byte`` gives the language index
-    of byte positions, ``seeds`` a hash of each language."""
-    raw = np.frombuffer(text, dtype=np.uint8)
-    kind = _KIND[raw]
-    inside = kind == 0
-    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
-    if not len(starts):
-        none = np.empty(0, dtype=np.int64)
-        return Words(raw[:0], none, none.astype(np.uint64), none.astype(bool), none)
-    letters = _LOWER[raw[inside]]
-    lengths = np.add.reduceat(inside, starts, dtype=np.int64)
-    first = np.cumsum(lengths) - lengths
-    powers = np.cumprod(np.full(lengths.max(), _POWER, dtype=np.uint64))
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    langs = lang_of_byte(starts)
-    hashes = _mix(np.add.reduceat(_LETTERS[letters] * powers[place], first) ^ seeds[langs])
-    joined = np.add.reduceat(kind == 2, starts, dtype=np.int64) == 0
-    joined[-1] = False
-    return Words(letters, lengths, hashes, joined, langs)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list, list]]:
-    """Texts joined into blocks, with the language and end of each.  Long texts
-    are cut where a piece ends."""
-    parts, langs, ends, size = [], [], [], 0
+class _WordHashes(dict):
+    """64-bit hashes of the words met; 0 for the end of a piece."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh3_64_intdigest(word) if word != b"." else 0
+        return value
+
+
+def _pieces(text: str | None) -> Iterator[list[bytes]]:
+    """The words of a text, a full stop after each piece.  Long texts come in parts."""
+    data, start = (text or "").encode("utf-8", "replace").translate(_LETTERS) + b".", 0
+    while start < len(data):
+        end = data.find(b".", min(start + (1 << 20), len(data) - 1)) + 1
+        yield data[start:end].replace(b".", b" . ").split()
+        start = end
+
+
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts as blocks of 64-bit numbers, one for each word of a language and
+    0 between pieces; also the words of every portion with their counts."""
+    known, blocks, size = _WordHashes(), [], 0
+    tokens, langs, counts, names = [], [], [], {}
+
+    def block() -> pa.RecordBatch:
+        word = np.fromiter(map(known.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
+        lang = np.repeat(np.array(langs, dtype=np.uint64), counts)
+        number = np.where(word == 0, np.uint64(0), _mix(word ^ lang))
+        blocks.append((number, word, lang))
+        return pa.record_batch([pa.array([number.tobytes()]), *[pa.nulls(1, t) for t in (
+            pa.int64(), pa.string(), pa.string(), pa.int64())]], names=_TEXTS)
+
+    def words() -> pa.RecordBatch:
+        number, word, lang = map(np.concatenate, zip(*blocks))
+        found, first, n = np.unique(number, return_index=True, return_counts=True)
+        first, found, n = (x[found != 0] for x in (first, found, n))
+        spelled = {h: w.decode() for w, h in known.items()}
+        return pa.record_batch(
+            [pa.nulls(len(n), pa.binary()), pa.array(found.view(np.int64)),
+             pa.array(map(names.get, lang[first].tolist()), pa.string()),
+             pa.array(map(spelled.get, word[first].tolist()), pa.string()), pa.array(n)], names=_TEXTS)
+
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            data, lang = (text.as_py() or "").encode("utf-8", "replace"), lang.as_py()
-            start = 0
-            while start < len(data):
-                cut = _PIECE_END.search(data, start + BLOCK) if len(data) - start > BLOCK else None
-                end = cut.end() if cut else len(data)
-                parts.append(data[start:end])
-                size += end - start + 1
-                langs.append(lang)
-                ends.append(size)
-                start = end
-                if size >= BLOCK:
-                    yield b"\n".join(parts), langs, ends
-                    parts, langs, ends, size = [], [], [], 0
-    if parts:
-        yield b"\n".join(parts), langs, ends
-
-
-def _words(batches: Iterator[pa.RecordBatch], names: dict[str, int]) -> Iterator[Words]:
-    """Words of all blocks; ``names`` collects the languages met."""
-    seeds = np.empty(0, dtype=np.uint64)
-    for text, langs, ends in _blocks(batches):
-        index = np.array([names.setdefault(lang, len(names)) for lang in langs])
-        if len(names) > len(seeds):
-            seeds = np.array([xxhash.xxh3_64_intdigest(name) for name in names], dtype=np.uint64)
-        yield split_words(text, lambda at: index[np.searchsorted(ends, at, "right")], seeds)
-
-
-def _runs(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of ``k`` words from each word on, and whether such a
-    run lies in one piece."""
-    h, whole = words.hashes, np.ones(len(words.hashes), dtype=bool)
+            seed = xxhash.xxh3_64_intdigest(lang.as_py(), seed=1)
+            names[seed] = lang.as_py()
+            for piece in _pieces(text.as_py()):
+                tokens += piece
+                langs.append(seed)
+                counts.append(len(piece))
+                if len(tokens) >= BLOCK:
+                    yield block()
+                    size += len(tokens)
+                    tokens, langs, counts = [], [], []
+                    if size >= PORTION:
+                        yield words()
+                        blocks, size = [], 0
+                        known.clear()
+    if tokens:
+        yield block()
+    if blocks:
+        yield words()
+
+
+_TEXTS = ["block", "word", "lang", "spelling", "n"]
+
+
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield np.frombuffer(block.as_buffer(), dtype=np.uint64)
+
+
+def _runs(block: np.ndarray, k: int) -> np.ndarray:
+    """A hash of the ``k`` numbers from each on."""
+    h = block
     for i in range(1, k):
-        h = _mix(h[:-1] * _POWER + words.hashes[i:])
-        whole = whole[:-1] & words.joined[i - 1:len(words.joined) - 1]
-    return h, whole
-
-
-def _report(portion: list[Words], k: int, least: int, known, names: dict[str, int]):
-    """Phrases of ``k`` words that occur ``least`` times in a portion and whose
-    two shorter phrases are ``known``."""
-    words = Words(*[np.concatenate([getattr(w, field) for w in portion])
-                    for field in Words.__dataclass_fields__])
-    h, whole = _runs(words, k)
-    if known is not None:
-        shorter, _ = _runs(words, k - 1)
-        bit = shorter >> np.uint64(64 - _BITS)
-        safe = (known[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1
-        whole = whole & (safe[:-1] & safe[1:]).astype(bool)
-    at = np.flatnonzero(whole)
-    hashes, first, counts = np.unique(h[at], return_index=True, return_counts=True)
-    often = counts >= least
-    at, hashes, counts = at[first[often]], hashes[often], counts[often]
-    lang = pa.array(list(names), pa.string()).take(pa.array(words.langs[at]))
-    yield pa.record_batch([lang, words.strings(at, k), pa.array(hashes.view(np.int64)), pa.array(counts)],
-                          names=["lang", "phrase", "hash", "n"])
-    # one row without a phrase for each portion
-    yield pa.record_batch([pa.array([None], pa.string()), pa.array([None], pa.string()),
-                           pa.array([0], pa.int64()), pa.array([0], pa.int64())],
-                          names=["lang", "phrase", "hash", "n"])
-
-
-def _seen(texts: DataFrame, k: int, least: int, known: np.ndarray | None) -> DataFrame:
-    """What every portion of the texts reports (see ``_report``)."""
+        h = _mix(h[:-1] * _M1 + block[i:])
+    return h
+
+
+def _phrase_report(blocks: list[np.ndarray], k: int, least: int, known: np.ndarray) -> pa.RecordBatch:
+    """Phrases of ``k`` words that the blocks hold ``least`` times or more and
+    whose two shorter phrases are ``known``; also a row without a phrase."""
+    hashes, phrases = [], []
+    for block in blocks:
+        bit = _runs(block, k - 1) >> np.uint64(64 - _BITS)
+        safe = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        safe = safe[:-1] & safe[1:]
+        for i in range(k):
+            safe &= block[i:i + len(safe)] != 0
+        at = np.flatnonzero(safe)
+        hashes.append(_runs(block, k)[at])
+        phrases.append(np.stack([block[at + i] for i in range(k)], axis=1))
+    h = np.concatenate(hashes)
+    often, counts = np.unique(h, return_counts=True)
+    often, counts = often[counts >= least], counts[counts >= least]
+    example = np.zeros(len(often), dtype=np.int64)
+    if len(often):
+        at = np.minimum(np.searchsorted(often, h), len(often) - 1)
+        same = np.flatnonzero(often[at] == h)
+        example[at[same]] = same
+    words = np.concatenate(phrases)[example].view(np.int64).reshape(-1)
+    ends = np.append(np.arange(len(often) + 1), len(often)) * k
+    return pa.record_batch([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words)),
+                            pa.array(np.append(often.view(np.int64), 0)), pa.array(np.append(counts, 0))],
+                           names=["phrase", "hash", "n"])
+
+
+def _reported(texts: DataFrame, k: int, least: int, known: np.ndarray) -> DataFrame:
+    """What all portions report, summed (see ``_phrase_report``)."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[str, int] = {}
-        portion, size = [], 0
-        for words in _words(batches, names):
-            portion.append(words)
-            size += len(words.bytes)
+        blocks, size = [], 0
+        for block in _arrays(batches):
+            blocks.append(block)
+            size += len(block)
             if size >= PORTION:
-                yield from _report(portion, k, least, shared.value, names)
-                portion, size = [], 0
-        if size:
-            yield from _report(portion, k, least, shared.value, names)
+                yield _phrase_report(blocks, k, least, shared.value)
+                blocks, size = [], 0
+        if blocks:
+            yield _phrase_report(blocks, k, least, shared.value)
 
-    return texts.mapInArrow(read, "lang string, phrase string, hash long, n long")
+    return texts.mapInArrow(read, "phrase array<long>, hash long, n long").groupBy("phrase", "hash").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("portions"))
 
 
 def _bit_map(phrases: DataFrame) -> np.ndarray:
@@ -186,56 +180,46 @@ def _bit_map(phrases: DataFrame) -> np.ndarray:
     return known.reshape(-1)
 
 
-def _candidates(texts: DataFrame, tables: WorkTables, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """``lang`` and ``phrase`` of all phrases of up to ``LONGEST`` words that may
-    occur ``min_count`` times, and ``lang`` and ``n``, its number of words."""
-    found, known, portions, sizes = None, None, min_count, None
-    for k in range(1, LONGEST + 1):
+def _candidates(texts: DataFrame, words: DataFrame, tables: WorkTables, min_count: int) -> DataFrame:
+    """``phrase`` (word numbers) of all phrases that may occur ``min_count`` times."""
+    level = words.select(F.array("word").alias("phrase"), F.col("word").alias("hash"))
+    found, portions, all_reported = level, 1, F.size("phrase") == 0
+    for k in range(2, LONGEST + 1):
+        known = _bit_map(level)
         # who is rarer than that in every portion is too rare in all of them
-        least = -(-min_count // portions) if k > 1 else 1
+        least = -(-min_count // portions) if k > 2 else 2
         while True:
-            seen = _seen(texts, k, least, known).groupBy("lang", "phrase", "hash").agg(
-                F.sum("n").alias("n"), F.count(F.lit(1)).alias("portions"))
-            if k > 1 and least == 1:
-                seen = seen.where((F.col("n") >= min_count) | F.col("phrase").isNull())
+            seen = _reported(texts, k, least, known)
+            if least == 1:
+                seen = seen.where((F.col("n") >= min_count) | all_reported)
             seen = tables.save(seen, f"seen_{k}_{least}")
-            portions = seen.where("phrase is null").agg(F.sum("portions")).first()[0] or 1
+            portions = seen.where(all_reported).agg(F.sum("portions")).first()[0] or 1
             if (least - 1) * portions < min_count:
                 break
-            least = 1                      # a lost executor changed how the texts are dealt
+            least = 1
         most = F.col("n") + (portions - F.col("portions")) * (least - 1)
-        if k == 1:
-            sizes = tables.save(seen.where("phrase is not null").groupBy("lang").agg(
-                F.sum("n").alias("n")), "sizes")
-        level = tables.save(seen.where("phrase is not null").where(most >= min_count).select(
-            "lang", "phrase", "hash"), f"level_{k}")
+        level = tables.save(seen.where(~all_reported & (most >= min_count)).select("phrase", "hash"), f"level_{k}")
         tables.drop(f"seen_{k}_{least}")
-        found = level if found is None else found.unionByName(level)
-        known = _bit_map(level)
-    return found.select("lang", "phrase"), sizes
+        found = found.unionByName(level)
+    return found.select("phrase")
 
 
 class PhraseTrie:
     """Phrases as a double array: the child of state ``s`` by word ``w`` is
     ``base[s] + w`` if ``parent`` names ``s`` there.  State 0 is none, 1 the root.
+    ``ends`` holds the states of the phrases, which are tuples of numbers."""
 
-    ``phrases`` are pairs of a language and a phrase; ``ends`` holds their states."""
-
-    def __init__(self, phrases: list[tuple[str, str]]):
-        pairs = [[(lang, word) for word in phrase.split(" ")] for lang, phrase in phrases]
-        distinct = sorted({pair for phrase in pairs for pair in phrase})
-        hashes = _hashes_of(distinct)
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        number = {distinct[at]: i + 1 for i, at in enumerate(order)}
-        self.base, self.parent = np.zeros((2, 2 * len(distinct) + 8), dtype=np.int64)
+    def __init__(self, phrases: list[tuple[int, ...]]):
+        self.words = np.unique(np.array([word for phrase in phrases for word in phrase], dtype=np.int64))
+        rank = {word: i + 1 for i, word in enumerate(self.words.tolist())}
+        self.base, self.parent = np.zeros((2, 2 * len(rank) + 8), dtype=np.int64)
         self.parent[:2] = -1
         self._free = 2                     # no state before is free
         children: dict = {}
-        for phrase in pairs:
+        for phrase in phrases:
             node = children
-            for pair in phrase:
-                node = node.setdefault(number[pair], {})
+            for word in phrase:
+                node = node.setdefault(rank[word], {})
         waiting = [(1, children)]
         while waiting:
             state, below = waiting.pop()
@@ -245,10 +229,10 @@ class PhraseTrie:
                     self.parent[base + word] = state
                     waiting.append((base + word, node))
         self.ends = []
-        for phrase in pairs:
+        for phrase in phrases:
             state = 1
-            for pair in phrase:
-                state = int(self.base[state]) + number[pair]
+            for word in phrase:
+                state = int(self.base[state]) + rank[word]
             self.ends.append(state)
 
     def _place(self, words: np.ndarray) -> int:
@@ -261,46 +245,41 @@ class PhraseTrie:
                 base = int(at) - low
                 if base + high < len(self.parent) and not self.parent[base + words].any():
                     return base
-        base = int(np.flatnonzero(self.parent)[-1]) + 1 - low
+        base = self._last + 1 - low
         missing = base + high + 1 - len(self.parent)
         if missing > 0:
             more = np.zeros((2, missing + len(self.parent)), dtype=np.int64)
             self.base, self.parent = (np.concatenate(x) for x in zip((self.base, self.parent), more))
         return base
 
-    def count(self, words: Words, totals: np.ndarray) -> None:
-        """Add to ``totals`` how often each state is met in the texts."""
-        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-        number = np.where(self.hashes[at] == words.hashes, at + 1, 0)
-        states = self._step(np.ones(len(number), dtype=np.int64), number)
-        for k in range(1, LONGEST + 1):
-            totals += np.bincount(states, minlength=len(totals))
-            going = np.where(words.joined[k - 1:len(number) - 1], states[:-1], 0)
-            states = self._step(going, number[k:])
+    @property
+    def _last(self) -> int:
+        return int(np.flatnonzero(self.parent)[-1])
 
     def _step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         to = np.clip(self.base[states] + words, 0, len(self.parent) - 1)
         return np.where((states > 0) & (self.parent[to] == states), to, 0)
 
-
-def _hashes_of(pairs: list[tuple[str, str]]) -> np.ndarray:
-    """The hashes that ``split_words`` gives to pairs of a language and a word."""
-    names: dict[str, int] = {}
-    langs = np.array([names.setdefault(lang, len(names)) for lang, _ in pairs])
-    seeds = np.array([xxhash.xxh3_64_intdigest(name) for name in names], dtype=np.uint64)
-    text = " ".join(word for _, word in pairs).encode("utf-8", "replace")
-    return split_words(text, lambda starts: langs, seeds).hashes
+    def count(self, block: np.ndarray, totals: np.ndarray) -> None:
+        """Add to ``totals`` how often each state is met in the block."""
+        block = block.view(np.int64)
+        at = np.minimum(np.searchsorted(self.words, block), len(self.words) - 1)
+        word = np.where(self.words[at] == block, at + 1, 0)
+        states = self._step(np.ones(len(word), dtype=np.int64), word)
+        for k in range(1, LONGEST + 1):
+            totals += np.bincount(states, minlength=len(totals))
+            states = self._step(states[:-1], word[k:])
 
 
 def _counts(texts: DataFrame, phrases: DataFrame, tables: WorkTables, block: int) -> DataFrame:
-    """``phrases`` and how often each occurs, as ``f``.  Every ``block`` phrases
+    """``phrase`` and how often it occurs, as ``f``.  Every ``block`` phrases
     are a trie of their own and a pass over the texts."""
     spark = texts.sparkSession
     blocks, parts = -(-phrases.count() // block), []
     # phrases that begin alike share a trie
-    of = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 1)), F.lit(blocks))
+    of = F.pmod(F.xxhash64(F.col("phrase")[0]), F.lit(blocks))
     for i in range(blocks):
-        rows = [tuple(r) for r in phrases.where(of == i).collect()]
+        rows = [tuple(r[0]) for r in phrases.where(of == i).collect()]
         if not rows:
             continue
         trie = PhraseTrie(rows)
@@ -309,25 +288,24 @@ def _counts(texts: DataFrame, phrases: DataFrame, tables: WorkTables, block: int
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trie = shared.value
             totals = np.zeros(len(trie.parent), dtype=np.int64)
-            for words in _words(batches, {}):
+            for words in _arrays(batches):
                 trie.count(words, totals)
             met = np.flatnonzero(totals)
             yield pa.record_batch([pa.array(met), pa.array(totals[met])], names=["state", "f"])
 
-        names = spark.createDataFrame(
-            [(*row, end) for row, end in zip(rows, trie.ends)], "lang string, phrase string, state long")
+        names = spark.createDataFrame(list(zip(rows, trie.ends)), "phrase array<long>, state long")
         sums = texts.mapInArrow(count, "state long, f long").groupBy("state").agg(F.sum("f").alias("f"))
         parts.append(tables.save(names.join(sums, "state").drop("state"), f"counts_{i}"))
     if not parts:
         return phrases.withColumn("f", F.lit(0).cast("long"))
-    counts = parts[0]
-    for part in parts[1:]:
-        counts = counts.unionByName(part)
-    return counts
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _part(first, length):
-    return F.array_join(F.slice("words", first, length), " ")
+def _parts(phrase, shortest: int):
+    """All shorter phrases of at least ``shortest`` words in a phrase."""
+    return F.flatten(F.transform(
+        F.sequence(F.lit(shortest), F.size(phrase) - 1), lambda size: F.transform(
+            F.sequence(F.lit(1), F.size(phrase) - size + 1), lambda first: F.slice(phrase, first, size))))
 
 
 def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, covered_percent: int = 100,
@@ -345,29 +323,37 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, covered
 
     Words are told apart by 64-bit hashes."""
     tables = WorkTables(docs.sparkSession)
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    candidates, sizes = _candidates(texts, tables, min_count)
+    read = tables.save(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
+        _numbers, "block binary, word long, lang string, spelling string, n long"), "texts")
+    texts = read.where("block is not null").select("block")
+    words = tables.save(read.where("block is null").groupBy("word", "lang", "spelling").agg(
+        F.sum("n").alias("n")), "words")
+    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    words = words.where(F.col("n") >= min_count)
+
+    candidates = _candidates(texts, words, tables, min_count)
     counts = tables.save(_counts(texts, candidates, tables, trie_phrases).where(F.col("f") >= min_count),
                          "counts")
-    phrases = counts.withColumnRenamed("f", "a").withColumn("words", F.split("phrase", " ")).where(
-        F.size("words") > 1)
-
-    inner = F.transform(F.sequence(F.lit(2), F.size("words") - 1), lambda size: F.transform(
-        F.sequence(F.lit(1), F.size("words") - size + 1), lambda first: _part(first, size)))
-    covered = (phrases.where(F.size("words") > 2).select("lang", "a", F.explode(F.flatten(inner)).alias("phrase"))
-               .groupBy("lang", "phrase").agg(F.max("a").alias("longer")))
-    cut = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
-    cuts = (cut.withColumn("left", _part(F.lit(1), F.col("k")))
-            .withColumn("right", _part(F.col("k") + 1, F.size("words")))
-            .join(counts.toDF("lang", "left", "l"), ["lang", "left"])
-            .join(counts.toDF("lang", "right", "r"), ["lang", "right"]).join(sizes, "lang"))
+    tables.drop("texts")
+    phrases = counts.withColumnRenamed("f", "a").where(F.size("phrase") > 1)
+    covered = (phrases.where(F.size("phrase") > 2).select("a", F.explode(_parts(F.col("phrase"), 2)).alias("phrase"))
+               .groupBy("phrase").agg(F.max("a").alias("longer")))
+    free = phrases.join(covered, "phrase", "left").where(
+        F.coalesce(F.col("longer") * 100 < F.col("a") * covered_percent, F.lit(True)))
+    spelled = (free.select("phrase", F.posexplode("phrase").alias("at", "word")).join(words.drop("n"), "word")
+               .groupBy("phrase").agg(F.first("lang").alias("lang"), F.array_join(F.transform(
+                   F.array_sort(F.collect_list(F.struct("at", "spelling"))), lambda x: x["spelling"]), " ")
+                   .alias("spelling")))
+
+    cuts = (free.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)))
+            .withColumn("left", F.slice("phrase", F.lit(1), F.col("k")))
+            .withColumn("right", F.slice("phrase", F.col("k") + 1, F.size("phrase")))
+            .join(counts.toDF("left", "l"), "left").join(counts.toDF("right", "r"), "right")
+            .join(spelled, "phrase").join(sizes, "lang"))
     whole = {c: F.col(c).cast("decimal(20,0)") for c in "alrn"}
     score = F.call_function("div", F.lit(1000) * whole["a"] * whole["n"], whole["l"] * whole["r"])
-    best = cuts.groupBy("lang", "phrase", "a", "n").agg(
+    best = cuts.groupBy("lang", "spelling", "a", "n").agg(
         F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (best.join(covered, ["lang", "phrase"], "left")
-            .where(F.coalesce(F.col("longer") * 100 < F.col("a") * covered_percent, F.lit(True)))
-            .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
+    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "spelling")
+    return (best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+            .select("lang", "rank", F.col("spelling").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score"))

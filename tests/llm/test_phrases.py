@@ -41,7 +41,7 @@ def plain_phrases(rows, least=100, top=2000, percent=100):
 
 def test_phrases_equal_a_full_count(spark):
     rng = random.Random(3)
-    vocabulary = ["the", "Of", "new", "york", "é", "漢字", "#x", "\U0001f600", "a\x00b", *"abcdefgh"]
+    vocabulary = ["en", "de", "fr", "the", "Of", "new", "york", "é", "漢字", "#x", "\U0001f600", "a\x00b", *"abcdefgh"]
     rows = []
     for i in range(400):
         words = [rng.choice(["new york city hall", "of the", *vocabulary]) for _ in range(60)]
