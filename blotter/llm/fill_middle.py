@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import portions
+
 #: Marks before the prefix, the suffix and the middle.
 MARKS = ("<P>", "<S>", "<M>")
 #: Texts are rearranged in portions of about this many bytes.
@@ -66,17 +68,6 @@ def _rearranged(batch: pa.RecordBatch, marks: tuple, rate: int, spm_rate: int) -
         names=["doc_id", "n", "form", "prefix_chars", "middle_chars", "output"])
 
 
-def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows in slices whose texts have about ``PORTION`` bytes, or one row."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
-    start = 0
-    while start < len(sizes):
-        before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + PORTION, "right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def fill_in_middle(docs: DataFrame, seed: int = 7, rate: int = 100, spm_rate: int = 50,
                    marks: tuple[str, str, str] = MARKS) -> DataFrame:
     """Rearrange ``rate`` percent of the texts around a middle of whole lines.
@@ -95,7 +86,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 7, rate: int = 100, spm_rate: in
 
     def rearrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in _portions(batch):
+            for portion in portions(batch, PORTION):
                 yield _rearranged(portion, marks, rate, spm_rate)
 
     return docs.select(F.col("doc_id").cast("long"), "text", *draws).mapInArrow(

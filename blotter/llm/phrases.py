@@ -16,14 +16,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import portions
 from blotter.sources.work_tables import WorkTables
 
 LONGEST = 5
-#: Texts are kept in blocks and reported in portions of about this many words.
+#: Texts are read in portions of this many bytes.
+TEXT_BYTES = 24 << 20
+#: They are kept in blocks and reported in portions of about this many words.
 BLOCK, PORTION = 200_000, 4_000_000
 #: Candidates are remembered in a map of 2 ** 26 bits: 8 MB at any data size.
 _BITS = 26
@@ -42,67 +46,47 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-class _WordHashes(dict):
-    """64-bit hashes of the words met; 0 for the end of a piece."""
+def _hashes(words: pa.Array, seed: int = 0) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in words.to_pylist()], dtype=np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word) if word != b"." else 0
-        return value
 
-
-def _pieces(text: str | None) -> Iterator[list[bytes]]:
-    """The words of a text, a full stop after each piece.  Long texts come in parts."""
-    data, start = (text or "").encode("utf-8", "replace").translate(_LETTERS) + b".", 0
-    while start < len(data):
-        end = data.find(b".", min(start + (1 << 20), len(data) - 1)) + 1
-        yield data[start:end].replace(b".", b" . ").split()
-        start = end
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words in lower case, with full stops where pieces end, and their rows."""
+    offsets = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy())).astype(np.int32)
+    plain = b"".join(texts.cast(pa.binary()).to_pylist()).translate(_LETTERS)
+    lower = pa.StringArray.from_buffers(
+        len(texts), pa.py_buffer(offsets), pa.py_buffer(plain))
+    ended = pc.binary_join_element_wise(pc.replace_substring(lower, ".", " . "), " . ", "")
+    split = pc.ascii_split_whitespace(ended)
+    tokens, row = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    real = pc.binary_length(tokens).to_numpy() > 0
+    return tokens.filter(pa.array(real)), row[real]
 
 
 def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts as blocks of 64-bit numbers, one for each word of a language and
     0 between pieces; also the words of every portion with their counts."""
-    known, blocks, size = _WordHashes(), [], 0
-    tokens, langs, counts, names = [], [], [], {}
-
-    def block() -> pa.RecordBatch:
-        word = np.fromiter(map(known.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
-        lang = np.repeat(np.array(langs, dtype=np.uint64), counts)
-        number = np.where(word == 0, np.uint64(0), _mix(word ^ lang))
-        blocks.append((number, word, lang))
-        return pa.record_batch([pa.array([number.tobytes()]), *[pa.nulls(1, t) for t in (
-            pa.int64(), pa.string(), pa.string(), pa.int64())]], names=_TEXTS)
-
-    def words() -> pa.RecordBatch:
-        number, word, lang = map(np.concatenate, zip(*blocks))
-        found, first, n = np.unique(number, return_index=True, return_counts=True)
-        first, found, n = (x[found != 0] for x in (first, found, n))
-        spelled = {h: w.decode() for w, h in known.items()}
-        return pa.record_batch(
-            [pa.nulls(len(n), pa.binary()), pa.array(found.view(np.int64)),
-             pa.array(map(names.get, lang[first].tolist()), pa.string()),
-             pa.array(map(spelled.get, word[first].tolist()), pa.string()), pa.array(n)], names=_TEXTS)
-
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            seed = xxhash.xxh3_64_intdigest(lang.as_py(), seed=1)
-            names[seed] = lang.as_py()
-            for piece in _pieces(text.as_py()):
-                tokens += piece
-                langs.append(seed)
-                counts.append(len(piece))
-                if len(tokens) >= BLOCK:
-                    yield block()
-                    size += len(tokens)
-                    tokens, langs, counts = [], [], []
-                    if size >= PORTION:
-                        yield words()
-                        blocks, size = [], 0
-                        known.clear()
-    if tokens:
-        yield block()
-    if blocks:
-        yield words()
+        for portion in portions(batch, TEXT_BYTES):
+            tokens, row = _tokens(portion["text"].cast(pa.string()).fill_null(""))
+            words, langs = tokens.dictionary_encode(), portion["lang"].dictionary_encode()
+            word, lang = words.indices.to_numpy(), langs.indices.to_numpy()[row]
+            of_word, of_lang = _hashes(words.dictionary), _hashes(langs.dictionary, seed=1)
+            ends = word == words.dictionary.index(".").as_py()
+            number = np.where(ends, np.uint64(0), _mix(of_word[word] ^ of_lang[lang]))
+
+            pairs, n = np.unique(lang[~ends] * np.int64(len(of_word)) + word[~ends], return_counts=True)
+            lang, word = np.divmod(pairs, len(of_word))
+            yield pa.record_batch(
+                [pa.nulls(len(n), pa.binary()), pa.array(_mix(of_word[word] ^ of_lang[lang]).view(np.int64)),
+                 langs.dictionary.take(pa.array(lang)).cast(pa.string()), words.dictionary.take(pa.array(word)),
+                 pa.array(n)], names=_TEXTS)
+            # blocks end where pieces do
+            ends = np.flatnonzero(ends) + 1
+            cuts = np.unique(ends[np.searchsorted(ends, np.arange(BLOCK, len(number), BLOCK))])
+            blocks = [part.tobytes() for part in np.split(number, cuts)]
+            yield pa.record_batch([pa.array(blocks, pa.binary()), *[pa.nulls(len(blocks), t) for t in (
+                pa.int64(), pa.string(), pa.string(), pa.int64())]], names=_TEXTS)
 
 
 _TEXTS = ["block", "word", "lang", "spelling", "n"]
@@ -214,20 +198,22 @@ class PhraseTrie:
         rank = {word: i + 1 for i, word in enumerate(self.words.tolist())}
         self.base, self.parent = np.zeros((2, 2 * len(rank) + 8), dtype=np.int64)
         self.parent[:2] = -1
-        self._free = 2                     # no state before is free
         children: dict = {}
         for phrase in phrases:
             node = children
             for word in phrase:
                 node = node.setdefault(rank[word], {})
-        waiting = [(1, children)]
-        while waiting:
-            state, below = waiting.pop()
-            if below:
-                self.base[state] = base = self._place(np.fromiter(below, dtype=np.int64))
+        level = [(1, children)]
+        while level:
+            self._from, deeper = 2, []
+            for state, below in sorted(level, key=lambda node: -len(node[1])):
+                base = self._place(np.fromiter(below, dtype=np.int64))
+                self.base[state] = base
                 for word, node in below.items():
                     self.parent[base + word] = state
-                    waiting.append((base + word, node))
+                    if node:
+                        deeper.append((base + word, node))
+            level = deeper
         self.ends = []
         for phrase in phrases:
             state = 1
@@ -236,25 +222,20 @@ class PhraseTrie:
             self.ends.append(state)
 
     def _place(self, words: np.ndarray) -> int:
-        """A base that puts all ``words`` on free states."""
-        low, high = int(words.min()), int(words.max())
-        free = self._free + np.flatnonzero(self.parent[self._free:self._free + 4096] == 0)
-        if len(free):
-            self._free = int(free[0])
-            for at in free[:32]:
-                base = int(at) - low
-                if base + high < len(self.parent) and not self.parent[base + words].any():
-                    return base
-        base = self._last + 1 - low
-        missing = base + high + 1 - len(self.parent)
-        if missing > 0:
-            more = np.zeros((2, missing + len(self.parent)), dtype=np.int64)
-            self.base, self.parent = (np.concatenate(x) for x in zip((self.base, self.parent), more))
-        return base
-
-    @property
-    def _last(self) -> int:
-        return int(np.flatnonzero(self.parent)[-1])
+        """A base that puts all ``words`` on free states, looked for from ``_from`` on."""
+        low = int(words.min())
+        gaps = words - low
+        tries = max(1, (1 << 16) // len(words))
+        while True:
+            missing = self._from + 4096 + int(gaps.max()) + 1 - len(self.parent)
+            if missing > 0:
+                more = np.zeros((2, missing + len(self.parent)), dtype=np.int64)
+                self.base, self.parent = (np.concatenate(x) for x in zip((self.base, self.parent), more))
+            free = self._from + np.flatnonzero(self.parent[self._from:self._from + 4096] == 0)[:tries]
+            fits = np.flatnonzero((self.parent[free[:, None] + gaps] == 0).all(axis=1))
+            if len(fits):
+                return int(free[fits[0]]) - low
+            self._from = int(free[-1]) + 1 if len(free) else self._from + 4096
 
     def _step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         to = np.clip(self.base[states] + words, 0, len(self.parent) - 1)
