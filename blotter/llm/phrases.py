@@ -26,7 +26,7 @@ from blotter.sources.work_tables import WorkTables
 
 LONGEST = 5
 #: Texts are read in portions of this many bytes.
-TEXT_BYTES = 24 << 20
+TEXT_BYTES = 8 << 20
 #: They are kept in blocks and reported in portions of about this many words.
 BLOCK, PORTION = 200_000, 4_000_000
 #: Candidates are remembered in a map of 2 ** 26 bits: 8 MB at any data size.
@@ -109,7 +109,7 @@ def _runs(block: np.ndarray, k: int) -> np.ndarray:
 def _phrase_report(blocks: list[np.ndarray], k: int, least: int, known: np.ndarray) -> pa.RecordBatch:
     """Phrases of ``k`` words that the blocks hold ``least`` times or more and
     whose two shorter phrases are ``known``; also a row without a phrase."""
-    hashes, phrases = [], []
+    hashes, places, start = [], [], 0
     for block in blocks:
         bit = _runs(block, k - 1) >> np.uint64(64 - _BITS)
         safe = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -118,16 +118,18 @@ def _phrase_report(blocks: list[np.ndarray], k: int, least: int, known: np.ndarr
             safe &= block[i:i + len(safe)] != 0
         at = np.flatnonzero(safe)
         hashes.append(_runs(block, k)[at])
-        phrases.append(np.stack([block[at + i] for i in range(k)], axis=1))
+        places.append((at + start).astype(np.int32))
+        start += len(block)
     h = np.concatenate(hashes)
     often, counts = np.unique(h, return_counts=True)
     often, counts = often[counts >= least], counts[counts >= least]
     example = np.zeros(len(often), dtype=np.int64)
     if len(often):
-        at = np.minimum(np.searchsorted(often, h), len(often) - 1)
-        same = np.flatnonzero(often[at] == h)
-        example[at[same]] = same
-    words = np.concatenate(phrases)[example].view(np.int64).reshape(-1)
+        for part, place in zip(hashes, places):
+            at = np.minimum(np.searchsorted(often, part), len(often) - 1)
+            same = often[at] == part
+            example[at[same]] = place[same]
+    words = np.concatenate(blocks)[example[:, None] + np.arange(k)].view(np.int64).reshape(-1)
     ends = np.append(np.arange(len(often) + 1), len(often)) * k
     return pa.record_batch([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words)),
                             pa.array(np.append(often.view(np.int64), 0)), pa.array(np.append(counts, 0))],
@@ -167,11 +169,13 @@ def _bit_map(phrases: DataFrame) -> np.ndarray:
 def _candidates(texts: DataFrame, words: DataFrame, tables: WorkTables, min_count: int) -> DataFrame:
     """``phrase`` (word numbers) of all phrases that may occur ``min_count`` times."""
     level = words.select(F.array("word").alias("phrase"), F.col("word").alias("hash"))
-    found, portions, all_reported = level, 1, F.size("phrase") == 0
+    found, all_reported = level, F.size("phrase") == 0
+    # at first only the least number of portions is known
+    portions = max(texts.rdd.getNumPartitions(), -(-min_count // 2))
     for k in range(2, LONGEST + 1):
         known = _bit_map(level)
         # who is rarer than that in every portion is too rare in all of them
-        least = -(-min_count // portions) if k > 2 else 2
+        least = -(-min_count // portions)
         while True:
             seen = _reported(texts, k, least, known)
             if least == 1:
@@ -307,21 +311,22 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, covered
     read = tables.save(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
         _numbers, "block binary, word long, lang string, spelling string, n long"), "texts")
     texts = read.where("block is not null").select("block")
-    words = tables.save(read.where("block is null").groupBy("word", "lang", "spelling").agg(
-        F.sum("n").alias("n")), "words")
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    words = words.where(F.col("n") >= min_count)
+    words = read.where("block is null")
+    sizes = tables.save(words.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
+    often = tables.save(words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+                        .select("word"), "words")
 
-    candidates = _candidates(texts, words, tables, min_count)
+    candidates = _candidates(texts, often, tables, min_count)
     counts = tables.save(_counts(texts, candidates, tables, trie_phrases).where(F.col("f") >= min_count),
                          "counts")
-    tables.drop("texts")
     phrases = counts.withColumnRenamed("f", "a").where(F.size("phrase") > 1)
     covered = (phrases.where(F.size("phrase") > 2).select("a", F.explode(_parts(F.col("phrase"), 2)).alias("phrase"))
                .groupBy("phrase").agg(F.max("a").alias("longer")))
     free = phrases.join(covered, "phrase", "left").where(
         F.coalesce(F.col("longer") * 100 < F.col("a") * covered_percent, F.lit(True)))
-    spelled = (free.select("phrase", F.posexplode("phrase").alias("at", "word")).join(words.drop("n"), "word")
+    used = free.select(F.explode("phrase").alias("word")).distinct()
+    spellings = words.select("word", "lang", "spelling").join(used, "word", "left_semi").distinct()
+    spelled = (free.select("phrase", F.posexplode("phrase").alias("at", "word")).join(spellings, "word")
                .groupBy("phrase").agg(F.first("lang").alias("lang"), F.array_join(F.transform(
                    F.array_sort(F.collect_list(F.struct("at", "spelling"))), lambda x: x["spelling"]), " ")
                    .alias("spelling")))

@@ -54,7 +54,7 @@ def test_phrases_equal_a_full_count(spark):
     docs = spark.createDataFrame(rows, DOC.replace("form", "lang")).repartition(6)
     want = plain_phrases([(r[4], r[1]) for r in rows], least=20, top=50, percent=90)
     assert {r[0] for r in want} == {"en", "de", "und", ""}
-    for size in (phrases.TRIE_PHRASES, 100):
+    for size in (phrases.TRIE_PHRASES, 600):
         got = phrases.collocations(docs, 20, 50, 90, trie_phrases=size)
         assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
         assert sorted(map(tuple, got.collect())) == want
