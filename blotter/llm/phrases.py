@@ -26,9 +26,9 @@ from blotter.sources.work_tables import WorkTables
 
 LONGEST = 5
 #: Texts are read in portions of this many bytes.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 3 << 20
 #: They are kept in blocks and reported in portions of about this many words.
-BLOCK, PORTION = 200_000, 4_000_000
+BLOCK, PORTION = 200_000, 3_000_000
 #: Candidates are remembered in a map of 2 ** 26 bits: 8 MB at any data size.
 _BITS = 26
 #: Phrases in one trie, which every worker holds.
