@@ -2,8 +2,8 @@
 
 One pass over the texts counts words and keeps the texts as numbers.  A phrase
 can only be frequent if the phrases in it are, so candidates grow word by word:
-each pass over the numbers reports, per portion, the phrases that lie within
-candidates of the pass before, and leaves out what is too rare in every portion
+each pass over the numbers reports, per batch, the phrases that lie within
+candidates of the pass before, and leaves out what is too rare in every batch
 to matter.  One more pass counts the candidates exactly: they form a
 double-array trie, numpy moves the states of all text positions a word on at a
 time, and the tasks' counts of accepting states are summed.
@@ -27,8 +27,10 @@ from blotter.sources.work_tables import WorkTables
 LONGEST = 5
 #: Texts are read in portions of this many bytes.
 TEXT_BYTES = 3 << 20
-#: They are kept in blocks and reported in portions of about this many words.
-BLOCK, PORTION = 200_000, 3_000_000
+#: They are kept in rows of about this many words, so that a batch of rows is small.
+ROW_WORDS = 300
+#: Words hashed at once.
+_STRIDE = 200_000
 #: Candidates are remembered in a map of 2 ** 26 bits: 8 MB at any data size.
 _BITS = 26
 #: Phrases in one trie, which every worker holds.
@@ -64,7 +66,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts as blocks of 64-bit numbers, one for each word of a language and
+    """The texts as rows of 64-bit numbers, one for each word of a language and
     0 between pieces; also the words of every portion with their counts."""
     for batch in batches:
         for portion in portions(batch, TEXT_BYTES):
@@ -81,21 +83,23 @@ def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.nulls(len(n), pa.binary()), pa.array(_mix(of_word[word] ^ of_lang[lang]).view(np.int64)),
                  langs.dictionary.take(pa.array(lang)).cast(pa.string()), words.dictionary.take(pa.array(word)),
                  pa.array(n)], names=_TEXTS)
-            # blocks end where pieces do
+            # rows end where pieces do
             ends = np.flatnonzero(ends) + 1
-            cuts = np.unique(ends[np.searchsorted(ends, np.arange(BLOCK, len(number), BLOCK))])
-            blocks = [part.tobytes() for part in np.split(number, cuts)]
-            yield pa.record_batch([pa.array(blocks, pa.binary()), *[pa.nulls(len(blocks), t) for t in (
+            cuts = np.unique(np.concatenate(
+                ([0], ends[np.searchsorted(ends, np.arange(ROW_WORDS, len(number), ROW_WORDS))], ends[-1:])))
+            rows = len(cuts) - 1
+            block = pa.BinaryArray.from_buffers(pa.binary(), rows, [
+                None, pa.py_buffer((8 * cuts).astype(np.int32)), pa.py_buffer(number)])
+            yield pa.record_batch([block, *[pa.nulls(rows, t) for t in (
                 pa.int64(), pa.string(), pa.string(), pa.int64())]], names=_TEXTS)
 
 
 _TEXTS = ["block", "word", "lang", "spelling", "n"]
 
 
-def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for block in batch["block"]:
-            yield np.frombuffer(block.as_buffer(), dtype=np.uint64)
+def _block(batch: pa.RecordBatch) -> np.ndarray:
+    """The numbers of all rows of a batch."""
+    return np.frombuffer(b"".join(batch["block"].to_pylist()), dtype=np.uint64)
 
 
 def _runs(block: np.ndarray, k: int) -> np.ndarray:
@@ -106,20 +110,20 @@ def _runs(block: np.ndarray, k: int) -> np.ndarray:
     return h
 
 
-def _phrase_report(blocks: list[np.ndarray], k: int, least: int, known: np.ndarray) -> pa.RecordBatch:
-    """Phrases of ``k`` words that the blocks hold ``least`` times or more and
+def _phrase_report(block: np.ndarray, k: int, least: int, known: np.ndarray) -> pa.RecordBatch:
+    """Phrases of ``k`` words that the block holds ``least`` times or more and
     whose two shorter phrases are ``known``; also a row without a phrase."""
-    hashes, places, start = [], [], 0
-    for block in blocks:
-        bit = _runs(block, k - 1) >> np.uint64(64 - _BITS)
+    hashes, places = [], []
+    for start in range(0, max(1, len(block) - k + 1), _STRIDE):
+        part = block[start:start + _STRIDE + k - 1]
+        bit = _runs(part, k - 1) >> np.uint64(64 - _BITS)
         safe = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         safe = safe[:-1] & safe[1:]
         for i in range(k):
-            safe &= block[i:i + len(safe)] != 0
+            safe &= part[i:i + len(safe)] != 0
         at = np.flatnonzero(safe)
-        hashes.append(_runs(block, k)[at])
+        hashes.append(_runs(part, k)[at])
         places.append((at + start).astype(np.int32))
-        start += len(block)
     h = np.concatenate(hashes)
     often, counts = np.unique(h, return_counts=True)
     often, counts = often[counts >= least], counts[counts >= least]
@@ -129,7 +133,7 @@ def _phrase_report(blocks: list[np.ndarray], k: int, least: int, known: np.ndarr
             at = np.minimum(np.searchsorted(often, part), len(often) - 1)
             same = often[at] == part
             example[at[same]] = place[same]
-    words = np.concatenate(blocks)[example[:, None] + np.arange(k)].view(np.int64).reshape(-1)
+    words = block[example[:, None] + np.arange(k)].view(np.int64).reshape(-1)
     ends = np.append(np.arange(len(often) + 1), len(often)) * k
     return pa.record_batch([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words)),
                             pa.array(np.append(often.view(np.int64), 0)), pa.array(np.append(counts, 0))],
@@ -137,22 +141,16 @@ def _phrase_report(blocks: list[np.ndarray], k: int, least: int, known: np.ndarr
 
 
 def _reported(texts: DataFrame, k: int, least: int, known: np.ndarray) -> DataFrame:
-    """What all portions report, summed (see ``_phrase_report``)."""
+    """What all batches report, summed (see ``_phrase_report``)."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, size = [], 0
-        for block in _arrays(batches):
-            blocks.append(block)
-            size += len(block)
-            if size >= PORTION:
-                yield _phrase_report(blocks, k, least, shared.value)
-                blocks, size = [], 0
-        if blocks:
-            yield _phrase_report(blocks, k, least, shared.value)
+        for batch in batches:
+            if batch.num_rows:
+                yield _phrase_report(_block(batch), k, least, shared.value)
 
     return texts.mapInArrow(read, "phrase array<long>, hash long, n long").groupBy("phrase", "hash").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("portions"))
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("batches"))
 
 
 def _bit_map(phrases: DataFrame) -> np.ndarray:
@@ -170,22 +168,22 @@ def _candidates(texts: DataFrame, words: DataFrame, tables: WorkTables, min_coun
     """``phrase`` (word numbers) of all phrases that may occur ``min_count`` times."""
     level = words.select(F.array("word").alias("phrase"), F.col("word").alias("hash"))
     found, all_reported = level, F.size("phrase") == 0
-    # at first only the least number of portions is known
-    portions = max(texts.rdd.getNumPartitions(), -(-min_count // 2))
+    # at first only the least number of batches is known
+    batches = max(texts.rdd.getNumPartitions(), -(-min_count // 2))
     for k in range(2, LONGEST + 1):
         known = _bit_map(level)
-        # who is rarer than that in every portion is too rare in all of them
-        least = -(-min_count // portions)
+        # who is rarer than that in every batch is too rare in all of them
+        least = -(-min_count // batches)
         while True:
             seen = _reported(texts, k, least, known)
             if least == 1:
                 seen = seen.where((F.col("n") >= min_count) | all_reported)
             seen = tables.save(seen, f"seen_{k}_{least}")
-            portions = seen.where(all_reported).agg(F.sum("portions")).first()[0] or 1
-            if (least - 1) * portions < min_count:
+            batches = seen.where(all_reported).agg(F.sum("batches")).first()[0] or 1
+            if (least - 1) * batches < min_count:
                 break
             least = 1
-        most = F.col("n") + (portions - F.col("portions")) * (least - 1)
+        most = F.col("n") + (batches - F.col("batches")) * (least - 1)
         level = tables.save(seen.where(~all_reported & (most >= min_count)).select("phrase", "hash"), f"level_{k}")
         tables.drop(f"seen_{k}_{least}")
         found = found.unionByName(level)
@@ -248,12 +246,14 @@ class PhraseTrie:
     def count(self, block: np.ndarray, totals: np.ndarray) -> None:
         """Add to ``totals`` how often each state is met in the block."""
         block = block.view(np.int64)
-        at = np.minimum(np.searchsorted(self.words, block), len(self.words) - 1)
-        word = np.where(self.words[at] == block, at + 1, 0)
-        states = self._step(np.ones(len(word), dtype=np.int64), word)
-        for k in range(1, LONGEST + 1):
-            totals += np.bincount(states, minlength=len(totals))
-            states = self._step(states[:-1], word[k:])
+        for start in range(0, len(block), _STRIDE):
+            part = block[start:start + _STRIDE + LONGEST - 1]
+            at = np.minimum(np.searchsorted(self.words, part), len(self.words) - 1)
+            word = np.where(self.words[at] == part, at + 1, 0)
+            states = self._step(np.ones(min(_STRIDE, len(part)), dtype=np.int64), word[:_STRIDE])
+            for k in range(1, LONGEST + 1):
+                totals += np.bincount(states, minlength=len(totals))
+                states = self._step(states[:max(0, len(word) - k)], word[k:k + len(states)])
 
 
 def _counts(texts: DataFrame, phrases: DataFrame, tables: WorkTables, block: int) -> DataFrame:
@@ -273,8 +273,8 @@ def _counts(texts: DataFrame, phrases: DataFrame, tables: WorkTables, block: int
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trie = shared.value
             totals = np.zeros(len(trie.parent), dtype=np.int64)
-            for words in _arrays(batches):
-                trie.count(words, totals)
+            for batch in batches:
+                trie.count(_block(batch), totals)
             met = np.flatnonzero(totals)
             yield pa.record_batch([pa.array(met), pa.array(totals[met])], names=["state", "f"])
 
