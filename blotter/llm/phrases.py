@@ -193,35 +193,29 @@ def _candidates(texts: DataFrame, words: DataFrame, tables: WorkTables, min_coun
 class PhraseTrie:
     """Phrases as a double array: the child of state ``s`` by word ``w`` is
     ``base[s] + w`` if ``parent`` names ``s`` there.  State 0 is none, 1 the root.
-    ``ends`` holds the states of the phrases, which are tuples of numbers."""
-
-    def __init__(self, phrases: list[tuple[int, ...]]):
-        self.words = np.unique(np.array([word for phrase in phrases for word in phrase], dtype=np.int64))
-        rank = {word: i + 1 for i, word in enumerate(self.words.tolist())}
-        self.base, self.parent = np.zeros((2, 2 * len(rank) + 8), dtype=np.int64)
+    ``phrases`` are lists of numbers, ``ends`` holds the state of each."""
+
+    def __init__(self, phrases: pa.ListArray):
+        length = pc.list_value_length(phrases).to_numpy()
+        self.words, word = np.unique(phrases.flatten().to_numpy(), return_inverse=True)
+        word += 1
+        first = np.cumsum(length) - length
+        self.base, self.parent = np.zeros((2, 2 * len(self.words) + 8), dtype=np.int64)
         self.parent[:2] = -1
-        children: dict = {}
-        for phrase in phrases:
-            node = children
-            for word in phrase:
-                node = node.setdefault(rank[word], {})
-        level = [(1, children)]
-        while level:
-            self._from, deeper = 2, []
-            for state, below in sorted(level, key=lambda node: -len(node[1])):
-                base = self._place(np.fromiter(below, dtype=np.int64))
-                self.base[state] = base
-                for word, node in below.items():
-                    self.parent[base + word] = state
-                    if node:
-                        deeper.append((base + word, node))
-            level = deeper
-        self.ends = []
-        for phrase in phrases:
-            state = 1
-            for word in phrase:
-                state = int(self.base[state]) + rank[word]
-            self.ends.append(state)
+        self.ends = np.ones(len(phrases), dtype=np.int64)
+        for k in range(int(length.max())):
+            longer = np.flatnonzero(length > k)
+            state, child = self.ends[longer], word[first[longer] + k]
+            # the distinct children of every state, states with many first
+            pairs = np.unique(state * (len(self.words) + 1) + child)
+            of, children = np.divmod(pairs, len(self.words) + 1)
+            groups = np.split(children, np.flatnonzero(np.diff(of)) + 1)
+            states, self._from = np.unique(of), 2
+            for i in np.argsort([-len(group) for group in groups], kind="stable"):
+                base = self._place(groups[i])
+                self.base[states[i]] = base
+                self.parent[base + groups[i]] = states[i]
+            self.ends[longer] = self.base[state] + child
 
     def _place(self, words: np.ndarray) -> int:
         """A base that puts all ``words`` on free states, looked for from ``_from`` on."""
@@ -264,10 +258,10 @@ def _counts(texts: DataFrame, phrases: DataFrame, tables: WorkTables, block: int
     # phrases that begin alike share a trie
     of = F.pmod(F.xxhash64(F.col("phrase")[0]), F.lit(blocks))
     for i in range(blocks):
-        rows = [tuple(r[0]) for r in phrases.where(of == i).collect()]
-        if not rows:
+        chosen = phrases.where(of == i).toArrow()["phrase"].combine_chunks()
+        if not len(chosen):
             continue
-        trie = PhraseTrie(rows)
+        trie = PhraseTrie(chosen)
         shared = spark.sparkContext.broadcast(trie)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -278,7 +272,7 @@ def _counts(texts: DataFrame, phrases: DataFrame, tables: WorkTables, block: int
             met = np.flatnonzero(totals)
             yield pa.record_batch([pa.array(met), pa.array(totals[met])], names=["state", "f"])
 
-        names = spark.createDataFrame(list(zip(rows, trie.ends)), "phrase array<long>, state long")
+        names = spark.createDataFrame(pa.table({"phrase": chosen, "state": trie.ends}))
         sums = texts.mapInArrow(count, "state long, f long").groupBy("state").agg(F.sum("f").alias("f"))
         parts.append(tables.save(names.join(sums, "state").drop("state"), f"counts_{i}"))
     if not parts:
