@@ -307,8 +307,8 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, covered
     texts = read.where("block is not null").select("block")
     words = read.where("block is null")
     sizes = tables.save(words.groupBy("lang").agg(F.sum("n").alias("n")), "sizes")
-    often = tables.save(words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-                        .select("word"), "words")
+    often = tables.save(words.groupBy("word", "lang", "spelling").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= min_count).drop("n"), "words")
 
     candidates = _candidates(texts, often, tables, min_count)
     counts = tables.save(_counts(texts, candidates, tables, trie_phrases).where(F.col("f") >= min_count),
@@ -318,9 +318,7 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, covered
                .groupBy("phrase").agg(F.max("a").alias("longer")))
     free = phrases.join(covered, "phrase", "left").where(
         F.coalesce(F.col("longer") * 100 < F.col("a") * covered_percent, F.lit(True)))
-    used = free.select(F.explode("phrase").alias("word")).distinct()
-    spellings = words.select("word", "lang", "spelling").join(used, "word", "left_semi").distinct()
-    spelled = (free.select("phrase", F.posexplode("phrase").alias("at", "word")).join(spellings, "word")
+    spelled = (free.select("phrase", F.posexplode("phrase").alias("at", "word")).join(often, "word")
                .groupBy("phrase").agg(F.first("lang").alias("lang"), F.array_join(F.transform(
                    F.array_sort(F.collect_list(F.struct("at", "spelling"))), lambda x: x["spelling"]), " ")
                    .alias("spelling")))
