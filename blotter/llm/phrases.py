@@ -92,14 +92,18 @@ def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 None, pa.py_buffer((8 * cuts).astype(np.int32)), pa.py_buffer(number)])
             yield pa.record_batch([block, *[pa.nulls(rows, t) for t in (
                 pa.int64(), pa.string(), pa.string(), pa.int64())]], names=_TEXTS)
+        pa.default_memory_pool().release_unused()
 
 
 _TEXTS = ["block", "word", "lang", "spelling", "n"]
 
 
 def _block(batch: pa.RecordBatch) -> np.ndarray:
-    """The numbers of all rows of a batch."""
-    return np.frombuffer(b"".join(batch["block"].to_pylist()), dtype=np.uint64)
+    """The numbers of all rows of a batch, not copied."""
+    rows = batch["block"]
+    _, ends, data = rows.buffers()
+    ends = np.frombuffer(ends, dtype=np.int32)[rows.offset:rows.offset + len(rows) + 1]
+    return np.frombuffer(data, dtype=np.uint64, count=(ends[-1] - ends[0]) // 8, offset=ends[0])
 
 
 def _runs(block: np.ndarray, k: int) -> np.ndarray:
@@ -127,6 +131,7 @@ def _phrase_report(block: np.ndarray, k: int, least: int, known: np.ndarray) ->
     h = np.concatenate(hashes)
     often, counts = np.unique(h, return_counts=True)
     often, counts = often[counts >= least], counts[counts >= least]
+    del h
     example = np.zeros(len(often), dtype=np.int64)
     if len(often):
         for part, place in zip(hashes, places):
