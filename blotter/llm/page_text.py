@@ -2,8 +2,9 @@
 
 A page is read as a sequence in which words score by where they stand and
 tags score below zero.  The contiguous run with the largest sum, found in one
-linear scan, lies in the article; the text is that of the run's container
-without menus, adverts and the like.  The scores are learned from pages that
+linear scan, lies in the article.  If the page marks its article, the text is
+that of the marked element, otherwise that of the run's container without blocks
+of links; both without menus, adverts and the like.  The scores are learned from pages that
 mark their article themselves.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))", re.S)
+_RIGHTS = re.compile(r"(?:©|\(c\)|copyright\b|all rights reserved)", re.I)
 _NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -43,6 +45,8 @@ DROPPED_NAMES = frozenset(
 TALK_NAMES = frozenset("comment comments disqus respond related".split())
 #: What follows these in a name tells about the layout, not about the block.
 LAYOUT_WORDS = frozenset("no has with without".split())
+#: Fewer words than these are no text of a page, but a title or a notice.
+TEXT_WORDS = 10
 #: Elements that hold whole articles rather than one paragraph of them.
 CONTAINERS = frozenset("article main section div td body html".split())
 CLOSES_P = frozenset(
@@ -76,29 +80,45 @@ def _drop_rule(tag: str, attributes: str) -> str:
 
 
 def _settle_dropped(elements: list, sequence: list) -> list:
-    """The elements with their rules decided.  One that holds <main>, a form
-    around an <article>, or one with most of the page's words outside links
-    wraps the page and stays."""
+    """The elements with their rules decided.  Length alone keeps no element:
+    one with a dropped name stays if it holds <main> or all of the page's
+    <article>s, or if what surrounds it has no text of its own."""
     n = len(elements)
-    holds = [{tag} & {"article", "main"} for tag, _, _ in elements]
+    articles = [tag == "article" for tag, _, _ in elements]
+    mains = [tag == "main" for tag, _, _ in elements]
     for i in range(n - 1, 0, -1):                  # parents come before their children
-        if holds[i]:
-            holds[elements[i][1]] = holds[elements[i][1]] | holds[i]
-    rules, counted = [""] * n, [True] * n
+        articles[elements[i][1]] += articles[i]
+        mains[elements[i][1]] += mains[i]
+    rules, scope = [""] * n, [0] * n               # the nearest element with a rule
     for i, (tag, parent, rule) in enumerate(elements):
-        if rule in ("part", "talk") and ("main" in holds[i] or tag == "form" and holds[i]):
+        if rule in ("part", "talk") and (mains[i] or tag == "form" and articles[i]):
             rule = ""
         rules[i] = rule
-        counted[i] = (parent < 0 or counted[parent]) and tag != "a" and rule in ("", "part")
-    words = [0] * n
+        scope[i] = i if rule else scope[max(parent, 0)]
+    own, linked = [0] * n, [False] * n             # words in it, but in no inner one and no link
+    for i, (tag, parent, _) in enumerate(elements):
+        linked[i] = tag == "a" or parent >= 0 and linked[parent]
     for element, text, _ in sequence:
-        if text is not None and counted[element]:
-            words[element] += len(text.split())
+        if text is not None and not linked[element]:
+            own[scope[element]] += len(text.split())
+    words, inner = own[:], {}
     for i in range(n - 1, 0, -1):
-        words[elements[i][1]] += words[i]
+        if rules[i] == "part":
+            outer = scope[elements[i][1]]
+            words[outer] += words[i]
+            inner.setdefault(outer, []).append(i)
+
+    kept, at = {0}, 0
+    while at in inner:
+        whole = max(inner[at], key=lambda i: words[i])
+        has_articles = articles[0] and articles[whole] == articles[0]
+        if own[at] >= (words[whole] if has_articles else TEXT_WORDS):
+            break
+        kept.add(whole)
+        at = whole
     settled: list = []
     for i, (tag, parent, _) in enumerate(elements):
-        dropped = bool(rules[i]) and not (rules[i] == "part" and 2 * words[i] > words[0])
+        dropped = bool(rules[i]) and i not in kept
         settled.append((tag, parent, dropped or parent >= 0 and settled[parent][2]))
     return settled
 
@@ -255,8 +275,15 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
     for element, text, block in sequence:
         if text is not None and within[element] and not elements[element][2]:
             blocks.setdefault(block, []).append(text)
-    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
-    return "\n".join(line for line in lines if line)
+    if not marked:                                 # the container may hold menus beside the run
+        said = {block for element, text, block in sequence
+                if text and text.strip() and not _place(elements, element).endswith(" a")}
+        blocks = {block: parts for block, parts in blocks.items()
+                  if block in said or sequence[first][2] <= block <= sequence[last][2]}
+    lines = [line for parts in blocks.values() if (line := " ".join("".join(parts).split()))]
+    if not marked and len(lines) > 1 and _RIGHTS.match(lines[-1]):
+        lines.pop()
+    return "\n".join(lines)
 
 
 def article_text(weights: dict[str, float], html):

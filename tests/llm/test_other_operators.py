@@ -81,10 +81,30 @@ def test_wrappers_around_the_whole_page_are_not_dropped():
                 "</body>", f"</{wrapper.split()[0]}></body>").replace(
                 "<form><input>Send us mail</form>", "")
             assert page_text.main_text(wrapped, {}) == TEXT, wrapper
+    # notices and sidebars do not become the article by their length
+    short = "<p>A short text about a river that runs past the old town.</p>"
+    for name in ("sidebar", "cookie-notice", "newsletter-signup"):
+        notice = f"<div class={name}><p>{'Many more words than the text has. ' * 20}</p></div>"
+        for page in (f"<div>{short}</div>{notice}", f"{notice}<div>{short}</div>",
+                     f"<article>{short}</article>{notice}", f"<div>{notice}{short}</div>"):
+            assert page_text.main_text(page, {}) == short[3:-4], page
+    menu = "<div><a href=a>Home page</a><a href=b>All our news</a></div>"
+    unmarked = f"<body>{menu}{short}<p>&copy; 2020 The river paper</p>{menu}</body>"
+    assert page_text.main_text(unmarked, {}) == short[3:-4]
     talk = f"<p>Short text of the page.</p><div class=comments><p>{'I liked it. ' * 50}</p></div>"
     assert page_text.main_text(talk, {}) == "Short text of the page."
 
 
+def test_best_run_has_the_largest_sum_of_all():
+    rng = random.Random(4)
+    for n in [1, 2, *[rng.randrange(3, 12) for _ in range(300)]]:
+        scores = [rng.choice([-3.0, -1.0, -0.5, 0.0, 0.5, 2.0]) for _ in range(n)]
+        first, last = page_text._best_run(scores)
+        runs = [sum(scores[i:j]) for i in range(n) for j in range(i + 1, n + 1)]
+        assert sum(scores[first:last + 1]) == max(0.0, *runs)
+    assert page_text._best_run([]) == (0, -1)
+
+
 # --- nearest neighbours
 
 def test_neighbours_reach_the_brute_force_result(spark):
