@@ -37,16 +37,17 @@ from blotter.sources.store import (
     fingerprint,
     is_file,
     path_exists,
-    save_table,
+    save_once,
     table_ready,
 )
 from blotter.sources.tables import delivery_format, table_path
+from blotter.sources.versions import table_parts
 
 # Bump when the enriched table's layout or rules change, so old copies are
 # not reused.
-ENRICHED_LAYOUT = "enriched-v2"
+ENRICHED_LAYOUT = "enriched-v3"
 # Bump when a stream's state or output layout changes.
-STREAM_LAYOUT = "stream-v7"
+STREAM_LAYOUT = "stream-v8"
 
 
 def _place(folder: str, tag: str) -> str:
@@ -58,26 +59,36 @@ def _key(spark: SparkSession, paths, tag: str) -> str:
     return fingerprint(spark, paths, tag)
 
 
-def _once(spark: SparkSession, path: str, mode: str, save) -> None:
-    """Run ``save(path, mode)`` unless ``mode`` is "reuse" and a complete table
-    is there, which another job may also have finished meanwhile."""
+def _parts_once(spark: SparkSession, path: str, mode: str, save) -> None:
+    """Run ``save(mode)`` unless ``mode`` is "reuse" and there is a table, which
+    another job may also have finished meanwhile."""
     if mode != "reuse":
-        save(path, mode)
-    elif not table_ready(spark, path):
+        save(mode)
+    elif table_parts(spark, path) is None:
         try:
-            save(path, "error")
+            save("error")
         except FileExistsError:
-            if not table_ready(spark, path):
-                raise
+            pass
 
 
 def enriched_table(spark: SparkSession, folder: str, mode: str = "reuse") -> DataFrame:
     """The saved enriched table for the inputs in ``folder``, built and saved
-    first if no complete copy exists yet."""
+    first where it is missing.
+
+    Each extract is a part of its own, known by the state of the extract and the
+    lookups, so a replaced extract costs the enrichment of its own rows only."""
     t = read_inputs(spark, folder)
-    path = derived_table_path(spark, "enriched", _key(spark, t.paths[:4], ENRICHED_LAYOUT))
-    _once(spark, path, mode, lambda to, how: enrich.save_enriched(
-        enrich.enrich_incidents(t.older, t.newer, t.geocodes, t.incomes), to, how))
+    path = derived_table_path(spark, "enriched", _place(folder, ENRICHED_LAYOUT))
+    extracts = {f"{name}-{_key(spark, [t.paths[i], *t.paths[2:4]], ENRICHED_LAYOUT)}": t.extract(name)
+                for i, name in enumerate(schemas.EXTRACTS)}
+    saved = table_parts(spark, path)
+    if mode == "error" and saved is not None:
+        raise FileExistsError(f"table already exists: {path}")
+    keep = tuple(name for name in extracts if mode == "reuse" and name in (saved or {}))
+    if len(keep) < len(extracts):
+        enrich.save_enriched(
+            {name: enrich.enrich_incidents(extract, extract.limit(0), t.geocodes, t.incomes)
+             for name, extract in extracts.items() if name not in keep}, path, "overwrite", keep)
     return enrich.read_enriched(spark, path)
 
 
@@ -106,8 +117,8 @@ def enriched_csv_export(spark: SparkSession, folder: str, mode: str = "reuse") -
     t = read_inputs(spark, folder)
     key = _key(spark, t.paths[:4], ENRICHED_LAYOUT + "-csv")
     path = derived_table_path(spark, "exports", f"enriched-csv-{key}")
-    _once(spark, path, mode, lambda to, how: export.export_enriched_csv(
-        enriched_table(spark, folder), to, how))
+    _parts_once(spark, path, mode, lambda how: export.export_enriched_csv(
+        enriched_table(spark, folder), path, how))
     return export.reload_enriched_csv(spark, path)
 
 
@@ -447,8 +458,7 @@ def bad_date_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     rows are ``quality.clean_reports`` of each extract."""
     t = read_inputs(spark, folder)
     path = derived_table_path(spark, "quarantine", _key(spark, t.paths[:2], "bad-dates-v1"))
-    _once(spark, path, "reuse", lambda to, how: save_table(
-        quality.bad_date_entries(_extracts(spark, folder)), to, how))
+    save_once(quality.bad_date_entries(_extracts(spark, folder)), path)
     return spark.read.parquet(path)
 
 
@@ -526,22 +536,24 @@ def join_strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     plans_path = derived_table_path(spark, "join_plans",
                                     _key(spark, t.paths, ENRICHED_LAYOUT + "-join-plans"))
     # sixteen plan texts, one per run
-    _once(spark, plans_path, "reuse", lambda to, how: save_table(spark.createDataFrame(
-        [(j, s, text) for (j, s), text in join_study.physical_plans(runs).items()],
-        "join_name string, strategy string, plan string"), to, how))
+    if not table_ready(spark, plans_path):
+        save_once(spark.createDataFrame(
+            [(j, s, text) for (j, s), text in join_study.physical_plans(runs).items()],
+            "join_name string, strategy string, plan string"), plans_path)
     return join_study.join_strategy_comparison(runs)
 
 
 # --- streaming --------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, folder: str, name: str):
+def _stream_paths(spark: SparkSession, folder: str, name: str, lookups: slice = slice(0)):
     """Result and checkpoint folders of one stream over ``folder``.  A feed
     that is a folder is known by its location, so files arriving later resume
     the stream from its last committed batch; a feed that is one file also by
-    that file's state, so a replaced file is read anew."""
+    that file's state, so a replaced file is read anew, as is the whole feed once
+    one of the stream's ``lookups`` is replaced."""
     t = read_inputs(spark, folder)
     feed = t.paths[1]
-    state = fingerprint(spark, [feed]) if is_file(spark, feed) else ""
+    state = fingerprint(spark, [*([feed] if is_file(spark, feed) else []), *t.paths[lookups]])
     base = derived_table_path(spark, "streams", f"{name}-{_place(folder, STREAM_LAYOUT + state)}")
     return t, f"{base}/result", f"{base}/checkpoint"
 
@@ -553,11 +565,11 @@ def _newer_stream(spark: SparkSession, t) -> DataFrame:
 def streaming_enrich_new_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The newer extract's enriched rows, appended as a stream to an enriched
     table that holds the older extract."""
-    t, out, ckpt = _stream_paths(spark, folder, "enrich_new_reports")
-    _once(spark, out, "reuse", lambda to, how: enrich.save_enriched(
-        enrich.enrich_incidents(t.older, t.newer.limit(0), t.geocodes, t.incomes), to, how))
+    t, out, ckpt = _stream_paths(spark, folder, "enrich_new_reports", slice(2, 4))
+    _parts_once(spark, out, "reuse", lambda how: enrich.save_enriched(
+        enrich.enrich_incidents(t.older, t.newer.limit(0), t.geocodes, t.incomes), out, how))
     streaming.enrich_new_reports(_newer_stream(spark, t), t.geocodes, t.incomes, out, ckpt)
-    return enrich.read_enriched(spark, out, "feed-%").select(*schemas.ENRICHED_COLUMNS)
+    return enrich.read_enriched(spark, out, "feed-*").select(*schemas.ENRICHED_COLUMNS)
 
 
 def streaming_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -580,7 +592,7 @@ def streaming_firearm_distance_by_division(spark: SparkSession, folder: str) ->
     """Per division: dated, located firearm reports and their mean distance to the own area's
     station (3 decimals).
     """
-    t, out, ckpt = _stream_paths(spark, folder, "firearm_distance_by_division")
+    t, out, ckpt = _stream_paths(spark, folder, "firearm_distance_by_division", slice(4, 5))
     streaming.firearm_distance_by_division(_newer_stream(spark, t), t.stations, out, ckpt)
     return streaming.latest_result(spark, out).select("division", "report_count", "avg_distance_km") \
         .orderBy(F.desc("report_count"), "division")

@@ -20,10 +20,9 @@ from pyspark.sql import types as T
 from blotter import schemas
 from blotter.functions import parse_report_date, zip_as_int
 from blotter.operators import lookup_join, union_by_name
-from blotter.sources.store import save_once, save_table
+from blotter.sources.versions import read_parts, save_parts
 
 YEAR_PARTITION = "occurred_year"
-DELIVERY_PARTITION = "delivery"
 
 
 def union_extracts(*extracts: DataFrame) -> DataFrame:
@@ -67,29 +66,24 @@ def with_year(enriched: DataFrame) -> DataFrame:
             .hint("rebalance", YEAR_PARTITION))
 
 
-def save_enriched(enriched: DataFrame, path: str, mode: str = "error") -> str:
-    """Save as Parquet partitioned by delivery and year of occurrence; later
-    deliveries add folders of their own (``append_enriched``).
-    ``mode="error"`` fails when the table exists; ``"overwrite"`` replaces it
-    with all its deliveries."""
-    out = with_year(enriched).withColumn(DELIVERY_PARTITION, F.lit("batch"))
-    return save_table(out, path, mode, partition_by=[DELIVERY_PARTITION, YEAR_PARTITION])
-
-
-def append_enriched(enriched: DataFrame, path: str, delivery: str) -> str:
-    """Add a delivery to the saved table once; repeating it changes nothing."""
-    return save_once(with_year(enriched), f"{path.rstrip('/')}/{DELIVERY_PARTITION}={delivery}",
-                     partition_by=[YEAR_PARTITION])
-
-
-def read_enriched(spark: SparkSession, path: str, deliveries: str = "%") -> DataFrame:
-    """The saved enriched table, its 31 columns plus the year partition.
-    ``deliveries`` is a LIKE pattern of the deliveries to read."""
-    schema = T.StructType([*schemas.ENRICHED_SCHEMA.fields,
-                           T.StructField(DELIVERY_PARTITION, T.StringType()),
-                           T.StructField(YEAR_PARTITION, T.IntegerType())])
-    return (spark.read.schema(schema).parquet(path)
-            .where(F.col(DELIVERY_PARTITION).like(deliveries)).drop(DELIVERY_PARTITION))
+def save_enriched(enriched: DataFrame | dict[str, DataFrame], path: str, mode: str = "error",
+                  keep: tuple[str, ...] = ()) -> str:
+    """Save as Parquet partitioned by year of occurrence, one part for each
+    delivery.  ``mode`` is "error" if there must be no table yet, "overwrite" to
+    replace it but for the deliveries in ``keep``, or "append" to add deliveries,
+    each only once."""
+    parts = enriched if isinstance(enriched, dict) else {"batch": enriched}
+    spark = next(iter(parts.values())).sparkSession
+    save_parts(spark, path, {name: with_year(df) for name, df in parts.items()}, mode, keep,
+               partition_by=[YEAR_PARTITION])
+    return path
+
+
+def read_enriched(spark: SparkSession, path: str, deliveries: str = "*") -> DataFrame:
+    """The saved enriched table, its 31 columns plus the year partition, or
+    only the deliveries whose names match."""
+    return read_parts(spark, path, T.StructType(
+        [*schemas.ENRICHED_SCHEMA.fields, T.StructField(YEAR_PARTITION, T.IntegerType())]), deliveries)
 
 
 def in_year(enriched: DataFrame, year: int) -> DataFrame:

@@ -70,20 +70,15 @@ def table_ready(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def save_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parquet",
-               partition_by=None, **options) -> str:
-    """Save ``df`` as a folder of part files.
+def save_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, **options) -> str:
+    """Save ``df`` as a folder of part files; fails when ``path`` exists.
 
     The data is first written to a staging folder beside ``path``, so a job
-    stopped while writing changes nothing there.  ``mode="error"`` fails when
-    ``path`` exists.  ``mode="overwrite"`` then puts the new table in the old
-    one's place; the old one stays beside it as ``.<name>.replaced-<id>``
-    until its owner deletes it.
+    stopped while writing changes nothing there.  Tables that are replaced or
+    extended later are saved with ``versions.save_parts``.
     """
-    if mode not in ("error", "overwrite"):
-        raise ValueError(f"unknown save mode {mode!r}; use 'error' or 'overwrite'")
     spark = df.sparkSession
-    if mode == "error" and path_exists(spark, path):
+    if path_exists(spark, path):
         raise FileExistsError(f"table already exists: {path}")
     parent, name = _split(path)
     run = uuid.uuid4().hex
@@ -94,8 +89,6 @@ def save_table(df: DataFrame, path: str, mode: str = "error", fmt: str = "parque
     w.save(staging)
     fs, target = _fs(spark, path)
     _, new = _fs(spark, staging)
-    if mode == "overwrite" and fs.exists(target):
-        fs.rename(target, _fs(spark, f"{parent}/.{name}.replaced-{run}")[1])
     # a folder renamed onto an existing one lands inside it: another writer was first
     moved = not fs.exists(target) and fs.rename(new, target)
     _, inside = _fs(spark, f"{path.rstrip('/')}/.{name}.staging-{run}")
@@ -115,7 +108,7 @@ def save_once(df: DataFrame, path: str, partition_by=None) -> str:
     spark = df.sparkSession
     if not table_ready(spark, path):
         try:
-            save_table(df, path, "error", partition_by=partition_by)
+            save_table(df, path, partition_by=partition_by)
         except FileExistsError:
             if not table_ready(spark, path):
                 raise
@@ -130,6 +123,14 @@ def list_subfolders(spark: SparkSession, path: str) -> list:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list:
+    """Names of the files directly under ``path`` (empty when absent)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -27,7 +27,7 @@ from blotter.functions import (
 )
 from blotter.operators.joins import bounded_broadcast
 from blotter.plans.distances import MAX_STATIONS
-from blotter.plans.enrich import append_enriched, attach_income, attach_zip, type_dates
+from blotter.plans.enrich import attach_income, attach_zip, save_enriched, type_dates
 from blotter.sources.store import is_file, list_subfolders, save_once
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -93,7 +93,7 @@ def enrich_new_reports(reports: DataFrame, geocodes: DataFrame, incomes: DataFra
     row is lost or written twice."""
     def write_batch(batch: DataFrame, batch_id: int):
         enriched = attach_income(attach_zip(type_dates(batch), geocodes), incomes)
-        append_enriched(enriched.select(*schemas.ENRICHED_COLUMNS), table_path, f"{feed}-{batch_id}")
+        save_enriched({f"{feed}-{batch_id}": enriched.select(*schemas.ENRICHED_COLUMNS)}, table_path, "append")
 
     return run_until_caught_up(reports.writeStream.foreachBatch(write_batch), checkpoint)
 
