@@ -24,6 +24,7 @@ from blotter.plans import (
     export,
     income,
     join_study,
+    methods,
     places,
     python_forms,
     quality,
@@ -364,6 +365,11 @@ def offense_codes_all_slots(spark: SparkSession, folder: str) -> DataFrame:
     return reports.offense_codes_all_slots(_reports(spark, folder))
 
 
+def method_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Method codes that reports often hold together, and how far beyond chance."""
+    return methods.method_combinations(_reports(spark, folder))
+
+
 def victim_age_by_descent(spark: SparkSession, folder: str) -> DataFrame:
     """Per descent code as written: reports, reports with a known age (above 0) and the mean known
     age.
@@ -402,6 +408,11 @@ def area_report_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return staffing.area_report_forecast(_reports(spark, folder))
 
 
+def area_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each area's monthly reports kept a level, and the changes between them."""
+    return staffing.area_level_shifts(_reports(spark, folder))
+
+
 # --- places -----------------------------------------------------------------
 
 def crime_hotspots(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,6 +420,11 @@ def crime_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return places.crime_hotspots(_reports(spark, folder))
 
 
+def coordinate_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates for unlocated reports from their address or its nearest neighbour."""
+    return places.coordinate_repair(_reports(spark, folder))
+
+
 def near_repeat_burglaries(spark: SparkSession, folder: str) -> DataFrame:
     """Burglary pairs close in space and time against the number expected by chance."""
     return places.near_repeat_burglaries(_reports(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import is_located, parse_report_date
@@ -134,3 +134,51 @@ def zip_repair(reports: DataFrame, geocodes: DataFrame, first_km: float = 1.0) -
     for part in found:
         result = result.unionByName(part)
     return result.orderBy("lat", "lon")
+
+
+def coordinate_repair(reports: DataFrame) -> DataFrame:
+    """For each area and block address with unlocated reports: their number and
+    the coordinates most frequent there, else at the closest house number of the
+    street (ties to the lower), with the difference in house numbers.
+
+    Neighbours are found in the order of house numbers, so a street costs its
+    addresses once, not its pairs of addresses."""
+    address = F.regexp_replace(F.btrim("location", F.lit(" ")), " +", " ")
+    # a house number of up to nine digits, a space and the street
+    parsed = r"(?s)^([0-9]{1,9}) (.+)\z"
+    tables = WorkTables(reports.sparkSession)
+    counts = tables.save(
+        reports.select("area", address.alias("address"),
+                       F.when(is_located("lat", "lon"), F.struct("lat", "lon")).alias("at"))
+        .groupBy("area", "address", "at").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("street", F.regexp_extract("address", parsed, 2))
+        .withColumn("number", F.regexp_extract("address", parsed, 1).try_cast("int")), "counts")
+    known, unlocated = counts.where("at is not null"), counts.where("at is null")
+
+    def usual(*keys: str) -> DataFrame:
+        """The most frequent coordinates of each key, ties to the smaller."""
+        return known.groupBy(*keys, "at").agg(F.sum("n").alias("n")).groupBy(*keys).agg(
+            F.min(F.struct(-F.col("n"), "at"))["at"].alias("usual"))
+
+    wanted = unlocated.join(usual("area", "address"), ["area", "address"], "left")
+    house = F.struct("number", "usual").alias("house")
+    numbered = usual("area", "street", "number").where("number is not null").select(
+        "area", "street", "number", house, F.lit(None).cast("string").alias("address"),
+        F.lit(None).cast("long").alias("n"))
+    lost = wanted.where("usual is null and number is not null").select(
+        "area", "street", "number", F.lit(None).cast(numbered.schema["house"].dataType).alias("house"), "address", "n")
+    street = Window.partitionBy("area", "street").orderBy("number")
+    below, above = street.rangeBetween(Window.unboundedPreceding, 0), street.rangeBetween(0, Window.unboundedFollowing)
+    lower, higher = F.col("number") - F.col("below.number"), F.col("above.number") - F.col("number")
+    closest = F.when(F.coalesce(lower <= higher, F.col("below").isNotNull()), F.col("below")).otherwise(F.col("above"))
+    neighbours = (lost.union(numbered.select(lost.columns))
+                  .withColumn("below", F.last("house", ignorenulls=True).over(below))
+                  .withColumn("above", F.first("house", ignorenulls=True).over(above))
+                  .where("n is not null").withColumn("closest", closest)
+                  .select("area", "address", "n", F.col("closest.usual").alias("usual"),
+                          F.abs(F.col("closest.number") - F.col("number")).alias("gap")))
+    same = wanted.where("usual is not null or number is null").select(
+        "area", "address", "n", "usual", F.when(F.col("usual").isNotNull(), F.lit(0)).alias("gap"))
+    return same.union(neighbours).select(
+        "area", "address", F.col("n").alias("report_count"), "usual.lat", "usual.lon",
+        F.col("gap").cast("int").alias("number_gap")).orderBy("area", "address")
