@@ -29,6 +29,8 @@ LONGEST = 5
 TEXT_BYTES = 3 << 20
 #: They are kept in rows of about this many words, so that a batch of rows is small.
 ROW_WORDS = 300
+#: States of a trie whose counts travel together.
+_STATES = 512
 #: Words hashed at once.
 _STRIDE = 200_000
 #: Candidates are remembered in a map of 2 ** 26 bits: 8 MB at any data size.
@@ -255,6 +257,15 @@ class PhraseTrie:
                 states = self._step(states[:max(0, len(word) - k)], word[k:k + len(states)])
 
 
+def _added(part: pa.Table) -> pa.Table:
+    """The sum of all tasks' counts for the states of one part."""
+    sums = np.zeros(_STATES, dtype=np.int64)
+    for vector in part["sums"]:
+        sums += np.frombuffer(vector.as_buffer(), dtype=np.int64)
+    met = np.flatnonzero(sums)
+    return pa.table({"state": met + part["part"][0].as_py() * _STATES, "f": sums[met]})
+
+
 def _counts(texts: DataFrame, phrases: DataFrame, tables: WorkTables, block: int) -> DataFrame:
     """``phrase`` and how often it occurs, as ``f``.  Every ``block`` phrases
     are a trie of their own and a pass over the texts."""
@@ -274,11 +285,15 @@ def _counts(texts: DataFrame, phrases: DataFrame, tables: WorkTables, block: int
             totals = np.zeros(len(trie.parent), dtype=np.int64)
             for batch in batches:
                 trie.count(_block(batch), totals)
-            met = np.flatnonzero(totals)
-            yield pa.record_batch([pa.array(met), pa.array(totals[met])], names=["state", "f"])
+            # sums travel as vectors of _STATES, not state by state
+            vectors = np.append(totals, np.zeros(-len(totals) % _STATES, dtype=np.int64)).reshape(-1, _STATES)
+            met = np.flatnonzero(vectors.any(axis=1))
+            yield pa.record_batch([pa.array(met), pa.array([vectors[i].tobytes() for i in met], pa.binary())],
+                                  names=["part", "sums"])
 
         names = spark.createDataFrame(pa.table({"phrase": chosen, "state": trie.ends}))
-        sums = texts.mapInArrow(count, "state long, f long").groupBy("state").agg(F.sum("f").alias("f"))
+        sums = texts.mapInArrow(count, "part long, sums binary").groupBy("part").applyInArrow(
+            _added, "state long, f long")
         parts.append(tables.save(names.join(sums, "state").drop("state"), f"counts_{i}"))
     if not parts:
         return phrases.withColumn("f", F.lit(0).cast("long"))
