@@ -15,9 +15,8 @@ from blotter.sources.work_tables import WorkTables
 
 
 def page_records(pages: DataFrame, file: Column) -> DataFrame:
-    """Pages as WARC resource records: ``file``, ``offset``, ``record_id``
-    and ``record`` (the record's bytes).  Records of a file lie in page
-    order; a null url or html is empty."""
+    """Pages as WARC resource records: ``file``, ``record_id`` and ``record``
+    (the record's bytes).  A null url or html is empty."""
     body = F.coalesce("html", F.lit(""))
     text = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
@@ -25,12 +24,22 @@ def page_records(pages: DataFrame, file: Column) -> DataFrame:
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
-    rows = pages.select(file.alias("file"), F.col("page_id").alias("record_id"),
+    return pages.select(file.alias("file"), F.col("page_id").alias("record_id"),
                         F.encode(text, "UTF-8").alias("record"))
-    before = (Window.partitionBy("file").orderBy("record_id", F.xxhash64("record"))
+
+
+def record_hash(record: Column | str = "record") -> Column:
+    """The hash by which the audit knows a record; a null record is empty."""
+    return F.sha2(F.coalesce(record, F.lit(b"")), 256)
+
+
+def with_offsets(records: DataFrame) -> DataFrame:
+    """``offset``, where each record starts in its ``file``, from the records'
+    ``size``.  Records of a file lie in the order of ``record_id``, then
+    ``hash``.  Hash the records before, so that no record's bytes are sorted."""
+    before = (Window.partitionBy("file").orderBy("record_id", "hash")
               .rowsBetween(Window.unboundedPreceding, -1))
-    size = F.octet_length("record").cast("long")
-    return rows.withColumn("offset", F.coalesce(F.sum(size).over(before), F.lit(0)))
+    return records.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
 
 
 def _levels(records: DataFrame, replica: str, tables: WorkTables, range_bits: int,
@@ -38,7 +47,7 @@ def _levels(records: DataFrame, replica: str, tables: WorkTables, range_bits: in
     """The tree's levels from the records up: ``file``, ``node``, ``hash``."""
     leaves = records.select(
         F.coalesce("file", F.lit("")).alias("file"), F.col("offset").alias("node"),
-        F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("hash"))
+        "hash")
     levels = [tables.save(leaves, f"{replica}_0")]
     for level in range(1, height + 1):
         step = range_bits if level == 1 else fan_bits
@@ -55,7 +64,9 @@ def audit_replicas(first: DataFrame, second: DataFrame, range_bits: int = 16,
     """Records on which two replicas disagree: ``file``, ``offset`` and
     ``finding`` ('altered', or 'only in first' / 'only in second').
 
-    Both have ``file``, ``offset`` and ``record``.  A leaf joins the records
+    Both have ``file``, ``offset`` and ``hash`` (see ``record_hash``), with the
+    offsets of the archive's index: a replica rebuilt without a record, so that
+    all later ones moved, differs from there on.  A leaf joins the records
     that start within 2 ** ``range_bits`` bytes, a node 2 ** ``fan_bits``
     nodes, so no group grows with a file.  A null file counts as unnamed, a
     null record as empty; rows without an offset are left out.  A record that

@@ -2,11 +2,12 @@
 
 Patterns find addresses and numbers that identify people.  Removing them is
 not enough when another word stands so often beside one of them that it
-reveals it.  How much a word tells about a protected value is the pointwise
-mutual information of the two over the corpus; divided by the information of
-the value itself it is the share that the word discloses.  Words above a
-threshold are treated as personal data too: those that disclose nearly all
-are removed, the others replaced with a general term.
+reveals it.  A word reveals a protected value to the degree that little
+information about the value is left open once the word is known: minus log2
+of the share of the word's documents in which it stands beside the value.
+Words that leave less open than a threshold are treated as personal data too:
+those that leave nearly nothing are removed, the others replaced with a
+general term.
 """
 
 from __future__ import annotations
@@ -114,12 +115,15 @@ def independent(contexts: Iterable[Iterable[int]], enough: int) -> list[list[int
     return [sorted(c) for c in found]
 
 
-def disclosing_words(docs: DataFrame, threshold: float = 0.6, min_contexts: int = 3,
+def disclosing_words(docs: DataFrame, max_open_bits: float = 1.0, min_contexts: int = 3,
                      reach: int = 10) -> DataFrame:
     """Words that disclose a protected value: ``word``, ``disclosed`` (the
-    largest share of a value's information that it gives away, up to 1).
+    largest share of the word's documents in which it stands beside one value).
 
-    Counts are over all documents.  A word must stand beside the value in at
+    A word discloses a value if it leaves at most ``max_open_bits`` of
+    information about it open.  That compares the word's own documents only, so
+    documents without the word change nothing, however many there are.  Counts
+    are over all documents.  A word must stand beside the value in at
     least ``min_contexts`` texts that differ around it, so copies of one text
     are no evidence, while a full name or another fixed phrase is.  More such
     texts or copies never take evidence away.  Texts without protected values,
@@ -138,47 +142,47 @@ def disclosing_words(docs: DataFrame, threshold: float = 0.6, min_contexts: int
     beside = seen.select("value", F.explode("words").alias("word"), "context")
     pairs = tables.save(beside.groupBy("value", "word").agg(F.count(F.lit(1)).alias("n_both"))
                         .where(F.col("n_both") >= min_contexts), "pairs")
-    likely = tables.save(_disclosure(texts, pairs, threshold), "likely")
+    likely = tables.save(_disclosure(texts, pairs, max_open_bits), "likely")
     proven = _in_different_texts(beside.join(likely, ["value", "word"]), min_contexts)
     words = tables.save(proven.groupBy("word").agg(F.max("disclosed").alias("disclosed")), "words")
     tables.drop("seen", "pairs", "likely")
     return words
 
 
-def _disclosure(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+def _disclosure(texts: DataFrame, pairs: DataFrame, max_open_bits: float) -> DataFrame:
     """The pairs whose word discloses its value, with the share."""
-    total = texts.count()
     in_docs = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)\W+")))
                             .alias("word"))
                .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
-    # a value is at least as frequent as any word beside it
-    of_value = pairs.groupBy("value").agg(F.max("n_both").alias("n_value"))
-    bits = F.log2(F.lit(float(total)) * F.col("n_both") / (F.col("n_word") * F.col("n_value")))
-    return (pairs.join(of_value, "value").join(in_docs, "word")
-            .withColumn("disclosed", F.least(F.lit(1.0), bits / F.log2(
-                F.lit(float(total) + 1) / F.col("n_value"))))
-            .where(F.col("disclosed") >= threshold).select("value", "word", "disclosed"))
-
-
-def _in_different_texts(found: DataFrame, min_contexts: int) -> DataFrame:
-    """The pairs with enough independent contexts.  Each batch passes on no
-    more contexts of a pair than are needed, so a frequent value stays small."""
+    share = F.least(F.lit(1.0), F.col("n_both") / F.col("n_word"))
+    return (pairs.join(in_docs, "word").withColumn("disclosed", share)
+            .where(-F.log2("disclosed") <= max_open_bits).select("value", "word", "disclosed"))
+
+
+def _in_different_texts(found: DataFrame, min_contexts: int, portions: int = 1024) -> DataFrame:
+    """The pairs with enough independent contexts.  Each batch, then each of the
+    ``portions`` of a pair, passes on no more contexts than are needed, so a
+    frequent value stays small."""
+    pair = ["value", "word", "disclosed"]
+
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(*pair, independent(contexts, min_contexts)) for pair, contexts in
-                    batch.groupby(["value", "word", "disclosed"])["context"]]
-            yield pd.DataFrame(rows, columns=["value", "word", "disclosed", "contexts"])
-
-    @F.pandas_udf("int")
-    def count(contexts: pd.Series) -> pd.Series:
-        return contexts.map(lambda some: len(independent(some, min_contexts))).astype("int32")
-
-    return (found.select("value", "word", "disclosed", "context")
-            .mapInPandas(thin, "value string, word string, disclosed double, "
-                               "contexts array<array<long>>")
-            .groupBy("value", "word", "disclosed")
-            .agg(F.flatten(F.collect_list("contexts")).alias("contexts"))
-            .where(count("contexts") >= min_contexts))
+            rows = [(*key, independent(contexts, min_contexts))
+                    for key, contexts in batch.groupby(pair)["context"]]
+            yield pd.DataFrame(rows, columns=[*pair, "contexts"])
+
+    @F.pandas_udf("array<array<long>>")
+    def needed(contexts: pd.Series) -> pd.Series:
+        return contexts.map(lambda some: independent(some, min_contexts))
+
+    def merged(rows: DataFrame, *keys) -> DataFrame:
+        together = rows.groupBy(*pair, *keys).agg(F.flatten(F.collect_list("contexts")).alias("all"))
+        return together.select(*pair, needed("all").alias("contexts"))
+
+    thinned = found.select(*pair, "context").mapInPandas(
+        thin, "value string, word string, disclosed double, contexts array<array<long>>")
+    portion = F.pmod(F.xxhash64("contexts"), F.lit(portions)).alias("portion")
+    return merged(merged(thinned, portion)).where(F.size("contexts") >= min_contexts)
 
 
 def find_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, int, int]]:

@@ -204,8 +204,16 @@ def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame(
         [(i, f"http://x.example/{i}", "y" * rng.randrange(3000)) for i in range(400)] + [(None, None, None)],
         "page_id long, url string, html string")
-    records = fixity.page_records(pages, F.concat(F.lit("f"), F.pmod(F.col("page_id"), F.lit(3))))
+    records = fixity.with_offsets(
+        fixity.page_records(pages, F.concat(F.lit("f"), F.pmod(F.col("page_id"), F.lit(3))))
+        .withColumn("size", F.octet_length("record").cast("long"))
+        .withColumn("hash", fixity.record_hash()))
     rows = records.collect()
+    for file in {r.file for r in rows}:            # each record starts where the one before ends
+        at = 0
+        for r in sorted((r for r in rows if r.file == file), key=lambda r: r.offset):
+            assert r.offset == at
+            at += len(r.record)
     assert all(bytes(r.record).startswith(b"WARC/1.1\r\n") for r in rows)
     damaged = rng.sample([r for r in rows if r.file], 12)
     keys = [(r.file, r.offset) for r in damaged]
@@ -217,7 +225,8 @@ def test_audit_finds_exactly_the_damage(spark):
         elif at < 0:
             copy.append((r.file, r.offset, bytes(r.record)))
     copy.append(("f9", 0, b"new"))
-    second = spark.createDataFrame(copy, "file string, offset long, record binary")
+    second = spark.createDataFrame(copy, "file string, offset long, record binary").withColumn(
+        "hash", fixity.record_hash())
     found = {(r.file, r.offset): r.finding for r in
              fixity.audit_replicas(records, second, range_bits=12, fan_bits=2).collect()}
     expected = {k: "only in first" if i < 6 else "altered" for i, k in enumerate(keys)}

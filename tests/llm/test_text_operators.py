@@ -295,6 +295,28 @@ def test_more_documents_and_copies_never_hide_a_disclosing_word(spark):
         assert [r.word for r in words.collect()] == ["zanzibar"]
 
 
+def test_the_size_of_the_corpus_does_not_decide_what_discloses(spark):
+    rng = random.Random(13)
+    # a made-up address; "often" has most of its documents elsewhere, "mostly" a quarter
+    beside = [f"{prose(rng, 6, 100)} often mostly {prose(rng, 2, 100)} js@firm.example {prose(rng, 6, 100)}"
+              for _ in range(9)]
+    elsewhere = [f"{prose(rng, 6, 100)} often" for _ in range(12)] + [f"mostly {prose(rng, 6, 100)}"] * 3
+    for unrelated in (100, 10_000):
+        other = [prose(rng, 12, 100) for _ in range(unrelated)]
+        words = privacy.disclosing_words(make_docs(spark, beside + elsewhere + other)).collect()
+        assert [(r.word, r.disclosed) for r in words] == [("mostly", 0.75)]
+
+
+def test_contexts_of_a_frequent_pair_are_merged_in_portions(spark):
+    # made up: 40 different surroundings of one value, and 40 copies of one
+    rows = [("v", "many", 1.0, [10 * i + j for j in range(8)]) for i in range(40)]
+    rows += [("v", "copied", 1.0, list(range(8)))] * 40
+    found = spark.createDataFrame(rows, "value string, word string, disclosed double, context array<long>")
+    for portions in (1, 7):
+        proven = privacy._in_different_texts(found.repartition(20), 3, portions).collect()
+        assert [(r.word, len(r.contexts)) for r in proven] == [("many", 3)]
+
+
 def test_any_number_of_disclosing_words_can_be_looked_up(spark):
     # made-up words and address
     texts = ["Ann met BOB at a@b.example", "Bob", "Bob", "carl and ann", "nobody", "", None]
