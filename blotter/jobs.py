@@ -29,6 +29,7 @@ from blotter.plans import (
     python_forms,
     quality,
     reports,
+    sites,
     staffing,
 )
 from blotter import streaming
@@ -430,6 +431,14 @@ def near_repeat_burglaries(spark: SparkSession, folder: str) -> DataFrame:
     return places.near_repeat_burglaries(_reports(spark, folder))
 
 
+def new_station_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Where five further stations would most shorten the way between reports and their nearest
+    station, in the order in which to build them.
+    """
+    t = read_inputs(spark, folder)
+    return sites.new_station_sites(_reports(spark, folder, t), t.stations).orderBy("site_rank")
+
+
 def zip_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP of the nearest geocoded block for each reported block without a plain one."""
     t = read_inputs(spark, folder)
@@ -630,3 +639,12 @@ def streaming_daily_counts_with_lateness_limit(spark: SparkSession, folder: str)
     t, out, ckpt = _stream_paths(spark, folder, "daily_counts")
     streaming.daily_counts_with_lateness_limit(_newer_stream(spark, t), out, ckpt)
     return spark.read.parquet(out).orderBy("day")
+
+
+def streaming_near_repeat_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Burglaries that follow others within 400 m and 14 days, with the number of those before
+    and the latest of their dates, kept current as reports arrive in any order.
+    """
+    t, out, ckpt = _stream_paths(spark, folder, "near_repeat_alerts")
+    streaming.near_repeat_alerts(_newer_stream(spark, t), out, ckpt)
+    return streaming.current_alerts(spark, out).orderBy("date_occurred", "incident_id", "lat", "lon")

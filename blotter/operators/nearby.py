@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import EARTH_RADIUS_KM, haversine_km
@@ -12,6 +12,13 @@ from blotter.functions import EARTH_RADIUS_KM, haversine_km
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
 
 
+def other_distance_km() -> Column:
+    """From (``lat``, ``lon``) to (``other_lat``, ``other_lon``); a point is at
+    distance 0 of itself whatever the rounding."""
+    same = (F.col("lat") == F.col("other_lat")) & (F.col("lon") == F.col("other_lon"))
+    return F.when(same, 0.0).otherwise(haversine_km("lat", "lon", "other_lat", "other_lon"))
+
+
 def pairs_within(points: DataFrame, others: DataFrame, km: float, max_latitude: float = 80.0) -> DataFrame:
     """Every point with every other point at most ``km`` away and their
     ``distance_km``.
@@ -28,9 +35,6 @@ def pairs_within(points: DataFrame, others: DataFrame, km: float, max_latitude:
             .withColumn("_c", F.floor(F.col("lon") / wide) + F.col("_c")))
     theirs = (others.withColumn("_r", F.floor(F.col("other_lat") / high))
               .withColumn("_c", F.floor(F.col("other_lon") / wide)))
-    # a point is at distance 0 of itself whatever the rounding
-    same = (F.col("lat") == F.col("other_lat")) & (F.col("lon") == F.col("other_lon"))
     return (mine.join(theirs, ["_r", "_c"]).drop("_r", "_c")
-            .withColumn("distance_km", F.when(same, 0.0).otherwise(
-                haversine_km("lat", "lon", "other_lat", "other_lon")))
+            .withColumn("distance_km", other_distance_km())
             .where(F.col("distance_km") <= km))

@@ -28,6 +28,7 @@ from blotter.functions import (
 from blotter.operators.joins import bounded_broadcast
 from blotter.plans.distances import MAX_STATIONS
 from blotter.plans.enrich import attach_income, attach_zip, save_enriched, type_dates
+from blotter.plans.repeats import EVENT, EVENT_SCHEMA, changed_alerts, dated_events
 from blotter.sources.store import is_file, list_subfolders, save_once
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -172,3 +173,43 @@ def daily_counts_with_lateness_limit(reports: DataFrame, table_path: str, checkp
               .select("day", "report_count"))
     writer = counts.writeStream.format("parquet").outputMode("append").option("path", table_path)
     return run_until_caught_up(writer, checkpoint)
+
+
+def _batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The complete batches saved under ``path`` by number."""
+    names = {int(n.split("=", 1)[1]): f"{path}/{n}" for n in list_subfolders(spark, path)
+             if n.startswith("batch_id=")}
+    return dict(sorted(names.items()))
+
+
+def near_repeat_alerts(reports: DataFrame, path: str, checkpoint: str, km: float = 0.4, days: int = 14):
+    """Raise an alert for each burglary that follows others nearby, and update it
+    when one that it follows is reported late.
+
+    Each batch saves the burglaries it brings first and then the alerts that these
+    change, both once, below ``path``; ``current_alerts`` reads the latest.  A
+    batch compares itself with the saved burglaries of the same weeks only, and a
+    batch replayed after a stop sees those of the batches before it, so neither
+    restarts nor the order of arrival change the alerts."""
+    def write_batch(batch: DataFrame, batch_id: int):
+        spark = batch.sparkSession
+        before = [at for n, at in _batch_folders(spark, f"{path}/events").items() if n < batch_id]
+        events = dated_events(batch)
+        if before:
+            known = spark.read.schema(EVENT_SCHEMA).parquet(*before)
+            events = events.join(known, EVENT, "left_anti")
+        now = save_once(events.select(*EVENT), f"{path}/events/batch_id={batch_id}")
+        new, known = (spark.read.schema(EVENT_SCHEMA).parquet(*at) for at in ([now], [*before, now]))
+        save_once(changed_alerts(new, known, km, days), f"{path}/alerts/batch_id={batch_id}")
+
+    return run_until_caught_up(reports.writeStream.foreachBatch(write_batch), checkpoint)
+
+
+def current_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest state of each alert; none before the first batch."""
+    schema = f"{EVENT_SCHEMA}, earlier_count long, last_date date"
+    if not _batch_folders(spark, f"{path}/alerts"):
+        return spark.createDataFrame([], schema)
+    saved = spark.read.schema(f"{schema}, batch_id long").parquet(f"{path}/alerts")
+    latest = F.max(F.struct("batch_id", "earlier_count", "last_date")).alias("latest")
+    return saved.groupBy(*EVENT).agg(latest).select(*EVENT, "latest.earlier_count", "latest.last_date")
