@@ -15,7 +15,7 @@ from blotter.sources.work_tables import WorkTables
 SITE_SCHEMA = ("site_rank int, site_lat double, site_lon double, avg_distance_km double, "
                "report_count long")
 #: A cell is split into so many rows and columns; a power of two, so that cells nest exactly.
-SPLIT = 16
+SPLIT = 8
 #: Sums of distances that differ by less than this share are equal.
 ROUNDING = 1e-12
 
@@ -47,7 +47,7 @@ def new_station_sites(reports: DataFrame, stations: DataFrame, sites: int = 5) -
 
 
 def _best_site(points: DataFrame, tables: WorkTables, name: str,
-               levels: int = 2) -> tuple[float, float] | None:
+               levels: int = 3) -> tuple[float, float] | None:
     """The point that, as a station, saves the reports the most distance.
 
     Comparing all points with each other would cost their square.  Instead, the
@@ -80,7 +80,7 @@ def _best_site(points: DataFrame, tables: WorkTables, name: str,
                              f"{name}_bounds_{level}")
         surely = bounds.agg(F.max("least")).first()[0] or 0.0
         open_cells = bounds.where(F.col("most") >= surely * (1 - 1e-9)).select("r", "c")
-        pairs = pairs.drop("way").join(open_cells, ["r", "c"], "left_semi")
+        pairs = tables.save(pairs.drop("way").join(open_cells, ["r", "c"], "left_semi"), f"{name}_pairs_{level}")
 
     candidates = cell(points).select("r", "c", F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))
     compared = lookup_join(pairs, candidates.join(open_cells, ["r", "c"], "left_semi"), ["r", "c"], how="inner")
