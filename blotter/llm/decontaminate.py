@@ -4,20 +4,27 @@ A document shares a passage with an item when a window of consecutive words
 is the same.  Runs of half a window form an Aho-Corasick automaton, which
 reports every occurrence in a document; the words around it tell whether a
 whole window matches.  Word positions lead back to offsets in the original text.
+
+An automaton takes many times the memory of its items.  With a large benchmark
+hashes of the runs tell first which items a batch of texts can hold at all, and
+the automaton is made of those.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
-from tempfile import TemporaryFile
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import portions
+from blotter.llm.near_dups import WordHashes, run_hashes
+
 #: Bytes with A-Z in lower case and everything that is no letter, digit or
 #: part of a non-ASCII character as a space.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
@@ -31,7 +38,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_NORMAL).split()
 
 
-def build_automaton(items: list[tuple[int, str | None]], window: int) -> ahocorasick.Automaton:
+def _run_size(n_words: int, window: int) -> int:
+    """Words in a run of an item: half a window, or all of a shorter item."""
+    return (window + 1) // 2 if n_words >= window else n_words
+
+
+def build_automaton(items: Iterable[tuple[int, str | None]], window: int) -> ahocorasick.Automaton:
     """An automaton over runs of half a window, laid end to end in each item,
     so that every window holds a whole one.  Each run knows its number of
     words and where it stands: the words before it (nearest first) and after
@@ -43,7 +55,7 @@ def build_automaton(items: list[tuple[int, str | None]], window: int) -> ahocora
         if not words:
             continue
         need = min(window, len(words))
-        size = (window + 1) // 2 if need == window else need
+        size = _run_size(len(words), window)
         for i in range(0, len(words) - size + 1, size):
             before = tuple(words[max(0, i - need + size):i][::-1])
             after = tuple(words[i + size:i + need])
@@ -111,17 +123,61 @@ def _result(text: str | None, items: set, runs: set) -> tuple:
 
 def _passages(items: DataFrame, window: int, most: int = 50_000) -> DataFrame:
     """The items with long ones cut into passages that share all but one word
-    of a window, so that no window is lost."""
+    of a window, so that no window is lost; with each the ``size`` of its runs
+    and their hashes."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
             rows = []
             for item_id, text in zip(batch["item_id"], batch["text"]):
                 words = words_of(text)
-                rows += [(item_id, b" ".join(words[i:i + most + window - 1]).decode("utf-8"))
-                         for i in range(0, max(1, len(words) - window + 1), most)]
-            yield pd.DataFrame(rows, columns=["item_id", "text"])
-
-    return items.mapInPandas(cut, "item_id long, text string").where("text <> ''").distinct()
+                for i in range(0, max(1, len(words) - window + 1) if words else 0, most):
+                    part = words[i:i + most + window - 1]
+                    size = _run_size(len(part), window)
+                    rows.append((item_id, b" ".join(part).decode("utf-8"), size,
+                                 run_hashes(part, size, known)[::size].tobytes()))
+            yield pd.DataFrame(rows, columns=["item_id", "text", "size", "runs"])
+
+    return items.mapInPandas(cut, "item_id long, text string, size int, runs binary").distinct()
+
+
+def _automaton_of(items: pa.RecordBatch, window: int) -> ahocorasick.Automaton:
+    return build_automaton(zip(items["item_id"].to_pylist(), items["text"].to_pylist()), window)
+
+
+def _by_likely_items(items: pa.RecordBatch, window: int, block_bytes: int) -> Callable:
+    """A function that scans a batch of texts for the items of which the batch
+    holds a run, all in one automaton unless they exceed ``block_bytes``."""
+    runs = np.frombuffer(b"".join(items["runs"].to_pylist()), dtype=np.uint64)
+    owner = np.repeat(np.arange(len(items)), pc.binary_length(items["runs"]).to_numpy() // 8)
+    order = np.argsort(runs)
+    runs, owner = runs[order], owner[order]
+    sizes = pc.unique(items["size"]).to_pylist()
+    known = WordHashes()
+
+    def search(texts: pd.Series) -> list[tuple[set, set]]:
+        found, held = [(set(), set()) for _ in texts], []
+        likely = []
+        for i, text in enumerate(texts):
+            words = words_of(text)
+            for size in sizes:
+                if size <= len(words):
+                    here = run_hashes(words, size, known)
+                    here = here[runs[np.minimum(np.searchsorted(runs, here), len(runs) - 1)] == here]
+                    if len(here):
+                        held.append(here)
+                        likely.append(i)
+        if likely:
+            wanted = items.take(pa.array(np.unique(owner[np.isin(runs, np.concatenate(held))])))
+            for part in portions(wanted, block_bytes):
+                automaton = _automaton_of(part, window)
+                for i in set(likely):
+                    for known_so_far, more in zip(found[i], scan(automaton, texts.iat[i])):
+                        known_so_far.update(more)
+                del automaton                      # before the next one is built
+        return found
+
+    return search
 
 
 def benchmark_hits(items: DataFrame, text, window: int = 10, block_bytes: int = 4 << 20):
@@ -131,57 +187,30 @@ def benchmark_hits(items: DataFrame, text, window: int = 10, block_bytes: int =
     ``ends``.
 
     A null or empty text has no words; items without words or id match
-    nothing; repeated items count once.  Items are sent to the workers in
-    blocks of about ``block_bytes`` of text, whose automaton takes some 75
-    times that.  With several blocks a task keeps its texts in a temporary
-    file and reads them once for each, one automaton in memory at a time, so
-    any number of items can be searched.
+    nothing; repeated items count once.  The items are sent to the workers with
+    a hash for each half window, about 1.3 times their text.  Up to
+    ``block_bytes`` of text become one automaton, which takes some 75 times
+    that, for all texts of a task.  Of a larger benchmark each batch of texts
+    gets an automaton of the items that it may hold.
     """
-    spark = items.sparkSession
     known = _passages(items.select(F.col("item_id").cast("long"), F.col("text")).where(
-        "item_id is not null and text is not null"), window)
-    total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = int(total // block_bytes) + 1
-    blocks = [spark.sparkContext.broadcast([tuple(r) for r in known.where(
-        F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == b).toLocalIterator()])
-        for b in range(n)]
+        "item_id is not null and text is not null"), window).toArrow().combine_chunks()
+    shared = items.sparkSession.sparkContext.broadcast(known)
 
     @F.pandas_udf(HITS)
     def hits(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         columns = ["n_words", "n_hit", "item_ids", "starts", "ends"]
-        if n == 1:
-            automaton = build_automaton(blocks[0].value, window)
-            for texts in batches:
-                yield pd.DataFrame([_result(t, *scan(automaton, t)) for t in texts], columns=columns)
+        batch = pa.RecordBatch.from_arrays([c.combine_chunks() for c in shared.value.columns],
+                                           names=shared.value.column_names)
+        if (pc.sum(pc.binary_length(batch["text"])).as_py() or 0) <= block_bytes:
+            automaton = _automaton_of(batch, window)
+
+            def search(texts):
+                return (scan(automaton, t) for t in texts)
         else:
-            for rows in _scan_blocks(blocks, batches, window):
-                yield pd.DataFrame(rows, columns=columns)
+            search = _by_likely_items(batch, window, block_bytes)
+        for texts in batches:
+            yield pd.DataFrame([_result(t, *found) for t, found in zip(texts, search(texts))],
+                               columns=columns)
 
     return hits(text)
-
-
-def _scan_blocks(blocks: list, batches: Iterator[pd.Series], window: int) -> Iterator[list[tuple]]:
-    """The same result from several automata, each built once."""
-    with TemporaryFile() as kept:
-        sizes = []
-        for texts in batches:
-            pickle.dump(list(texts), kept)
-            sizes.append(len(texts))
-
-        def again() -> Iterator[list]:
-            kept.seek(0)
-            return (pickle.load(kept) for _ in sizes)
-
-        found: dict[tuple[int, int], tuple[set, set]] = {}      # of texts with hits only
-        for block in blocks:
-            automaton = build_automaton(block.value, window)
-            for b, texts in enumerate(again()):
-                for i, text in enumerate(texts):
-                    items, runs = scan(automaton, text)
-                    if runs:
-                        before = found.setdefault((b, i), (set(), set()))
-                        before[0].update(items)
-                        before[1].update(runs)
-            del automaton                          # before the next one is built
-        for b, texts in enumerate(again()):
-            yield [_result(t, *found.get((b, i), ((), ()))) for i, t in enumerate(texts)]

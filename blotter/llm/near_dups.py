@@ -28,6 +28,8 @@ from blotter.sources.work_tables import WorkTables
 
 BANDS, ROWS = 32, 4
 _BINS = BANDS * ROWS
+#: Parts into which the documents around one hub are dealt.
+_SHARES = 32
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 #: The order in which an empty bin asks the others.
 _BORROW = np.argsort(np.random.default_rng(5).random((_BINS, _BINS)), axis=1)
@@ -39,7 +41,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
     """64-bit hashes of words; forgets all when it has grown large."""
 
     def __missing__(self, word: bytes) -> int:
@@ -49,6 +51,15 @@ class _WordHashes(dict):
         return value
 
 
+def run_hashes(parts: list[bytes], size: int, known: dict) -> np.ndarray:
+    """A hash of the ``size`` words from each position on; there must be so many."""
+    h = np.fromiter(map(known.__getitem__, parts), dtype=np.uint64, count=len(parts))
+    run = np.full(len(parts) - size + 1, size, dtype=np.uint64)
+    for i in range(size):
+        run = _mix(run ^ h[i:len(parts) - size + 1 + i]) + np.uint64(i)
+    return run
+
+
 def shingles(text: str | None, words: int, known: dict) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``words`` words; fewer words are
     one run, a text without words has none.  A-Z counts as lower case and
@@ -56,12 +67,7 @@ def shingles(text: str | None, words: int, known: dict) -> np.ndarray:
     parts = (text or "").encode("utf-8", "replace").lower().split()
     if not parts:
         return np.empty(0, dtype=np.uint64)
-    h = np.fromiter(map(known.__getitem__, parts), dtype=np.uint64, count=len(parts))
-    size = min(words, len(parts))
-    run = np.full(len(parts) - size + 1, size, dtype=np.uint64)
-    for i in range(size):
-        run = _mix(run ^ h[i:len(parts) - size + 1 + i]) + np.uint64(i)
-    return np.unique(run)
+    return np.unique(run_hashes(parts, min(words, len(parts)), known))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -87,7 +93,7 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, set size, the set's digest (null when empty) and band keys."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
+        known = WordHashes()
         for batch in batches:
             sizes, digests, bands = [], [], []
             for text in batch["text"]:             # one text at a time keeps workers small
@@ -107,7 +113,7 @@ def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     """The sets themselves, by document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
+        known = WordHashes()
         for batch in batches:
             sets = [shingles(t.as_py(), words, known).view(np.int64) for t in batch["text"]]
             yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))],
@@ -182,12 +188,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "a", "b", F.size("of_a").alias("n"), linked.alias("linked"), leading.alias("leading")), "stars")
     first = connected_components(stars.where("linked"), tables, "star")
 
-    # links beside the hub: whoever is not connected with the hub yet meets the others
-    spokes = (stars.join(first.toDF("a", "_own"), "a", "left").join(first.toDF("b", "_hub"), "b", "left")
-              .select(F.col("b").alias("hub"), "a", "n", F.coalesce("_own", "a").alias("own"),
+    # links beside the hub: whoever is not connected with the hub yet meets the others.  What
+    # is known of a hub is repeated for each of its shares, as one hub may have most rows
+    share = F.pmod(F.xxhash64("a"), F.lit(_SHARES)).cast("int").alias("share")
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))).alias("share")
+    of_hub = stars.select("b").distinct().join(first.toDF("b", "_hub"), "b").select("*", every_share)
+    spokes = (stars.select("*", share).join(first.toDF("a", "_own"), "a", "left")
+              .join(of_hub, ["b", "share"], "left")
+              .select(F.col("b").alias("hub"), "share", "a", "n", F.coalesce("_own", "a").alias("own"),
                       (F.coalesce("_own", "a") == F.coalesce("_hub", "b")).alias("joined"), "leading"))
     apart = spokes.where("not joined")
-    others = spokes.join(apart.select("hub").distinct(), "hub", "left_semi")
+    others = spokes.join(apart.select("hub").distinct().select("hub", every_share),
+                         ["hub", "share"], "left_semi")
     x, y = (t.select("hub", *[F.col(c).alias(f"{c}_{side}") for c in ("a", "n", "own", "joined")],
                      F.posexplode("leading").alias(f"at_{side}", "shingle"))
             for t, side in ((apart, "x"), (others, "y")))
