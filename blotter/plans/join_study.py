@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import zip_as_int
@@ -24,10 +25,18 @@ from blotter.plans.income import income_extreme_set
 JOIN_NAMES = ("geocode", "income", "zip_set", "station")
 
 
+def _wrapped_sum(column: str) -> Column:
+    """The sum as a long; one beyond a long's range wraps around (modulo 2^64),
+    so that it still tells different rows apart."""
+    half = F.lit(Decimal(2 ** 63))
+    total = F.sum(F.col(column).cast("decimal(20,0)"))
+    return (F.pmod(total + half, F.lit(Decimal(2 ** 64))) - half).cast("long")
+
+
 def _signature(df: DataFrame, join_name: str, strategy: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"),
                   F.count_if(F.col("__matched").isNotNull()).alias("matched_count"),
-                  F.sum("incident_id").cast("long").alias("id_sum")) \
+                  _wrapped_sum("incident_id").alias("id_sum")) \
         .select(F.lit(join_name).alias("join_name"), F.lit(strategy).alias("strategy"),
                 "row_count", "matched_count", "id_sum")
 
@@ -63,7 +72,7 @@ def study_joins(older, newer, geocodes, incomes, stations, enriched, year: int =
 
 def join_strategy_comparison(runs: dict) -> DataFrame:
     """One signature row per (join, strategy): row_count, matched_count,
-    id_sum.  Within a join every strategy must give equal values."""
+    id_sum (modulo 2^64).  Within a join every strategy must give equal values."""
     parts = [_signature(df, j, s) for (j, s), df in runs.items()]
     out = parts[0]
     for p in parts[1:]:

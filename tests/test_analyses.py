@@ -134,6 +134,15 @@ def test_join_strategies_agree_and_plans_match(spark, folder):
     assert "CartesianProduct" in plans[("station", "shuffle_replicate_nl")]
 
 
+def test_join_study_sums_ids_beyond_a_long(spark):
+    ids = [2 ** 62, 2 ** 62, 2 ** 62, 5, None]
+    joined = spark.createDataFrame([(i, True) for i in ids], "incident_id long, __matched boolean")
+    row = join_study.join_strategy_comparison({("geocode", "merge"): joined}).first()
+    assert (row["row_count"], row["id_sum"]) == (5, 3 * 2 ** 62 + 5 - 2 ** 64)
+    few = join_study.join_strategy_comparison({("geocode", "merge"): joined.where("incident_id = 5")}).first()
+    assert few["id_sum"] == 5
+
+
 def test_native_plans_have_no_python(spark, folder):
     for name in ["top_months_per_year", "street_day_parts", "firearm_distance_by_division",
                  "descent_in_income_extremes", "top_locations", "table_profile"]:
