@@ -111,3 +111,27 @@ def test_drifted_csv_delivery_enriches_like_parquet(spark, scratch_dir):
     assert from_csv.exceptAll(from_parquet).count() == 0
 
     assert jobs.enrich_incidents(spark, folder).count() == from_csv.count()
+
+
+def test_enriched_save_moves_no_rows_between_tasks(spark, scratch_dir):
+    from datetime import date
+
+    from blotter.plans import enrich
+    # made-up reports of 60 years, more than a task keeps files open for
+    days = [(n, date(1960 + n % 60, 1, 2)) for n in range(600)]
+    made = spark.createDataFrame(days, "incident_id long, date_occurred date").repartition(4).localCheckpoint()
+    rows = made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schemas.ENRICHED_SCHEMA])
+    path, group = os.path.join(scratch_dir, "enriched"), f"save {scratch_dir}"
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        enrich.save_enriched(rows, path)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == setting
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)] == [1]
+    back = enrich.read_enriched(spark, path)
+    assert sorted(map(tuple, back.select("incident_id", "date_occurred").collect())) == days
+    assert back.where("occurred_year <> year(date_occurred)").count() == 0
