@@ -135,3 +135,14 @@ def test_enriched_save_moves_no_rows_between_tasks(spark, scratch_dir):
     back = enrich.read_enriched(spark, path)
     assert sorted(map(tuple, back.select("incident_id", "date_occurred").collect())) == days
     assert back.where("occurred_year <> year(date_occurred)").count() == 0
+
+
+def test_csv_export_is_compressed(spark, scratch_dir):
+    from blotter.sources.versions import table_parts
+    path = os.path.join(scratch_dir, "csv")
+    df = spark.range(5000).selectExpr("id", "'VEHICLE - STOLEN' AS offense_desc")
+    write_csv_table(df, path)
+    folder = table_parts(spark, path)["all"]
+    size = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder))
+    assert size < 5000 * len("VEHICLE - STOLEN")
+    assert read_csv_table(spark, path, df.schema).exceptAll(df).count() == 0
