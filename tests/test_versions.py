@@ -123,3 +123,13 @@ def test_streams_notice_replaced_lookups(spark, folder):
                 enrich.enrich_incidents(t.newer, t.newer.limit(0), t.geocodes, t.incomes))
     new = jobs.streaming_firearm_distance_by_division(spark, folder).collect()
     assert len(new) <= 4 < len(old)
+
+
+def test_reports_stay_in_place_beside_many_geocodes(spark):
+    # made-up blocks, more of them than the usual bound of a broadcast
+    geocodes = spark.range(1_200_000).selectExpr("id / 1e4D AS lat", "-118D AS lon", "string(90000 + id % 9) AS zip_code")
+    reports = spark.createDataFrame([(1, 0.0003, -118.0), (2, 7.5, 0.0)], "incident_id long, lat double, lon double")
+    joined = enrich.attach_zip(reports, geocodes)
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, joined.select("incident_id", "zip_code").collect())) == [(1, "90003"), (2, None)]
